@@ -11,28 +11,25 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Stores, exports and checkpoints live below it. On a local master without the
-    setting a private temporary folder is chosen; on a cluster the setting is
-    required because a machine-local folder is not visible to executors.
+    Stores, exports and checkpoints live below it. Without the setting, a folder
+    given to ``SparkContext.setCheckpointDir`` is used; on a local master without
+    either, a private temporary folder is chosen. On a cluster one of the two is
+    required, because a machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current.rstrip("/").rsplit("/", 1)[0]
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="telemetra-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root.rstrip("/") + "/checkpoints")
-    return root.rstrip("/")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    root = tempfile.mkdtemp(prefix="telemetra-")
+    sc.setCheckpointDir(root)
+    return root
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
