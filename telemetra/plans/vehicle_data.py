@@ -76,3 +76,11 @@ def sensor_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vehicles_by_scenario_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.vehicles_by_scenario(vehicle_records(spark, source_dir))
+
+
+def time_grid_backfill_job(spark: SparkSession, source_dir: str, end_time: str = DEFAULT_AS_OF,
+                           interval_minutes: int = 10) -> DataFrame:
+    """The backfill grid: vehicles of the sensor store crossed with ticks of the last 24 h."""
+    from telemetra.operators.timeseries import time_grid
+
+    return time_grid(sensor_points(spark, source_dir), F.lit(end_time).cast("timestamp"), 24, interval_minutes)
