@@ -84,3 +84,13 @@ def time_grid_backfill_job(spark: SparkSession, source_dir: str, end_time: str =
     from telemetra.operators.timeseries import time_grid
 
     return time_grid(sensor_points(spark, source_dir), F.lit(end_time).cast("timestamp"), 24, interval_minutes)
+
+
+def publish_events_job(spark: SparkSession, source_dir: str, sink_path: str | None = None) -> DataFrame:
+    """Re-publish decoded events (one message per event id) to a file sink standing in for the topic."""
+    from telemetra.session import source_tag, work_dir
+
+    messages = E.publish_messages(vehicle_records(spark, source_dir))
+    path = sink_path or work_dir(spark, "outbox", source_tag(source_dir), "vehicle_events")
+    E.write_messages(messages.select("key", "value", "event_id"), path, "parquet")
+    return spark.read.parquet(path).select("event_id", "key", "value")

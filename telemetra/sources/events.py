@@ -191,8 +191,8 @@ def publish_messages(records: DataFrame) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, sink_path: str, fmt: str = "json") -> None:
-    """Write ``(key, value)`` messages to a file sink (the offline stand-in for a topic)."""
-    messages.select("key", "value").write.mode("overwrite").format(fmt).save(sink_path)
+    """Write messages (``key``, ``value`` and any extra columns) to a file sink standing in for a topic."""
+    messages.write.mode("overwrite").format(fmt).save(sink_path)
 
 
 def vehicles_by_scenario(records: DataFrame, scenarios=KNOWN_SCENARIOS) -> DataFrame:
