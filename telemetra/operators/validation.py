@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class RowRule:
     name: str
-    fails: Column
+    fails: Callable[[], Column]
     message: str
 
 
@@ -27,14 +28,14 @@ def at_least(col: str, minimum: int) -> Column:
 
 # The account request rules and their user-facing messages.
 ACCOUNT_RULES = (
-    RowRule("name_not_blank", not_blank("name"), "이름은 비어 있을 수 없습니다."),
-    RowRule("age_min_1", at_least("age", 1), "나이는 1살 이상이여야 합니다."),
+    RowRule("name_not_blank", lambda: not_blank("name"), "이름은 비어 있을 수 없습니다."),
+    RowRule("age_min_1", lambda: at_least("age", 1), "나이는 1살 이상이여야 합니다."),
 )
 
 
 def validate_rows(df: DataFrame, rules=ACCOUNT_RULES) -> DataFrame:
     """Attach ``errors`` (messages of failed rules, in rule order) and ``valid``."""
-    errors = F.filter(F.array(*[F.when(r.fails, F.lit(r.message)) for r in rules]), lambda m: m.isNotNull())
+    errors = F.filter(F.array(*[F.when(r.fails(), F.lit(r.message)) for r in rules]), lambda m: m.isNotNull())
     return df.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
 
 

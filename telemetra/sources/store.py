@@ -36,7 +36,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+    """True when ``path`` holds a written table.
+
+    A plain write leaves ``_SUCCESS``; a dynamic partition overwrite does not, so
+    partition folders (``col=value``) and data files also count.
+    """
+    for name in list_children(spark, path):
+        if name == "_SUCCESS" or ("=" in name and not name.startswith((".", "_"))) or name.startswith("part-"):
+            return True
+    return False
 
 
 def merge_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str, keys: list[str],
@@ -78,7 +86,7 @@ class VersionedSnapshot:
     def _versions(self, sub: str) -> list[int]:
         out = []
         for name in list_children(self.spark, f"{self.root}/{sub}"):
-            if name.startswith("v=") and table_exists(self.spark, f"{self.root}/{sub}/{name}"):
+            if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{sub}/{name}/_SUCCESS"):
                 out.append(int(name[2:]))
         return sorted(out)
 
