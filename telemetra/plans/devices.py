@@ -26,3 +26,11 @@ def subscription_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def subscription_fanout_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.subscription_fanout(routed(spark, source_dir), read_table(spark, source_dir, "subscription_messages"))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the per-session message history.
+SESSION_MESSAGE_HISTORY_SQL = """
+    SELECT user_id, arg_max(message, seq) AS last_message, string_agg(message, ' | ' ORDER BY seq) AS all_messages,
+           count(*) AS messages, max(seq) AS max_seq
+    FROM subscription_messages GROUP BY user_id
+"""

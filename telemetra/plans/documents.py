@@ -30,3 +30,16 @@ def anagram_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_log_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.order_log_lines(_docs(spark, source_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views) for word counting.
+WORD_COUNTS_SQL = """
+    SELECT lower(w) AS word, count(*) AS n
+    FROM (SELECT unnest(regexp_split_to_array(text, '[^A-Za-z0-9_]+')) AS w FROM documents WHERE text IS NOT NULL)
+    WHERE w <> '' GROUP BY 1
+"""
+
+TEN_MOST_FREQUENT_WORDS_SQL = f"""
+    SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+    FROM ({WORD_COUNTS_SQL}) ORDER BY n DESC, word LIMIT 10
+"""

@@ -61,3 +61,39 @@ def validate_account_requests_job(spark: SparkSession, source_dir: str, write: b
 
 def pair_sum_join_job(spark: SparkSession, source_dir: str, target: float = 50.0) -> DataFrame:
     return pair_sum_join(_t(spark, source_dir, "lineitem"), target)
+
+
+# Reference SQL (DuckDB, tables registered as views) for the flat relational jobs.
+MEMBERS_WITH_TEAM_SQL = """
+    SELECT m.id AS member_id, m.name AS member_name, m.team_id, t.name AS team_name
+    FROM team_members m JOIN teams t ON m.team_id = t.id
+"""
+
+MEMBER_PAGE_SQL = f"""
+    SELECT member_id, member_name, team_id, team_name, count(*) OVER () AS total
+    FROM ({MEMBERS_WITH_TEAM_SQL}) ORDER BY member_id LIMIT 100 OFFSET 300
+"""
+
+TEAMS_NAMED_SQL = "SELECT id, name FROM teams WHERE name = 'Silver Otters'"
+
+ACCOUNT_CHECKS_SQL = """
+    SELECT request_id, name, age, len(errors) = 0 AS valid, errors FROM (
+      SELECT request_id, name, age,
+             list_filter([
+               CASE WHEN name IS NULL OR regexp_full_match(name, '[\\x00-\\x20]*') THEN '이름은 비어 있을 수 없습니다.' END,
+               CASE WHEN coalesce(age, 0) < 1 THEN '나이는 1살 이상이여야 합니다.' END
+             ], lambda x: x IS NOT NULL) AS errors
+      FROM account_requests)
+"""
+
+FIRST_PAIR_SUMMING_TO_50_SQL = """
+    WITH d AS (
+      SELECT DISTINCT l_orderkey, l_linenumber, l_quantity FROM lineitem
+      WHERE l_orderkey IS NOT NULL AND l_linenumber IS NOT NULL AND l_quantity IS NOT NULL)
+    SELECT l_orderkey, CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j FROM (
+      SELECT a.l_orderkey, a.l_linenumber AS i, b.l_linenumber AS j,
+             row_number() OVER (PARTITION BY a.l_orderkey ORDER BY a.l_linenumber, b.l_linenumber) AS rn
+      FROM d a JOIN d b ON a.l_orderkey = b.l_orderkey AND a.l_linenumber < b.l_linenumber
+                        AND a.l_quantity + b.l_quantity = 50)
+    WHERE rn = 1
+"""
