@@ -9,8 +9,31 @@ STRING_MAP = "map<string,string>"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as JSON and is an object (not an array, scalar or null)."""
-    return F.coalesce(F.try_parse_json(text).isNotNull() & F.ltrim(text).startswith("{"), F.lit(False))
+    """True when ``text`` parses as a JSON object (not an array, scalar, null or broken text).
+
+    Prefer checking the parsed value (``json_map(text).isNotNull()``) when the map
+    is needed anyway, so the text is parsed once.
+    """
+    return F.coalesce(json_map(text).isNotNull(), F.lit(False))
+
+
+CORRUPT_FIELD = "_corrupt_record"
+
+
+def parse_object(text: Column, ddl: str) -> Column:
+    """Parse a JSON object into the struct ``ddl`` plus a corrupt-record field.
+
+    Text that is not a JSON object (broken, an array, a scalar, ``null``) yields a
+    struct whose ``_corrupt_record`` holds the text; empty or NULL text yields NULL.
+    Use :func:`parsed_ok` to keep only real objects. Duplicate keys keep the last value.
+    """
+    schema = ddl[: ddl.rindex(">")] + f", {CORRUPT_FIELD} string>"
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def parsed_ok(parsed: Column) -> Column:
+    """True for values of :func:`parse_object` that came from a JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull(), F.lit(False))
 
 
 def json_map(text: Column) -> Column:
@@ -25,12 +48,12 @@ def json_map(text: Column) -> Column:
 
 def is_object_text(text: Column) -> Column:
     """True when a raw JSON value (as kept by :func:`json_map`) is an object."""
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def is_array_text(text: Column) -> Column:
     """True when a raw JSON value (as kept by :func:`json_map`) is an array."""
-    return F.coalesce(F.ltrim(text).startswith("["), F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\["), F.lit(False))
 
 
 def non_empty_object(text: Column) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.jsontext import (
-    is_json_object,
     json_map,
+    parse_object,
+    parsed_ok,
     non_empty_container,
     non_empty_object,
     to_double,
@@ -44,11 +45,10 @@ def parse_event_records(records: DataFrame) -> DataFrame:
     ``'unknown'``, an absent scenario ``'normal'``; an absent or unparsable event
     time falls back to the record time and is flagged.
     """
-    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA)
     parsed_ts = parse_iso_utc(F.col("_env.timestamp"))
     return (
-        records.where(is_json_object(F.col("value")))
-        .withColumn("_env", env)
+        records.withColumn("_env", parse_object(F.col("value"), ENVELOPE_SCHEMA))
+        .where(parsed_ok(F.col("_env")))
         .select(
             "partition",
             "offset",

@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``{base_dir}/{name}.parquet``.
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition a frame that has fewer partitions than the cluster has cores.
+
+    Large inputs split into far more scan tasks than cores, so this is a no-op
+    for them; it only helps small or single-row-group files whose per-row work
+    (JSON parsing, tokenizing) would otherwise run in one task.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read ``{base_dir}/{name}.parquet``, spread over the cluster when the scan is under-parallel.
 
     Columns are pruned and filters pushed into the scan by Catalyst, so callers
     simply select what they need.
     """
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"), min_partitions)
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
