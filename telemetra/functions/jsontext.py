@@ -31,6 +31,16 @@ def parse_object(text: Column, ddl: str) -> Column:
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
+def only_parsed(parsed: Column, ok) -> Column:
+    """A generator giving ``parsed`` once when ``ok(parsed)`` holds, else nothing.
+
+    Used with ``explode`` instead of a ``where`` on the parsed value: a filter on
+    a parse result is pushed below exchanges into the scan (and parses twice),
+    while a generator keeps the single parse where the plan puts it.
+    """
+    return F.explode(F.filter(F.array(parsed), ok))
+
+
 def parsed_ok(parsed: Column) -> Column:
     """True for values of :func:`parse_object` that came from a JSON object."""
     return F.coalesce(parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull(), F.lit(False))

@@ -15,7 +15,7 @@ from telemetra.operators.features import (
 )
 from telemetra.operators.spine import downsample_spine, drop_unusable_rows, entity_spine, resolve_history_window
 from telemetra.plans.vehicle_data import DEFAULT_AS_OF, sensor_points
-from telemetra.session import source_tag, work_dir
+from telemetra.session import ensure_checkpoint_dir, source_tag, work_dir
 from telemetra.sources.media import media_object_counts, resolve_metadata, scan_media_documents
 from telemetra.sources.store import merge_partitions
 from telemetra.sources.tables import read_table
@@ -70,11 +70,12 @@ def fill_missing_entities_job(spark: SparkSession, source_dir: str, as_of: str =
 
 
 def feature_views(spark: SparkSession, source_dir: str, end: str = DEFAULT_END,
-                  lookback_hours: int = DEFAULT_LOOKBACK_HOURS) -> dict[str, DataFrame]:
+                  lookback_hours: int = DEFAULT_LOOKBACK_HOURS, materialized: bool = True) -> dict[str, DataFrame]:
     """The three view tables a build over ``[end - lookback, end]`` produces.
 
     Sensor windows come from points with ``end - lookback <= ts < end``; media rows
-    are kept when ``end - lookback <= event_timestamp <= end``.
+    are kept when ``end - lookback <= event_timestamp <= end``. With ``materialized``
+    each view is computed once and checkpointed, as the stored tables would be.
     """
     stop = _ts(end)
     start = add_seconds(stop, -lookback_hours * 3600.0)
@@ -84,7 +85,18 @@ def feature_views(spark: SparkSession, source_dir: str, end: str = DEFAULT_END,
     in_window = (F.col("event_timestamp") >= start) & (F.col("event_timestamp") <= stop)
     image = image_features(docs).where(in_window)
     audio = audio_features(docs).where(in_window)
-    return {SENSOR_VIEW.name: sensor, IMAGE_VIEW.name: image, AUDIO_VIEW.name: audio}
+    views = {SENSOR_VIEW.name: sensor, IMAGE_VIEW.name: image, AUDIO_VIEW.name: audio}
+    return {name: materialize(df) for name, df in views.items()} if materialized else views
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage (reliable checkpoint in the shared folder).
+
+    Feature views are small next to their raw inputs (one row per entity and
+    10-second window) and are read several times by spine, join and diagnostics.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def build_features(spark: SparkSession, views: dict[str, DataFrame], store_root: str) -> DataFrame:
@@ -122,7 +134,7 @@ def feature_store_root(spark: SparkSession, source_dir: str) -> str:
 
 def build_features_job(spark: SparkSession, source_dir: str, end: str = DEFAULT_END,
                        lookback_hours: int = DEFAULT_LOOKBACK_HOURS) -> DataFrame:
-    views = feature_views(spark, source_dir, end, lookback_hours)
+    views = feature_views(spark, source_dir, end, lookback_hours, materialized=False)
     return build_features(spark, views, feature_store_root(spark, source_dir))
 
 
@@ -147,7 +159,9 @@ def historical_features(views: dict[str, DataFrame], start: str | None = None, e
 
         if datetime.fromisoformat(start.replace("Z", "+00:00")) > datetime.fromisoformat(end.replace("Z", "+00:00")):
             raise ValueError("start must not be after end")
-    spine = downsample_spine(entity_spine([views[v.name] for v in VIEWS], begin, stop), threshold, interval_minutes)
+    spine = materialize(
+        downsample_spine(entity_spine([views[v.name] for v in VIEWS], begin, stop), threshold, interval_minutes)
+    )
     joined = point_in_time_join(
         spine,
         [ViewInput(v.name, views[v.name], tuple(v.feature_names), v.ttl_hours * 3600.0) for v in VIEWS],

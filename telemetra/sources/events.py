@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.jsontext import (
     json_map,
+    only_parsed,
     parse_object,
     parsed_ok,
     non_empty_container,
@@ -46,9 +47,9 @@ def parse_event_records(records: DataFrame) -> DataFrame:
     time falls back to the record time and is flagged.
     """
     parsed_ts = parse_iso_utc(F.col("_env.timestamp"))
+    env = only_parsed(parse_object(F.col("value"), ENVELOPE_SCHEMA), parsed_ok)
     return (
-        records.withColumn("_env", parse_object(F.col("value"), ENVELOPE_SCHEMA))
-        .where(parsed_ok(F.col("_env")))
+        records.select("partition", "offset", "timestamp", env.alias("_env"))
         .select(
             "partition",
             "offset",
@@ -74,15 +75,15 @@ def decode_events(records: DataFrame) -> DataFrame:
     )
 
 
-def sensor_values(sensor_json: Column, aliases: dict[str, str] | None = None) -> list[Column]:
-    """The four sensor fields from a raw ``sensor_data`` object.
+def sensor_values(sensor_map: Column, aliases: dict[str, str] | None = None) -> list[Column]:
+    """The four sensor fields from a parsed ``sensor_data`` object (``map<string,string>``).
 
     An absent key reads as 0, an explicit null stays NULL, numeric strings parse
     and other text is NULL; ``lidar_points`` truncates to an integer. ``aliases``
     maps a field to another key to read instead (for producers that name fields
     differently); by default only the canonical names are read.
     """
-    m = json_map(sensor_json)
+    m = sensor_map
     out = []
     for name in SENSOR_FIELDS:
         key = (aliases or {}).get(name, name)
@@ -93,22 +94,27 @@ def sensor_values(sensor_json: Column, aliases: dict[str, str] | None = None) ->
     return out
 
 
+def _with_sensor_map(records: DataFrame) -> DataFrame:
+    """Decoded records with a non-empty ``sensor_data`` object, parsed once into ``_sensor``."""
+    ev = parse_event_records(records)
+    sensor = only_parsed(json_map(F.col("sensor_json")), lambda m: F.coalesce(F.size(m) > 0, F.lit(False)))
+    return ev.select("*", sensor.alias("_sensor"))
+
+
 def extract_sensor_readings(records: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """One row of sensor values per decoded record with a non-empty ``sensor_data``."""
-    ev = parse_event_records(records).where("has_sensor")
-    return ev.select(
+    return _with_sensor_map(records).select(
         "partition", "offset", "vehicle_id", F.col("event_ts").alias("ts"),
-        *sensor_values(F.col("sensor_json"), aliases),
+        *sensor_values(F.col("_sensor"), aliases),
     )
 
 
 def sensor_readings_with_order(records: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """Sensor readings plus the record order needed to merge them into points."""
-    ev = parse_event_records(records).where("has_sensor")
-    return ev.select(
+    return _with_sensor_map(records).select(
         "vehicle_id", F.col("event_ts").alias("ts"),
         record_order("record_ts").alias("ord"),
-        *sensor_values(F.col("sensor_json"), aliases),
+        *sensor_values(F.col("_sensor"), aliases),
     )
 
 
