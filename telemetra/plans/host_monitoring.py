@@ -130,3 +130,21 @@ def host_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     notes = A.render_annotations(st).select("rule", "series", "tick", "summary", "description",
                                             F.col("labels").alias("alert_labels"))
     return st.drop("labels").join(notes, ["rule", "series", "tick"], "left")
+
+
+def alert_states_streaming_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert states from the stateful streaming form.
+
+    Rule evaluations are first written as a table (the batch stage that a
+    scheduler would run every minute), then streamed through the state machine
+    with a checkpoint, so re-running resumes from the stored state.
+    """
+    from telemetra.session import source_tag, work_dir
+    from telemetra.streaming.alerts import run_alert_state_stream
+
+    root = work_dir(spark, "alerts", source_tag(source_dir))
+    evals = f"{root}/evaluations"
+    breaches(spark, source_dir).select("rule", "series", "tick", "condition").write.mode("ignore").parquet(evals)
+    stream = spark.readStream.schema("rule string, series string, tick timestamp, condition boolean").parquet(evals)
+    run_alert_state_stream(stream, f"{root}/states", f"{root}/states_checkpoint", GRID.step_seconds)
+    return spark.read.parquet(f"{root}/states")
