@@ -71,6 +71,22 @@ def online_features(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def lookup_online(keys: DataFrame, snapshot: DataFrame, features: list[str] | None = None,
+                  with_defaults: bool = False) -> DataFrame:
+    """Latest online values for a table of entity keys (left join; unknown keys get NULLs).
+
+    With ``with_defaults`` the five scoring inputs fall back to their serving defaults.
+    """
+    names = list(features or ALL_FEATURES)
+    out = keys.select("vehicle_id").distinct().join(online_features(snapshot).select("vehicle_id", *names),
+                                                    "vehicle_id", "left")
+    if with_defaults:
+        out = out.select("vehicle_id", *[
+            F.coalesce(F.col(f), F.lit(SERVING_DEFAULTS[f]).cast(FEATURE_TYPES[f])).alias(f) if f in SERVING_DEFAULTS
+            else F.col(f) for f in names])
+    return out
+
+
 def predict_risk(snapshot: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Score entities from online values overlaid on the serving defaults.
 

@@ -121,3 +121,34 @@ def time_grid(entities: DataFrame, end: Column, hours: int = 24, interval_minute
     start = add_seconds(end, -hours * 3600.0)
     ticks = F.sequence(start, end, F.make_dt_interval(F.lit(0), F.lit(0), F.lit(interval_minutes), F.lit(0)))
     return entities.select(key).distinct().select(key, F.explode(ticks).alias("tick"))
+
+
+def aggregate_window(points: DataFrame, every_seconds: int, fn=F.avg, label: str = "stop",
+                     offset_seconds: int = 0, keys=SERIES, value: str = "value") -> DataFrame:
+    """Tumbling aggregate per series with any aggregate function.
+
+    ``fn`` maps a value column to an aggregate column (``F.avg``, ``F.max``, ...).
+    Windows are epoch-aligned (shifted by ``offset_seconds``); the row is
+    labelled ``ts`` = window stop (default) or start, and carries both ends.
+    """
+    start = floor_time(F.col("ts"), every_seconds, offset_seconds)
+    g = points.groupBy(*keys, start.alias("window_start")).agg(fn(F.col(value)).alias(value))
+    g = g.withColumn("window_end", add_seconds(F.col("window_start"), float(every_seconds)))
+    return g.withColumn("ts", F.col("window_end") if label == "stop" else F.col("window_start"))
+
+
+def filter_time_range(df: DataFrame, start: Column | None = None, end: Column | None = None,
+                      time_col: str = "ts") -> DataFrame:
+    """Closed time range ``start <= t <= end``; each bound optional; rows without a time dropped."""
+    out = df.where(F.col(time_col).isNotNull())
+    if start is not None:
+        out = out.where(F.col(time_col) >= start)
+    if end is not None:
+        out = out.where(F.col(time_col) <= end)
+    return out
+
+
+def unpivot_fields(wide: DataFrame, fields=STATION_FIELDS, ids=("measurement", "location", "ts")) -> DataFrame:
+    """Inverse of :func:`pivot_fields`: one row per non-null field value."""
+    present = [f for f in fields if f in wide.columns]
+    return wide.unpivot(list(ids), present, "field", "value").where(F.col("value").isNotNull())

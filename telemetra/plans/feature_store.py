@@ -10,7 +10,7 @@ from telemetra.functions.timefmt import add_seconds
 from telemetra.operators import online as O
 from telemetra.operators.asof import ViewInput, point_in_time_join
 from telemetra.operators.features import (
-    ALL_FEATURES, AUDIO_VIEW, IMAGE_VIEW, SENSOR_VIEW, VIEWS, audio_features, feature_catalog,
+    ALL_FEATURES, AUDIO_VIEW, FEATURE_TYPES, IMAGE_VIEW, SENSOR_VIEW, VIEWS, audio_features, feature_catalog,
     fill_missing_entities, image_features, sensor_features,
 )
 from telemetra.operators.spine import downsample_spine, drop_unusable_rows, entity_spine, resolve_history_window
@@ -140,7 +140,50 @@ def build_features_job(spark: SparkSession, source_dir: str, end: str = DEFAULT_
 
 def read_feature_tables(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:
     """Read the stored views back (``event_date`` partitions prune on time filters)."""
-    return {v.name: spark.read.parquet(f"{store_root}/{v.name}").drop("event_date") for v in VIEWS}
+    return {v.name: scan_feature_table(spark, store_root, v) for v in VIEWS}
+
+
+def scan_feature_table(spark: SparkSession, store_root: str, view, vehicle_ids: list[str] | None = None,
+                       start: str | None = None, end: str | None = None) -> DataFrame:
+    """Read one stored view with its declared schema, skipping corrupt files.
+
+    Entity and closed time-range filters are pushed into the scan; the time
+    bounds also prune ``event_date`` partitions.
+    """
+    from pyspark.sql.types import StructType
+
+    from telemetra.sources.store import table_exists
+
+    schema = StructType.fromDDL(view.ddl() + ", event_date date")
+    path = f"{store_root}/{view.name}"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema).drop("event_date")
+    df = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
+    if vehicle_ids is not None:
+        df = df.where(F.col("vehicle_id").isin(vehicle_ids))
+    if start is not None:
+        df = df.where((F.col("event_date") >= F.to_date(_ts(start))) & (F.col("event_timestamp") >= _ts(start)))
+    if end is not None:
+        df = df.where((F.col("event_date") <= F.to_date(_ts(end))) & (F.col("event_timestamp") <= _ts(end)))
+    return df.drop("event_date")
+
+
+def select_features(df: DataFrame, refs: list[str]) -> DataFrame:
+    """Keep the requested features in request order.
+
+    References are ``view:feature`` or bare feature names; unknown views are
+    ignored and features absent from ``df`` are added as typed NULL columns.
+    """
+    known = {v.name: set(v.feature_names) for v in VIEWS}
+    names: list[str] = []
+    for ref in refs:
+        view, _, feat = ref.rpartition(":")
+        if view and view not in known:
+            continue
+        if feat in FEATURE_TYPES and feat not in names:
+            names.append(feat)
+    cols = [F.col(n) if n in df.columns else F.lit(None).cast(FEATURE_TYPES[n]).alias(n) for n in names]
+    return df.select("vehicle_id", "event_timestamp", *cols)
 
 
 def historical_features(views: dict[str, DataFrame], start: str | None = None, end: str = DEFAULT_END,

@@ -39,3 +39,25 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(base_dir)
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str | None = None,
+                 pattern: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
+    """Subscribe to a topic (or a topic pattern) from its earliest offset.
+
+    Returns the file-stream shape used throughout: ``topic, partition, offset,
+    key, value, timestamp`` with key and value as UTF-8 text. Needs the Kafka
+    connector on the cluster's classpath.
+    """
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    reader = reader.option("subscribePattern", pattern) if pattern else reader.option("subscribe", topic)
+    raw = reader.option("startingOffsets", starting_offsets).load()
+    return raw.selectExpr("topic", "partition", "offset", "CAST(key AS STRING) AS key",
+                          "CAST(value AS STRING) AS value", "timestamp")
+
+
+def kafka_sink(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint_path: str):
+    """Start writing a streaming frame of ``key``/``value`` text to a topic (returns the query)."""
+    return (messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value").writeStream
+            .format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint_path).start())
