@@ -132,20 +132,25 @@ def subscription_intervals(messages: DataFrame) -> DataFrame:
 def subscription_fanout(routed: DataFrame, messages: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Deliver routed messages to every user subscribed to the device at the record time.
 
-    Intervals are joined to messages on ``(device, day)``: each interval is
-    copied into the days it spans, so a message only meets intervals of its own
-    device and day (no device-wide range join).
+    Closed subscription intervals are copied into the days they span and joined
+    to messages on ``(device, day)``, so a message only meets intervals of its own
+    device and day. Each user has at most one open interval (its newest
+    effective message); those join on the device with ``valid_from <= τ`` and
+    are almost all real deliveries. No bound is collected to the driver.
     """
     iv = subscription_intervals(messages)
-    max_ts = routed.select(F.max("timestamp")).scalar()
-    end = F.coalesce(F.col("valid_to"), F.greatest(max_ts, F.col("valid_from")))
     width = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(bucket_seconds))
-    days = iv.select(
+    closed = iv.where(F.col("valid_to").isNotNull()).select(
         "user_id", "device", "valid_from", "valid_to",
-        F.explode(F.sequence(floor_time(F.col("valid_from"), bucket_seconds), floor_time(end, bucket_seconds), width)).alias("_day"),
+        F.explode(F.sequence(floor_time(F.col("valid_from"), bucket_seconds),
+                             floor_time(F.col("valid_to"), bucket_seconds), width)).alias("_day"),
     )
-    msgs = routed.withColumn("_day", floor_time(F.col("timestamp"), bucket_seconds))
-    j = msgs.join(days, ["device", "_day"], "inner").where(
-        (F.col("timestamp") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("timestamp") < F.col("valid_to")))
+    msgs = routed.select("topic", "partition", "offset", "message", "timestamp", "device")
+    by_day = msgs.withColumn("_day", floor_time(F.col("timestamp"), bucket_seconds)).join(
+        closed, ["device", "_day"], "inner"
+    ).where((F.col("timestamp") >= F.col("valid_from")) & (F.col("timestamp") < F.col("valid_to")))
+    open_ended = msgs.join(iv.where(F.col("valid_to").isNull()), "device", "inner").where(
+        F.col("timestamp") >= F.col("valid_from")
     )
-    return j.select("user_id", "topic", "partition", "offset", "message")
+    cols = ["user_id", "topic", "partition", "offset", "message"]
+    return by_day.select(*cols).unionByName(open_ended.select(*cols))

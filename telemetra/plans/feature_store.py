@@ -277,10 +277,10 @@ def training_dataset_job(spark: SparkSession, source_dir: str, output_path: str
 
 def label_distribution(dataset: DataFrame) -> DataFrame:
     """Rows per risk level (NULL its own group) with the dataset total on every row."""
-    total = dataset.select(F.count(F.lit(1))).scalar()
-    return dataset.groupBy("risk_level").agg(F.count(F.lit(1)).alias("rows")).select(
-        "risk_level", "rows", total.alias("total")
-    )
+    from pyspark.sql import Window
+
+    per = dataset.groupBy("risk_level").agg(F.count(F.lit(1)).alias("rows"))
+    return per.select("risk_level", "rows", F.sum("rows").over(Window.partitionBy()).alias("total"))
 
 
 def label_distribution_job(spark: SparkSession, source_dir: str) -> DataFrame:

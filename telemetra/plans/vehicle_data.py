@@ -56,9 +56,15 @@ def risk_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def level_counts(scored: DataFrame, count_name: str = "windows") -> DataFrame:
-    """Rows per risk level (NULL its own group) and their share of all rows."""
+    """Rows per risk level (NULL its own group) and their share of all rows.
+
+    The share divides by the sum over the grouped result (one row per level),
+    so the input is scanned once.
+    """
+    from pyspark.sql import Window
+
     per = scored.groupBy("risk_level").agg(F.count(F.lit(1)).alias(count_name))
-    total = scored.select(F.count(F.lit(1))).scalar()
+    total = F.sum(count_name).over(Window.partitionBy())
     return per.select("risk_level", count_name, (F.col(count_name) / total).alias("share"))
 
 
