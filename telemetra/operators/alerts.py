@@ -90,15 +90,21 @@ def threshold_breaches(values: dict[str, DataFrame], rules=EXPORTED_RULES) -> Da
     """Per rule, tick and series: the rule's value and whether its condition holds.
 
     ``values`` maps a value name to a frame ``(tick, labels, value)``; the series is
-    the label set rendered without a metric name.
+    the label set rendered without a metric name. Rules reading the same value
+    are evaluated together (one generator over the rule list), so each value is
+    computed once however many thresholds watch it.
     """
     out = None
+    by_value: dict[str, list[AlertRule]] = {}
     for r in rules:
-        v = values[r.value]
-        part = v.select(
-            F.lit(r.name).alias("rule"), "tick", render_labels(F.col("labels")).alias("series"),
-            F.col("value").cast("double").alias("value"), _condition(F.col("value"), r).alias("condition"),
-            "labels",
+        by_value.setdefault(r.value, []).append(r)
+    for name, group in by_value.items():
+        v = values[name].select("tick", "labels", F.col("value").cast("double").alias("value"))
+        checks = F.array(*[F.struct(F.lit(r.name).alias("rule"), _condition(F.col("value"), r).alias("condition"))
+                           for r in group])
+        part = v.select("tick", "labels", "value", F.explode(checks).alias("_c")).select(
+            F.col("_c.rule").alias("rule"), "tick", render_labels(F.col("labels")).alias("series"),
+            "value", F.col("_c.condition").alias("condition"), "labels",
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -107,12 +107,13 @@ def build_features(spark: SparkSession, views: dict[str, DataFrame], store_root:
     """
     reports = []
     for spec in VIEWS:
-        rows = views[spec.name].where(F.col("event_timestamp").isNotNull()).withColumn(
+        rows = materialize(views[spec.name].where(F.col("event_timestamp").isNotNull()).withColumn(
             "event_date", F.to_date("event_timestamp")
-        )
+        ))
         if rows.isEmpty():
             continue
-        written = merge_partitions(spark, rows, f"{store_root}/{spec.name}", ["vehicle_id", "event_timestamp"], "event_date")
+        written = merge_partitions(spark, rows, f"{store_root}/{spec.name}", ["vehicle_id", "event_timestamp"],
+                                   "event_date", materialized=True)
         reports.append(
             written.groupBy("vehicle_id").agg(
                 F.count(F.lit(1)).alias("rows_written"),
@@ -259,7 +260,7 @@ def export_dataset(df: DataFrame, output_path: str) -> None:
 
 def training_dataset(history: DataFrame, output_path: str | None = None) -> DataFrame:
     """Labelled history; an empty result is an error. Optionally exported."""
-    labelled = label_rows(history)
+    labelled = materialize(label_rows(history))
     if labelled.isEmpty():
         raise ValueError("training dataset is empty")
     if output_path:

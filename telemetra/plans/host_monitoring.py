@@ -109,7 +109,12 @@ def threshold_breaches_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def states(spark: SparkSession, source_dir: str, rules=A.EXPORTED_RULES) -> DataFrame:
-    return A.alert_states(breaches(spark, source_dir, rules), GRID.end, GRID.step_seconds)
+    """Alert states from checkpointed rule evaluations (read twice: series starts and ticks)."""
+    from telemetra.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    evaluated = breaches(spark, source_dir, rules).checkpoint(eager=True)
+    return A.alert_states(evaluated, GRID.end, GRID.step_seconds)
 
 
 def alert_states_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +131,7 @@ def alert_notifications_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def host_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All eight rules: state per rule, series and tick, with annotations where a rule starts firing."""
-    st = states(spark, source_dir, A.HOST_RULES).checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else states(spark, source_dir, A.HOST_RULES)
+    st = states(spark, source_dir, A.HOST_RULES).checkpoint(eager=True)
     notes = A.render_annotations(st).select("rule", "series", "tick", "summary", "description",
                                             F.col("labels").alias("alert_labels"))
     return st.drop("labels").join(notes, ["rule", "series", "tick"], "left")

@@ -48,15 +48,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str, keys: list[str],
-                     partition_col: str) -> DataFrame:
+                     partition_col: str, materialized: bool = False) -> DataFrame:
     """Merge ``new_rows`` into a partitioned table; rows with the same key are replaced.
 
     Only the partitions present in ``new_rows`` are rewritten; others stay as they
     are. Returns the checkpointed new rows (what was written), so callers can
-    report on them without recomputing the inputs.
+    report on them without recomputing the inputs; pass ``materialized`` when
+    ``new_rows`` is already checkpointed.
     """
     ensure_checkpoint_dir(spark)
-    written = new_rows.checkpoint(eager=True)
+    written = new_rows if materialized else new_rows.checkpoint(eager=True)
     if table_exists(spark, table_path):
         existing = spark.read.parquet(table_path)
         touched = written.select(partition_col).distinct()

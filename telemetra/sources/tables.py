@@ -5,16 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition a frame that has fewer partitions than the cluster has cores.
+SPREAD_BYTES_PER_TASK = 1 << 20
 
-    Large inputs split into far more scan tasks than cores, so this is a no-op
-    for them; it only helps small or single-row-group files whose per-row work
-    (JSON parsing, tokenizing) would otherwise run in one task.
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (one metadata call to the file system)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, size_bytes: int | None = None) -> DataFrame:
+    """Round-robin repartition a frame whose scan has fewer partitions than useful.
+
+    The useful count is the number of cores, reduced to about one task per MB of
+    stored input (so tiny tables are not shuffled for nothing). Large inputs
+    split into far more scan tasks than cores, so this is a no-op for them; it
+    only helps small files with one row group whose per-row work (JSON parsing,
+    tokenizing) would otherwise run in one task.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if size_bytes is not None:
+        target = min(target, max(1, -(-size_bytes // SPREAD_BYTES_PER_TASK)))
+    if target > 1 and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
@@ -25,7 +39,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: in
     Columns are pruned and filters pushed into the scan by Catalyst, so callers
     simply select what they need.
     """
-    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"), min_partitions)
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    return spread(spark.read.parquet(path), min_partitions, input_bytes(spark, path))
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
