@@ -81,9 +81,13 @@ def feature_catalog(spark) -> DataFrame:
     )
 
 
-def sensor_features(points: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+def sensor_features(points: DataFrame, window_seconds: int = WINDOW_SECONDS, label: str = "start") -> DataFrame:
     """Aggregate points into epoch-aligned windows labelled by their start, then sanitize.
 
+    ``label="end"`` stamps each window with its end instead, so a point-in-time
+    join never sees data from after the lookup time (the start label lets a
+    lookup at ``t`` see up to ``window`` seconds of later points).
+
     The missing rate counts null cells over ``points x fields``, using only the
     fields that have a value in the window (1.0 when none has). Afterwards null or
     negative values become 0 and the rate is clamped to [0, 1]; ``corrected``
@@ -107,8 +111,9 @@ def sensor_features(points: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
 
     negative = (F.col("_speed") < 0) | (F.col("_accel") < 0) | (F.col("_dist") < 0) | (F.col("_lidar") < 0)
     clamped = (F.col("_rate") < 0) | (F.col("_rate") > 1)
+    stamp = F.col(TIME) if label == "start" else F.timestamp_micros(F.unix_micros(F.col(TIME)) + F.lit(window_seconds * 1_000_000))
     return g.withColumn("_rate", rate).select(
-        "vehicle_id", TIME,
+        "vehicle_id", stamp.alias(TIME),
         clean(F.col("_speed"), F.lit(0.0)).alias("avg_speed_10s"),
         clean(F.col("_accel"), F.lit(0.0)).alias("accel_std_10s"),
         clean(F.col("_dist"), F.lit(0.0)).alias("obstacle_distance_min"),

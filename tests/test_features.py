@@ -70,3 +70,8 @@ def test_image_and_audio_documents(spark):
     assert (aud["V"].noise_level, aud["V"].siren_detected) == (81.0, True)
     assert (aud["W"].noise_level, aud["W"].siren_detected) == (60.0, True)
     assert img["V"].event_timestamp == dt.datetime(2026, 3, 2, 10, 0, 0)
+
+
+def test_sensor_window_end_label(spark):
+    df = spark.createDataFrame([("V", D + dt.timedelta(seconds=3), 50.0, 2.0, 15.0, 1000)], PTS)
+    assert sensor_features(df, label="end").collect()[0].event_timestamp == D + dt.timedelta(seconds=10)
