@@ -259,12 +259,17 @@ def export_dataset(df: DataFrame, output_path: str) -> None:
 
 
 def training_dataset(history: DataFrame, output_path: str | None = None) -> DataFrame:
-    """Labelled history; an empty result is an error. Optionally exported."""
+    """Labelled history; an empty result is an error.
+
+    With ``output_path`` the dataset is exported (CSV or Parquet by suffix) and its
+    label distribution is written beside it as ``{output_path}.labels``.
+    """
     labelled = materialize(label_rows(history))
     if labelled.isEmpty():
         raise ValueError("training dataset is empty")
     if output_path:
         export_dataset(labelled, output_path)
+        label_distribution(labelled).write.mode("overwrite").parquet(output_path.rstrip("/") + ".labels")
     return labelled
 
 

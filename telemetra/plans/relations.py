@@ -97,3 +97,9 @@ FIRST_PAIR_SUMMING_TO_50_SQL = """
                         AND a.l_quantity + b.l_quantity = 50)
     WHERE rn = 1
 """
+
+FLATTENED_TEAM_MEMBERS_SQL = """
+    SELECT m.team_id, CAST(row_number() OVER (PARTITION BY m.team_id ORDER BY m.id) - 1 AS INTEGER) AS position,
+           m.id AS member_id, m.name AS member_name
+    FROM team_members m JOIN teams t ON m.team_id = t.id
+"""

@@ -93,3 +93,19 @@ SEOUL_LOCAL_DAY_MEANS_SQL = f"""
            avg(value) AS mean, count(*) AS points
     FROM ({_UPSERTED}) GROUP BY measurement, location, field, local_date
 """
+
+FILLED_DAILY_MEANS_SQL = f"""
+    WITH p AS ({_UPSERTED}),
+    r AS (SELECT * FROM p WHERE ts >= TIMESTAMP '2026-03-08 15:00:00' AND ts < TIMESTAMP '2026-03-15 15:00:00'),
+    s AS (SELECT DISTINCT measurement, location, field FROM r),
+    d AS (SELECT unnest(generate_series(TIMESTAMP '2026-03-08 00:00:00', TIMESTAMP '2026-03-15 00:00:00', INTERVAL 1 DAY)) AS b)
+    SELECT s.measurement, s.location, s.field,
+           greatest(d.b, TIMESTAMP '2026-03-08 15:00:00') AS window_start,
+           least(d.b + INTERVAL 1 DAY, TIMESTAMP '2026-03-15 15:00:00') AS window_end,
+           avg(r.value) AS mean, count(r.value) AS points
+    FROM s CROSS JOIN d
+    LEFT JOIN r ON r.measurement = s.measurement AND r.location IS NOT DISTINCT FROM s.location AND r.field = s.field
+               AND r.ts >= greatest(d.b, TIMESTAMP '2026-03-08 15:00:00')
+               AND r.ts < least(d.b + INTERVAL 1 DAY, TIMESTAMP '2026-03-15 15:00:00')
+    GROUP BY ALL
+"""

@@ -26,6 +26,9 @@ CASES = [
     (DOC.word_frequency_job, DOC.WORD_COUNTS_SQL),
     (DOC.top_k_words_job, DOC.TEN_MOST_FREQUENT_WORDS_SQL),
     (DV.subscription_history_job, DV.SESSION_MESSAGE_HISTORY_SQL),
+    (ST.windowed_means_filled_job, ST.FILLED_DAILY_MEANS_SQL),
+    (REL.flatten_team_members_job, REL.FLATTENED_TEAM_MEMBERS_SQL),
+    (DV.subscription_sets_job, DV.CURRENT_SUBSCRIPTION_DEVICES_SQL),
 ]
 TABLES = ["weather_points", "teams", "team_members", "account_requests", "lineitem", "documents", "subscription_messages"]
 
@@ -45,7 +48,7 @@ def rows_of(records):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_equals_reference_sql(spark, data_dir, job, sql, scale):
     src = os.path.join(data_dir, scale)
     con = duckdb.connect()
