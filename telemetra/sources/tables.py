@@ -10,9 +10,12 @@ SPREAD_BYTES_PER_TASK = 1 << 20
 
 def input_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under ``path`` (one metadata call to the file system)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return int(p.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+    try:
+        jvm = spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return int(p.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+    except Exception:  # unknown size: let the core count decide
+        return 1 << 62
 
 
 def spread(df: DataFrame, min_partitions: int | None = None, size_bytes: int | None = None) -> DataFrame:
@@ -28,17 +31,33 @@ def spread(df: DataFrame, min_partitions: int | None = None, size_bytes: int | N
     target = min_partitions or spark.sparkContext.defaultParallelism
     if size_bytes is not None:
         target = min(target, max(1, -(-size_bytes // SPREAD_BYTES_PER_TASK)))
-    if target > 1 and df.rdd.getNumPartitions() < target:
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    if target > 1 and current < target:
         return df.repartition(target)
     return df
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    All jobs treat times as UTC instants: naive ISO text, literal bounds, event
+    dates and ``yyyy/MM/dd`` object keys are all read or rendered in UTC, which
+    Spark does in the session time zone.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """Read ``{base_dir}/{name}.parquet``, spread over the cluster when the scan is under-parallel.
 
     Columns are pruned and filters pushed into the scan by Catalyst, so callers
-    simply select what they need.
+    simply select what they need. The session time zone is pinned to UTC.
     """
+    use_utc(spark)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     return spread(spark.read.parquet(path), min_partitions, input_bytes(spark, path))
 
@@ -49,6 +68,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     A file stream needs a directory; the glob filter picks the table's own files,
     so a folder of ``{name}*.parquet`` parts streams in arrival order.
     """
+    use_utc(spark)
     schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
