@@ -45,7 +45,9 @@ def point_in_time_join(
     and ``{view}{matched_suffix}`` (the matched row's time)."""
     keys = tuple(keys)
     width = int(bucket_seconds) * 1_000_000
-    bucket = lambda c: F.floor(F.unix_micros(c) / F.lit(width)).cast("bigint")
+    def bucket(c):
+        return F.floor(F.unix_micros(c) / F.lit(width)).cast("bigint")
+
 
     spine_cols = spine.columns
     n = len(views)

@@ -110,7 +110,9 @@ def counter_rate(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_second
         F.coalesce(F.sum(reset), F.lit(0.0)).alias("resets"),
     ).where(F.col("n") >= 2)
     t = grid.tick(F.col("_k"))
-    sec = lambda a, b: (F.unix_micros(a) - F.unix_micros(b)).cast("double") / F.lit(1e6)
+    def sec(a, b):
+        return (F.unix_micros(a) - F.unix_micros(b)).cast("double") / F.lit(1e6)
+
     delta = F.col("last_v") - F.col("first_v") + F.col("resets")
     span = sec(F.col("last_ts"), F.col("first_ts"))
     step = span / (F.col("n") - 1)
@@ -120,7 +122,9 @@ def counter_rate(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_second
         (F.col("_delta") > 0) & (F.col("first_v") >= 0),
         F.least(F.col("_start_gap"), F.col("_span") * F.col("first_v") / F.col("_delta")),
     ).otherwise(F.col("_start_gap"))
-    count_gap = lambda gap: F.when(gap < F.col("_step") * F.lit(1.1), gap).otherwise(F.col("_step") / F.lit(2.0))
+    def count_gap(gap):
+        return F.when(gap < F.col("_step") * F.lit(1.1), gap).otherwise(F.col("_step") / F.lit(2.0))
+
     out = g.withColumn("_delta", delta).withColumn("_span", span).withColumn("_step", step).withColumn(
         "_start_gap", start_gap
     ).withColumn("_end_gap", end_gap).withColumn("_start_gap", capped)

@@ -47,7 +47,7 @@ def number(v):
     return None
 
 
-def reference_points(records):
+def python_points(records):
     points = {}
     order = sorted(records, key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
     for r in order:
@@ -78,7 +78,7 @@ def reference_points(records):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_sensor_points_match_python(spark, data_dir, scale):
-    expected = reference_points(table(data_dir, scale, "vehicle_events"))
+    expected = python_points(table(data_dir, scale, "vehicle_events"))
     got = {}
     for r in VD.sensor_points_job(spark, os.path.join(data_dir, scale)).collect():
         got[(r.vehicle_id, r.ts)] = (r.speed, r.acceleration, r.obstacle_distance,

@@ -13,8 +13,8 @@ from telemetra.plans import host_monitoring as HM
 from telemetra.plans import streams as SM
 from telemetra.plans import vehicle_data as VD
 
-from test_python_reference import UTC, parse_time, table
-from test_python_reference_more import TICKS, naive, render, scanned_documents
+from test_against_python import UTC, parse_time, table
+from test_against_python_more import TICKS, naive, render, scanned_documents
 
 SCALES = ["sf0.01", "odd"]
 
@@ -29,7 +29,9 @@ def decoded(data_dir, scale):
         if not isinstance(d, dict):
             continue
         ts = parse_time(d.get("timestamp")) or naive(r["timestamp"])
-        s = lambda k, dflt: d[k] if isinstance(d.get(k), str) else dflt
+        def s(k, dflt, d=d):
+            return d[k] if isinstance(d.get(k), str) else dflt
+
         out.append(dict(p=r["partition"], o=r["offset"], event_id=s("event_id", "unknown"), vehicle_id=s("vehicle_id", "unknown"),
                         scenario=s("scenario", "normal"), ts=ts, d=d))
     return out

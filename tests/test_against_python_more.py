@@ -18,7 +18,7 @@ from telemetra.plans import feature_store as FS
 from telemetra.plans import host_monitoring as HM
 from telemetra.plans import vehicle_data as VD
 
-from test_python_reference import UTC, number, parse_time, table
+from test_against_python import UTC, number, parse_time, table
 
 SCALES = ["sf0.01", "odd"]
 
@@ -38,7 +38,9 @@ def test_decode_events_matches_python(spark, data_dir, scale):
         if not isinstance(d, dict):
             continue
         ts = parse_time(d.get("timestamp"))
-        s = lambda k, dflt: d[k] if isinstance(d.get(k), str) else dflt
+        def s(k, dflt, d=d):
+            return d[k] if isinstance(d.get(k), str) else dflt
+
         expected[(r["partition"], r["offset"])] = (
             s("event_id", "unknown"), s("vehicle_id", "unknown"), s("scenario", "normal"),
             ts or naive(r["timestamp"]), ts is None,
@@ -241,7 +243,9 @@ def test_text_jobs_match_python(spark, data_dir, scale):
             if not sep or body == "" or body.startswith(" "):
                 continue
             lines.append((d["doc_id"], i, line, ident, body, body[0].isdecimal()))
-    key16 = lambda s: s.encode("utf-16-be")
+    def key16(s):
+        return s.encode("utf-16-be")
+
     letters = sorted((x for x in lines if not x[5]), key=lambda x: (key16(x[4]), key16(x[3]), x[0], x[1]))
     digits = sorted((x for x in lines if x[5]), key=lambda x: (x[0], x[1]))
     exp_order = [(x[0], x[1], x[2]) for x in letters + digits]

@@ -31,7 +31,9 @@ def test_stream_states_equal_batch_across_restart(spark):
 
     cut1, cut2 = [r for r in rows if r[2] < T0 + dt.timedelta(minutes=30)], [r for r in rows if r[2] >= T0 + dt.timedelta(minutes=30)]
     write(cut1, "evals-0.parquet")
-    stream = lambda: spark.readStream.schema("rule string, series string, tick timestamp, condition boolean").parquet(src)
+    def stream():
+        return spark.readStream.schema("rule string, series string, tick timestamp, condition boolean").parquet(src)
+
     sink, ck = f"{work}/states", f"{work}/ck"
     run_alert_state_stream(stream(), sink, ck)
     write(cut2, "evals-1.parquet")

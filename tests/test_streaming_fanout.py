@@ -24,8 +24,13 @@ def test_fanout_rereads_subscriptions_each_batch(spark):
     def subscriptions(rows):
         pq.write_table(pa.Table.from_pylist(rows, SUB), os.path.join(subs, "subscription_messages.parquet"))
 
-    read_subs = lambda: spark.read.parquet(os.path.join(subs, "subscription_messages.parquet"))
-    stream = lambda: spark.readStream.schema("topic string, partition int, offset bigint, key string, value string, timestamp timestamp").parquet(src)
+    def read_subs():
+        return spark.read.parquet(os.path.join(subs, "subscription_messages.parquet"))
+
+    def stream():
+        schema = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
+        return spark.readStream.schema(schema).parquet(src)
+
     subscriptions([dict(user_id="u1", seq=1, ts=T0, message="[aa_bb_cc_dd_ee_ff]")])
     messages("m-0.parquet", 0, 10)
     fanout_stream(spark, stream(), read_subs, out, os.path.join(out, "_ck"))
