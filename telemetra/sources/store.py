@@ -64,9 +64,9 @@ def merge_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str,
         keep = existing.join(F.broadcast(touched), partition_col, "left_semi").join(
             written.select(*keys), keys, "left_anti"
         )
-        merged = keep.unionByName(written.select(*existing.columns)).checkpoint(eager=True)
+        merged = keep.unionByName(written.select(*existing.columns)).repartition(partition_col).checkpoint(eager=True)
     else:
-        merged = written
+        merged = written.repartition(partition_col)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table_path))
     return written
