@@ -95,7 +95,7 @@ class VersionedSnapshot:
         versions = self._versions("state")
         if not versions:
             return None
-        rows = self.spark.read.json(f"{self.root}/state/v={versions[-1]}").collect()
+        rows = self.spark.read.schema("state string").json(f"{self.root}/state/v={versions[-1]}").collect()
         return json.loads(rows[0]["state"]) if rows else None
 
     def read(self, version: int) -> DataFrame:
