@@ -212,9 +212,15 @@ REPEAT_INTERVAL_SECONDS = 4 * 3600
 
 def alert_notifications(states: DataFrame, rules=HOST_RULES, group_by=NOTIFY_GROUP_BY,
                         group_wait: int = GROUP_WAIT_SECONDS, group_interval: int = GROUP_INTERVAL_SECONDS,
-                        repeat_interval: int = REPEAT_INTERVAL_SECONDS) -> DataFrame:
+                        repeat_interval: int = REPEAT_INTERVAL_SECONDS, step_seconds: int = 60) -> DataFrame:
     """Notifications per alert group.
 
+    A group starts when one of its series is Alerting; the first message goes out
+    after ``group_wait``. Afterwards the group is flushed every ``group_interval``:
+    a flush sends ``changed`` when the firing set differed from the last message
+    at any evaluation since then, ``repeat`` when ``repeat_interval`` has passed
+    since the last message, and ``resolved`` once nothing in the group fires.
+
     Firing series are first reduced to one row per group and tick (count and a
     fingerprint of the firing set), so the per-group timeline walked by
     ``applyInPandas`` is bounded by the number of ticks, not by the number of series.
@@ -232,41 +238,51 @@ def alert_notifications(states: DataFrame, rules=HOST_RULES, group_by=NOTIFY_GRO
         keycols.append(c.alias(name))
     per_tick = firing.select(*keycols, "tick", "series").groupBy(*group_by, "tick").agg(
         F.count(F.lit(1)).alias("alerts"),
-        F.sum(F.xxhash64("series")).alias("fingerprint"),
+        F.bit_xor(F.xxhash64("series")).alias("fingerprint"),
     )
     schema = ", ".join(f"{g} string" for g in group_by) + ", notified_at timestamp, alerts bigint, reason string"
 
     def walk(pdf):
         import pandas as pd
 
-        pdf = pdf.sort_values("tick")
+        pdf = pdf.sort_values("tick").reset_index(drop=True)
+        ticks = list(pdf["tick"])
+        fps = list(pdf["fingerprint"])
+        counts = list(pdf["alerts"])
+        step = pd.Timedelta(seconds=step_seconds)
+        wait, interval, repeat = (pd.Timedelta(seconds=x) for x in (group_wait, group_interval, repeat_interval))
         out = []
-        last_sent = None
-        last_fp = None
-        pending_since = None
-        prev_tick = None
-        step = pd.Timedelta(seconds=60)
-        for row in pdf.itertuples(index=False):
-            t = row.tick
-            if prev_tick is None or t - prev_tick > step:
-                pending_since = t
-                last_sent = None
-                last_fp = None
-            prev_tick = t
-            if last_sent is None:
-                due = pending_since + pd.Timedelta(seconds=group_wait)
-                if t + step > due:
-                    last_sent, last_fp = max(due, t), row.fingerprint
-                    out.append((last_sent, row.alerts, "first"))
-                continue
-            if row.fingerprint != last_fp and t >= last_sent + pd.Timedelta(seconds=group_interval):
-                last_sent, last_fp = t, row.fingerprint
-                out.append((t, row.alerts, "changed"))
-            elif t >= last_sent + pd.Timedelta(seconds=repeat_interval):
-                last_sent = t
-                out.append((t, row.alerts, "repeat"))
+        i, n = 0, len(ticks)
+        while i < n:
+            j = i
+            while j + 1 < n and ticks[j + 1] - ticks[j] <= step:
+                j += 1
+            ends = ticks[j] + step  # no firing evaluation at or after this instant
+            flush, k = ticks[i] + wait, i
+            last_fp, last_sent, dirty = None, None, False
+            while True:
+                while k <= j and ticks[k] <= flush:
+                    if last_fp is not None and fps[k] != last_fp:
+                        dirty = True
+                    k += 1
+                if flush >= ends:
+                    out.append((flush, 0, "resolved"))
+                    break
+                cur = k - 1
+                if last_sent is None:
+                    out.append((flush, counts[cur], "first"))
+                elif dirty or fps[cur] != last_fp:
+                    out.append((flush, counts[cur], "changed"))
+                elif flush - last_sent >= repeat:
+                    out.append((flush, counts[cur], "repeat"))
+                else:
+                    flush += interval
+                    continue
+                last_sent, last_fp, dirty = flush, fps[cur], False
+                flush += interval
+            i = j + 1
         keys = {g: pdf[g].iloc[0] for g in group_by}
-        return pd.DataFrame([{**keys, "notified_at": a, "alerts": n, "reason": why} for a, n, why in out],
+        return pd.DataFrame([{**keys, "notified_at": a, "alerts": c, "reason": why} for a, c, why in out],
                             columns=list(group_by) + ["notified_at", "alerts", "reason"])
 
     return per_tick.groupBy(*group_by).applyInPandas(walk, schema)
