@@ -24,10 +24,12 @@ def word_frequency(docs: DataFrame, banned: list[str] | None = None, pattern: st
 
 def top_k_words(freq: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words, ties by word; ranked 1..k."""
+    from pyspark.sql import Window
+
     top = freq.orderBy(F.desc("n"), F.asc("word")).limit(k)
-    return global_rank(top, [F.desc("n"), F.asc("word")], "rank").select(
-        F.col("rank").cast("int").alias("rank"), "word", "n"
-    )
+    # At most k rows reach this window, so numbering them in one partition is bounded.
+    rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word")))
+    return top.select(rank.cast("int").alias("rank"), "word", "n")
 
 
 def most_common_word(docs: DataFrame, banned: list[str] | None = ("a",), pattern: str = NON_WORD) -> DataFrame:
