@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 SPREAD_BYTES_PER_TASK = 1 << 20
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (one metadata call to the file system)."""
+def input_bytes(df: DataFrame) -> int:
+    """Estimated bytes read by ``df``'s scan, from the plan statistics.
+
+    The file listing is already done when a file source is created, so this
+    costs no extra file-system calls (unlike summarising the folder again).
+    """
     try:
-        jvm = spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return int(p.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
-    except Exception:  # unknown size: let the core count decide
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no statistics available: let the core count decide
         return 1 << 62
 
 
@@ -58,8 +60,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: in
     simply select what they need. The session time zone is pinned to UTC.
     """
     use_utc(spark)
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    return spread(spark.read.parquet(path), min_partitions, input_bytes(spark, path))
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df, min_partitions, input_bytes(df))
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
