@@ -19,7 +19,9 @@ def parse_iso_utc(text: Column) -> Column:
     lenient cast would accept.
     """
     t = F.trim(text)
-    return F.when(t.rlike(ISO_8601_PATTERN), F.try_to_timestamp(t))
+    # Spark's parser wants seconds when a zone follows; 'HH:MM' gets ':00'.
+    with_seconds = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1:00$2")
+    return F.when(t.rlike(ISO_8601_PATTERN), F.try_to_timestamp(with_seconds))
 
 
 def floor_time(ts: Column, seconds: int, offset_seconds: int = 0) -> Column:
