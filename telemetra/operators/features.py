@@ -81,46 +81,61 @@ def feature_catalog(spark) -> DataFrame:
     )
 
 
+SENSOR_INPUTS = ("speed", "acceleration", "obstacle_distance", "lidar_points")
+
+
+def missing_rate(points: Column, counts: list[Column]) -> Column:
+    """Null cells over ``points x fields``, counting only fields with a value; 1.0 when none has.
+
+    ``counts`` are the per-field non-null counts of the group and ``points`` its row count.
+    """
+    present = sum((c > 0).cast("long") for c in counts)
+    null_cells = sum(F.when(c > 0, points - c).otherwise(F.lit(0)) for c in counts)
+    return F.when(present > 0, null_cells.cast("double") / (points * present).cast("double")).otherwise(F.lit(1.0))
+
+
+def sanitize_features(windows: DataFrame) -> DataFrame:
+    """Replace null or negative window values with 0 and clamp the missing rate to [0, 1].
+
+    ``corrected`` marks rows where a negative value was replaced or the rate clamped.
+    """
+    def clean(c: Column, zero) -> Column:
+        return F.when(c.isNull() | (c < 0), zero).otherwise(c)
+
+    speed, accel, dist, lidar, rate = (F.col(c) for c in (
+        "avg_speed_10s", "accel_std_10s", "obstacle_distance_min", "lidar_point_count", "sensor_missing_rate"))
+    negative = (speed < 0) | (accel < 0) | (dist < 0) | (lidar < 0)
+    clamped = (rate < 0) | (rate > 1)
+    return windows.select(
+        "vehicle_id", TIME,
+        clean(speed, F.lit(0.0)).alias("avg_speed_10s"),
+        clean(accel, F.lit(0.0)).alias("accel_std_10s"),
+        clean(dist, F.lit(0.0)).alias("obstacle_distance_min"),
+        clean(lidar, F.lit(0).cast("bigint")).cast("bigint").alias("lidar_point_count"),
+        F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0)).alias("sensor_missing_rate"),
+        F.coalesce(negative | clamped, F.lit(False)).alias("corrected"),
+    )
+
+
 def sensor_features(points: DataFrame, window_seconds: int = WINDOW_SECONDS, label: str = "start") -> DataFrame:
     """Aggregate points into epoch-aligned windows labelled by their start, then sanitize.
 
     ``label="end"`` stamps each window with its end instead, so a point-in-time
     join never sees data from after the lookup time (the start label lets a
     lookup at ``t`` see up to ``window`` seconds of later points).
-
-    The missing rate counts null cells over ``points x fields``, using only the
-    fields that have a value in the window (1.0 when none has). Afterwards null or
-    negative values become 0 and the rate is clamped to [0, 1]; ``corrected``
-    marks rows where a negative value was replaced or the rate clamped.
     """
-    fields = ("speed", "acceleration", "obstacle_distance", "lidar_points")
     g = points.groupBy(F.col("vehicle_id"), floor_time(F.col("ts"), window_seconds).alias(TIME)).agg(
-        F.avg("speed").alias("_speed"),
-        F.stddev_samp("acceleration").alias("_accel"),
-        F.min("obstacle_distance").alias("_dist"),
-        F.sum("lidar_points").alias("_lidar"),
+        F.avg("speed").alias("avg_speed_10s"),
+        F.stddev_samp("acceleration").alias("accel_std_10s"),
+        F.min("obstacle_distance").alias("obstacle_distance_min"),
+        F.sum("lidar_points").alias("lidar_point_count"),
         F.count(F.lit(1)).alias("_n"),
-        *[F.count(f).alias(f"_c_{f}") for f in fields],
-    )
-    present = sum((F.col(f"_c_{f}") > 0).cast("long") for f in fields)
-    null_cells = sum(F.when(F.col(f"_c_{f}") > 0, F.col("_n") - F.col(f"_c_{f}")).otherwise(F.lit(0)) for f in fields)
-    rate = F.when(present > 0, null_cells.cast("double") / (F.col("_n") * present).cast("double")).otherwise(F.lit(1.0))
-
-    def clean(c: Column, zero) -> Column:
-        return F.when(c.isNull() | (c < 0), zero).otherwise(c)
-
-    negative = (F.col("_speed") < 0) | (F.col("_accel") < 0) | (F.col("_dist") < 0) | (F.col("_lidar") < 0)
-    clamped = (F.col("_rate") < 0) | (F.col("_rate") > 1)
-    stamp = F.col(TIME) if label == "start" else F.timestamp_micros(F.unix_micros(F.col(TIME)) + F.lit(window_seconds * 1_000_000))
-    return g.withColumn("_rate", rate).select(
-        "vehicle_id", stamp.alias(TIME),
-        clean(F.col("_speed"), F.lit(0.0)).alias("avg_speed_10s"),
-        clean(F.col("_accel"), F.lit(0.0)).alias("accel_std_10s"),
-        clean(F.col("_dist"), F.lit(0.0)).alias("obstacle_distance_min"),
-        clean(F.col("_lidar"), F.lit(0).cast("bigint")).cast("bigint").alias("lidar_point_count"),
-        F.least(F.greatest(F.col("_rate"), F.lit(0.0)), F.lit(1.0)).alias("sensor_missing_rate"),
-        F.coalesce(negative | clamped, F.lit(False)).alias("corrected"),
+        *[F.count(f).alias(f"_c_{f}") for f in SENSOR_INPUTS],
     )
+    g = g.withColumn("sensor_missing_rate", missing_rate(F.col("_n"), [F.col(f"_c_{f}") for f in SENSOR_INPUTS]))
+    if label != "start":
+        g = g.withColumn(TIME, F.timestamp_micros(F.unix_micros(F.col(TIME)) + F.lit(window_seconds * 1_000_000)))
+    return sanitize_features(g)
 
 
 def _bucketed_documents(documents: DataFrame, kind: str, window_seconds: int) -> DataFrame:

@@ -225,12 +225,17 @@ def ratio_percent(vector: DataFrame, numerator: str, denominator: str, name: str
     return j.select("tick", "labels", (F.lit(100.0) * (F.lit(1.0) - F.col("_a") / F.col("_b"))).alias(name))
 
 
+def aggregate_by_labels(vector: DataFrame, names: list[str], fn=F.avg, value: str = "value",
+                        alias: str = "value") -> DataFrame:
+    """Aggregate series per tick over a subset of their labels (absent labels read as '')."""
+    return vector.groupBy("tick", *[label(F.col("labels"), n).alias(n) for n in names]).agg(fn(F.col(value)).alias(alias))
+
+
 def cpu_usage_percent(rates: DataFrame) -> DataFrame:
     """``100 * (1 - avg by(instance, hostname) idle rate)`` per tick."""
     idle = rates.where((label(F.col("labels"), "job") == NODE_JOB) & (label(F.col("labels"), "mode") == "idle"))
-    return idle.groupBy(
-        "tick", label(F.col("labels"), "instance").alias("instance"), label(F.col("labels"), "hostname").alias("hostname")
-    ).agg((F.lit(100.0) * (F.lit(1.0) - F.avg("rate"))).alias("cpu_percent"))
+    avg_idle = aggregate_by_labels(idle, ["instance", "hostname"], F.avg, "rate", "_idle")
+    return avg_idle.select("tick", "instance", "hostname", (F.lit(100.0) * (F.lit(1.0) - F.col("_idle"))).alias("cpu_percent"))
 
 
 def attach_target_labels(samples: DataFrame, targets: DataFrame) -> DataFrame:
@@ -253,5 +258,6 @@ def attach_target_labels(samples: DataFrame, targets: DataFrame) -> DataFrame:
 
 __all__ = [
     "EvalGrid", "DEFAULT_GRID", "parse_samples", "instant_vector", "counter_rate", "linear_forecast",
-    "match_labels", "ratio_percent", "cpu_usage_percent", "attach_target_labels", "disk_matchers", "without_keys",
+    "match_labels", "ratio_percent", "cpu_usage_percent", "aggregate_by_labels", "attach_target_labels",
+    "disk_matchers", "without_keys",
 ]
