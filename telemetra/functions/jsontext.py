@@ -6,17 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRING_MAP = "map<string,string>"
-
-
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object (not an array, scalar, null or broken text).
-
-    Prefer checking the parsed value (``json_map(text).isNotNull()``) when the map
-    is needed anyway, so the text is parsed once.
-    """
-    return F.coalesce(json_map(text).isNotNull(), F.lit(False))
-
-
 CORRUPT_FIELD = "_corrupt_record"
 
 

@@ -37,11 +37,6 @@ def add_seconds(ts: Column, seconds: float) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(int(round(seconds * 1_000_000))))
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Difference of two instants in (fractional) seconds."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(1_000_000.0)
-
-
 def iso_utc_text(ts: Column) -> Column:
     """Render an instant as ISO-8601 UTC text with microseconds and 'Z'."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
@@ -60,8 +55,3 @@ def local_midnight_utc(day: Column, zone: str) -> Column:
 def path_date(ts: Column) -> Column:
     """The ``yyyy/MM/dd`` folder text of an instant, as used in media object keys."""
     return F.date_format(ts, "yyyy/MM/dd")
-
-
-def lit_ts(value: str) -> Column:
-    """A timestamp literal from ISO text (UTC)."""
-    return F.lit(value).cast("timestamp") if "T" not in value else F.to_timestamp(F.lit(value))

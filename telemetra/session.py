@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and a local session for development."""
+"""Session helpers: the shared work folder for stores, exports and checkpoints."""
 
 from __future__ import annotations
 
@@ -45,18 +45,3 @@ def source_tag(path: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     work_root(spark)
-
-
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("telemetra")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .getOrCreate()
-    )

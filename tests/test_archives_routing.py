@@ -62,3 +62,15 @@ def test_subscription_sets_and_fanout(spark):
                                    "topic string, partition int, offset bigint, message string, timestamp timestamp, device string")
     got = sorted((r.user_id, r.offset) for r in R.subscription_fanout(routed, msgs).collect())
     assert got == [("u", 0), ("u", 2), ("x", 0), ("x", 1)]
+
+
+def test_scan_objects_lists_recursively(spark, tmp_path):
+    from telemetra.sources.media import scan_objects
+
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    (tmp_path / "a" / "x.json").write_bytes(b'{"k": 1}')
+    (tmp_path / "a" / "b" / "y.jpg").write_bytes(b"\xff\xd8")
+    rows = {r.path.rsplit("/", 1)[-1]: bytes(r.content) for r in scan_objects(spark, str(tmp_path)).collect()}
+    assert rows == {"x.json": b'{"k": 1}', "y.jpg": b"\xff\xd8"}
+    only_json = scan_objects(spark, str(tmp_path), "*.json").collect()
+    assert [r.path.rsplit("/", 1)[-1] for r in only_json] == ["x.json"]
