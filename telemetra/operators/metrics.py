@@ -80,12 +80,30 @@ def instant_vector(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, lookback_s
     )
 
 
-def _distinct_with_previous(samples: DataFrame) -> DataFrame:
-    """Drop copied samples and attach each sample's predecessor in its series."""
-    w = Window.partitionBy("series").orderBy("ts")
-    s = samples.withColumn("_prev_ts", F.lag("ts").over(w))
+def _distinct_with_previous(samples: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Drop copied samples and attach each sample's predecessor in its series.
+
+    The window runs per series *and* hour, so a very long or very dense series
+    is split over many tasks; the first sample of each hour takes its
+    predecessor from the previous non-empty hour's last sample, found in a
+    per-hour summary (one row per series and hour).
+    """
+    width = bucket_seconds * 1_000_000
+    s = samples.withColumn("_b", F.floor(F.unix_micros(F.col("ts")) / F.lit(width)).cast("bigint"))
+    w = Window.partitionBy("series", "_b").orderBy("ts")
+    s = s.withColumn("_prev_ts", F.lag("ts").over(w))
     s = s.where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts")))
-    return s.withColumn("_prev_ts", F.lag("ts").over(w)).withColumn("_prev_v", F.lag("value").over(w))
+    s = s.withColumn("_prev_ts", F.lag("ts").over(w)).withColumn("_prev_v", F.lag("value").over(w))
+    last = s.groupBy("series", "_b").agg(F.max_by(F.struct("ts", "value"), F.col("ts")).alias("_last"))
+    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy("series").orderBy("_b"))).select(
+        "series", "_b", "_carry"
+    )
+    j = s.join(carry, ["series", "_b"], "left")
+    return j.select(
+        *[c for c in samples.columns],
+        F.coalesce(F.col("_prev_ts"), F.col("_carry.ts")).alias("_prev_ts"),
+        F.when(F.col("_prev_ts").isNotNull(), F.col("_prev_v")).otherwise(F.col("_carry.value")).alias("_prev_v"),
+    )
 
 
 def counter_rate(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_seconds: int = 300) -> DataFrame:
