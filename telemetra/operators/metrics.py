@@ -80,36 +80,32 @@ def instant_vector(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, lookback_s
     )
 
 
-def _distinct_with_previous(samples: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Drop copied samples and attach each sample's predecessor in its series.
+def _distinct_with_previous(samples: DataFrame, lookback_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
+    """Drop copied samples and attach each sample's predecessor when it lies within ``lookback_seconds``.
 
     The window runs per series *and* hour, so a very long or very dense series
-    is split over many tasks; the first sample of each hour takes its
-    predecessor from the previous non-empty hour's last sample, found in a
-    per-hour summary (one row per series and hour).
+    is split over many tasks. Samples in the last ``lookback_seconds`` of an hour
+    are also placed in the next hour's partition, so a predecessor that can
+    matter is always found; older predecessors are never needed by a range of
+    that length.
     """
     width = bucket_seconds * 1_000_000
-    s = samples.withColumn("_b", F.floor(F.unix_micros(F.col("ts")) / F.lit(width)).cast("bigint"))
+    us = F.unix_micros(F.col("ts"))
+    home = F.floor(us / F.lit(width)).cast("bigint")
+    near_end = us >= (home + 1) * F.lit(width) - F.lit(lookback_seconds * 1_000_000)
+    placed = F.when(F.lit(lookback_seconds > 0) & near_end, F.array(home, home + 1)).otherwise(F.array(home))
+    s = samples.select("*", F.explode(placed).alias("_b")).withColumn("_home", F.col("_b") == home)
     w = Window.partitionBy("series", "_b").orderBy("ts")
     s = s.withColumn("_prev_ts", F.lag("ts").over(w))
     s = s.where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts")))
     s = s.withColumn("_prev_ts", F.lag("ts").over(w)).withColumn("_prev_v", F.lag("value").over(w))
-    last = s.groupBy("series", "_b").agg(F.max_by(F.struct("ts", "value"), F.col("ts")).alias("_last"))
-    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy("series").orderBy("_b"))).select(
-        "series", "_b", "_carry"
-    )
-    j = s.join(carry, ["series", "_b"], "left")
-    return j.select(
-        *[c for c in samples.columns],
-        F.coalesce(F.col("_prev_ts"), F.col("_carry.ts")).alias("_prev_ts"),
-        F.when(F.col("_prev_ts").isNotNull(), F.col("_prev_v")).otherwise(F.col("_carry.value")).alias("_prev_v"),
-    )
+    return s.where("_home").drop("_b", "_home")
 
 
 def counter_rate(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_seconds: int = 300) -> DataFrame:
     """Per-second counter increase over ``(t - range, t]`` with reset correction and
     edge extrapolation; fewer than two samples give no row."""
-    s = _distinct_with_previous(samples)
+    s = _distinct_with_previous(samples, range_seconds)
     x = s.select(
         "series", "labels", "ts", "value", "_prev_ts", "_prev_v",
         F.explode(_covered_ticks(F.col("ts"), range_seconds, grid)).alias("_k"),
@@ -165,7 +161,7 @@ def linear_forecast(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_sec
     """
     step_s = grid.step_seconds
     n_steps = range_seconds // step_s
-    s = _distinct_with_previous(samples)
+    s = _distinct_with_previous(samples, 0)
     rel_us = F.unix_micros(F.col("ts")) - grid.start_us()
     k = F.ceil(rel_us / F.lit(step_s * 1_000_000)).cast("bigint")
     u = rel_us.cast("double") / F.lit(1e6)
