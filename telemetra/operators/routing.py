@@ -64,35 +64,34 @@ def route_device_messages(records: DataFrame, prefix: str = DESTINATION_PREFIX)
     )
 
 
-def subscription_devices(message) -> "F.Column":
-    """Device ids of one subscription message.
-
-    Surrounding '[' and ']' are removed when both are present; the rest is split
-    on ',', each piece trimmed of characters up to U+0020; trailing empty pieces
-    are dropped, but an empty remainder gives one empty piece.
-    """
+def subscription_remainder(message: "F.Column") -> "F.Column":
+    """A subscription message without its surrounding '[' and ']' (removed only when both are present)."""
     bracketed = message.startswith("[") & message.endswith("]") & (F.length(message) >= 2)
     return F.when(bracketed, message.substr(F.lit(2), F.length(message) - 2)).otherwise(message)
 
 
-def _pieces(inner) -> "F.Column":
-    raw = F.split(inner, ",", -1)
+def subscription_pieces(remainder: "F.Column") -> "F.Column":
+    """Device ids of a message remainder.
+
+    The remainder is split on ',', each piece trimmed of characters up to
+    U+0020; trailing empty pieces are dropped, but an empty remainder gives one
+    empty piece.
+    """
+    raw = F.split(remainder, ",", -1)
     trimmed = F.transform(raw, lambda s: F.regexp_replace(s, r"^[\x00-\x20]+|[\x00-\x20]+$", ""))
-    # Drop trailing empty pieces (as a Java split does) but keep one when all are empty.
     last_non_empty = F.aggregate(
         F.sequence(F.lit(1), F.size(trimmed)), F.lit(0),
         lambda acc, i: F.when(F.element_at(trimmed, i) != F.lit(""), i).otherwise(acc),
     )
-    kept = F.when(last_non_empty == 0, F.array(F.lit(""))).otherwise(F.slice(trimmed, 1, last_non_empty))
-    return kept
+    return F.when(last_non_empty == 0, F.array(F.lit(""))).otherwise(F.slice(trimmed, 1, last_non_empty))
 
 
 def subscription_sets(messages: DataFrame) -> DataFrame:
     """Each user's current devices: the message with the greatest ``seq`` replaces all earlier ones."""
     latest = messages.groupBy("user_id").agg(F.max_by(F.struct("seq", "message"), F.col("seq")).alias("m"))
     m = latest.select("user_id", F.col("m.seq").alias("seq"), F.col("m.message").alias("_msg"))
-    inner = subscription_devices(F.col("_msg"))
-    return m.select("user_id", "seq", F.explode(_pieces(inner)).alias("device")).select(
+    devices = subscription_pieces(subscription_remainder(F.col("_msg")))
+    return m.select("user_id", "seq", F.explode(devices).alias("device")).select(
         "user_id", "device", "seq"
     ).distinct()
 
@@ -125,8 +124,8 @@ def subscription_intervals(messages: DataFrame) -> DataFrame:
     eff = effective.withColumn("valid_to", F.lead("ts").over(w)).select(
         "user_id", F.col("ts").alias("valid_from"), "valid_to", F.col("m.message").alias("_msg")
     )
-    inner = subscription_devices(F.col("_msg"))
-    return eff.select("user_id", "valid_from", "valid_to", F.explode(F.array_distinct(_pieces(inner))).alias("device"))
+    devices = subscription_pieces(subscription_remainder(F.col("_msg")))
+    return eff.select("user_id", "valid_from", "valid_to", F.explode(F.array_distinct(devices)).alias("device"))
 
 
 def subscription_fanout(routed: DataFrame, messages: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
