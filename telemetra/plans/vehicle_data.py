@@ -100,3 +100,8 @@ def publish_events_job(spark: SparkSession, source_dir: str, sink_path: str | No
     path = sink_path or work_dir(spark, "outbox", source_tag(source_dir), "vehicle_events")
     E.write_messages(messages.select("key", "value", "event_id"), path, "parquet")
     return spark.read.parquet(path).select("event_id", "key", "value")
+
+
+def event_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data-quality report of the vehicle event topic (drops by reason, defaults applied)."""
+    return E.event_quality(vehicle_records(spark, source_dir))

@@ -219,3 +219,36 @@ def vehicles_by_scenario(records: DataFrame, scenarios=KNOWN_SCENARIOS) -> DataF
         F.coalesce(F.col("vehicles"), F.array().cast("array<string>")).alias("vehicles"),
         F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
     )
+
+
+def event_quality(records: DataFrame, scenarios=KNOWN_SCENARIOS) -> DataFrame:
+    """Counts of what decoding did to the topic records, one row per measure.
+
+    Dropped records are split by reason (no value, text that is not JSON, JSON
+    that is not an object); kept records count defaulted ids and scenarios,
+    event times taken from the record, unknown scenario spellings and empty
+    sensor or media blocks. One aggregate pass, combined map-side.
+    """
+    env = parse_object(F.col("value"), ENVELOPE_SCHEMA)
+    r = records.select("value", env.alias("_env"))
+    ok = parsed_ok(F.col("_env"))
+    has_text = F.col("value").isNotNull() & (F.trim(F.col("value")) != "")
+    # Only records that failed to parse as an object are checked for being other JSON.
+    other_json = F.when(~ok & has_text, F.try_parse_json(F.col("value")).isNotNull())
+    parsed_ts = parse_iso_utc(F.col("_env.timestamp"))
+    measures = [
+        ("records", F.lit(True)),
+        ("dropped_without_value", ~has_text),
+        ("dropped_not_json", ~ok & has_text & ~other_json),
+        ("dropped_not_object", ~ok & has_text & other_json),
+        ("kept", ok),
+        ("defaulted_event_id", ok & F.col("_env.event_id").isNull()),
+        ("defaulted_vehicle_id", ok & F.col("_env.vehicle_id").isNull()),
+        ("defaulted_scenario", ok & F.col("_env.scenario").isNull()),
+        ("unknown_scenario", ok & F.col("_env.scenario").isNotNull() & ~F.col("_env.scenario").isin(list(scenarios))),
+        ("event_time_from_record", ok & parsed_ts.isNull()),
+        ("without_sensor_data", ok & ~non_empty_object(F.col("_env.sensor_data"))),
+        ("without_media_data", ok & ~non_empty_object(F.col("_env.media_data"))),
+    ]
+    counts = r.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in measures])
+    return counts.unpivot([], [name for name, _ in measures], "measure", "records")

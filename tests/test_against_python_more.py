@@ -274,3 +274,36 @@ def test_expand_archives_matches_python(spark, data_dir, scale):
             exp[(r["archive_id"], n)] = data
     got = {(r.archive_id, r.path): bytes(r.content) for r in AR.expand_archives_job(spark, os.path.join(data_dir, scale)).collect()}
     assert got == exp
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_event_quality_matches_python(spark, data_dir, scale):
+    known = {"normal", "heavy_traffic", "pedestrian_nearby", "sensor_missing", "emergency_vehicle"}
+    c = collections.Counter()
+    for r in table(data_dir, scale, "vehicle_events"):
+        c["records"] += 1
+        v = r["value"]
+        if v is None or v.strip() == "":
+            c["dropped_without_value"] += 1
+            continue
+        try:
+            d = json.loads(v)
+        except ValueError:
+            c["dropped_not_json"] += 1
+            continue
+        if not isinstance(d, dict):
+            c["dropped_not_object"] += 1
+            continue
+        c["kept"] += 1
+        for k, name in (("event_id", "defaulted_event_id"), ("vehicle_id", "defaulted_vehicle_id"), ("scenario", "defaulted_scenario")):
+            if d.get(k) is None:
+                c[name] += 1
+        if d.get("scenario") is not None and d["scenario"] not in known:
+            c["unknown_scenario"] += 1
+        if parse_time(d.get("timestamp")) is None:
+            c["event_time_from_record"] += 1
+        for k, name in (("sensor_data", "without_sensor_data"), ("media_data", "without_media_data")):
+            if not (isinstance(d.get(k), dict) and d[k]):
+                c[name] += 1
+    got = {r.measure: r.records for r in VD.event_quality_job(spark, os.path.join(data_dir, scale)).collect()}
+    assert {k: v for k, v in got.items() if v} == dict(c)
