@@ -129,9 +129,14 @@ def alert_notifications_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.alert_notifications(states(spark, source_dir, A.HOST_RULES))
 
 
-def host_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All eight rules: state per rule, series and tick, with annotations where a rule starts firing."""
+def host_alerts_job(spark: SparkSession, source_dir: str, notifications_path: str | None = None) -> DataFrame:
+    """All eight rules every minute: state per rule, series and tick, with annotations where a rule
+    starts firing; the grouped notifications are written as a table beside them."""
+    from telemetra.session import source_tag, work_dir
+
     st = states(spark, source_dir, A.HOST_RULES).checkpoint(eager=True)
+    path = notifications_path or work_dir(spark, "alerts", source_tag(source_dir), "notifications")
+    A.alert_notifications(st).write.mode("overwrite").parquet(path)
     notes = A.render_annotations(st).select("rule", "series", "tick", "summary", "description",
                                             F.col("labels").alias("alert_labels"))
     return st.drop("labels").join(notes, ["rule", "series", "tick"], "left")
