@@ -235,8 +235,8 @@ def resolve_history_window_job(spark: SparkSession, source_dir: str, as_of: str
 def point_in_time_join_job(spark: SparkSession, source_dir: str, ttl_hours: int = 168) -> DataFrame:
     """Image-feature times joined as-of to sensor features (all rows of both views)."""
     docs = media_documents(spark, source_dir)
-    spine = image_features(docs).select("vehicle_id", "event_timestamp")
-    sensor = sensor_features(sensor_points(spark, source_dir))
+    spine = materialize(image_features(docs).select("vehicle_id", "event_timestamp"))
+    sensor = materialize(sensor_features(sensor_points(spark, source_dir)).drop("corrected"))
     out = point_in_time_join(spine, [ViewInput("sensor", sensor, tuple(SENSOR_VIEW.feature_names), ttl_hours * 3600.0)])
     return out.select("vehicle_id", "event_timestamp", F.col("sensor_matched_ts").alias("matched_ts"),
                       *SENSOR_VIEW.feature_names)
