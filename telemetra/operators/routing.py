@@ -106,7 +106,7 @@ def subscription_history(messages: DataFrame) -> DataFrame:
     )
 
 
-def subscription_intervals(messages: DataFrame) -> DataFrame:
+def subscription_intervals(messages: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """When each user's subscription is in force.
 
     At time ``τ`` a user's subscription is its message with the greatest ``seq``
@@ -114,15 +114,31 @@ def subscription_intervals(messages: DataFrame) -> DataFrame:
     ``seq`` beats every earlier one, and lasts until the next message that does.
     Returns ``(user_id, device, valid_from, valid_to)`` with ``valid_to`` NULL
     for the open interval.
+
+    Windows run per user *and* day, so one very active user is split over many
+    tasks: the greatest ``seq`` of earlier days and the first change of later
+    days come from per-day summaries (one row per user and day).
     """
     from pyspark.sql import Window
 
     per_ts = messages.groupBy("user_id", "ts").agg(F.max_by(F.struct("seq", "message"), F.col("seq")).alias("m"))
-    w = Window.partitionBy("user_id").orderBy("ts")
-    prior = F.max(F.col("m.seq")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    effective = per_ts.withColumn("_prior", prior).where(F.col("_prior").isNull() | (F.col("m.seq") > F.col("_prior")))
-    eff = effective.withColumn("valid_to", F.lead("ts").over(w)).select(
-        "user_id", F.col("ts").alias("valid_from"), "valid_to", F.col("m.message").alias("_msg")
+    per_ts = per_ts.withColumn("_d", F.floor(F.unix_micros(F.col("ts")) / F.lit(bucket_seconds * 1_000_000)).cast("bigint"))
+    by_user = Window.partitionBy("user_id").orderBy("_d")
+    days = per_ts.groupBy("user_id", "_d").agg(F.max("m.seq").alias("_day_max")).withColumn(
+        "_before", F.max("_day_max").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    in_day = Window.partitionBy("user_id", "_d").orderBy("ts")
+    prior = F.greatest(F.col("_before"), F.max(F.col("m.seq")).over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+    effective = per_ts.join(days.select("user_id", "_d", "_before"), ["user_id", "_d"], "inner").withColumn(
+        "_prior", prior
+    ).where(F.col("_prior").isNull() | (F.col("m.seq") > F.col("_prior")))
+    firsts = effective.groupBy("user_id", "_d").agg(F.min("ts").alias("_first")).withColumn(
+        "_next_day", F.first("_first", ignorenulls=True).over(by_user.rowsBetween(1, Window.unboundedFollowing))
+    )
+    eff = effective.join(firsts.select("user_id", "_d", "_next_day"), ["user_id", "_d"], "inner").select(
+        "user_id", F.col("ts").alias("valid_from"),
+        F.coalesce(F.lead("ts").over(in_day), F.col("_next_day")).alias("valid_to"),
+        F.col("m.message").alias("_msg"),
     )
     devices = subscription_pieces(subscription_remainder(F.col("_msg")))
     return eff.select("user_id", "valid_from", "valid_to", F.explode(F.array_distinct(devices)).alias("device"))

@@ -74,3 +74,20 @@ def test_scan_objects_lists_recursively(spark, tmp_path):
     assert rows == {"x.json": b'{"k": 1}', "y.jpg": b"\xff\xd8"}
     only_json = scan_objects(spark, str(tmp_path), "*.json").collect()
     assert [r.path.rsplit("/", 1)[-1] for r in only_json] == ["x.json"]
+
+
+def test_subscription_intervals_across_days(spark):
+    from telemetra.operators.routing import subscription_intervals
+
+    d = dt.datetime(2026, 1, 1)
+    msgs = spark.createDataFrame([
+        ("u", 5, d + dt.timedelta(hours=1), "a"),
+        ("u", 3, d + dt.timedelta(days=1, hours=2), "b"),   # lower seq later: never in force
+        ("u", 7, d + dt.timedelta(days=3), "c"),
+        ("u", 6, d + dt.timedelta(days=3), "x"),            # same time, lower seq
+        ("v", 1, d + dt.timedelta(days=2), "a"),
+    ], "user_id string, seq bigint, ts timestamp, message string")
+    got = sorted((r.user_id, r.device, r.valid_from, r.valid_to) for r in subscription_intervals(msgs).collect())
+    assert got == [("u", "a", d + dt.timedelta(hours=1), d + dt.timedelta(days=3)),
+                   ("u", "c", d + dt.timedelta(days=3), None),
+                   ("v", "a", d + dt.timedelta(days=2), None)]
