@@ -189,12 +189,13 @@ def select_features(df: DataFrame, refs: list[str]) -> DataFrame:
 
 def historical_features(views: dict[str, DataFrame], start: str | None = None, end: str = DEFAULT_END,
                         interval_minutes: int = 60, drop_all_null_rows: bool = True,
-                        threshold: int = 5000) -> DataFrame:
+                        threshold: int = 5000, bucket_seconds: int = 6 * 3600) -> DataFrame:
     """Point-in-time history of all views for all vehicles.
 
     Spine: distinct view times within ``[start, end]`` (default start: 24 h before
     end), thinned by :func:`downsample_spine`; each spine row gets the newest row
-    of every view within the view's TTL.
+    of every view within the view's TTL. ``bucket_seconds`` is the time slice the
+    as-of join partitions each entity by (smaller for entities with many rows).
     """
     stop = _ts(end)
     begin = _ts(start) if start else add_seconds(stop, -24 * 3600.0)
@@ -209,6 +210,7 @@ def historical_features(views: dict[str, DataFrame], start: str | None = None, e
     joined = point_in_time_join(
         spine,
         [ViewInput(v.name, views[v.name], tuple(v.feature_names), v.ttl_hours * 3600.0) for v in VIEWS],
+        bucket_seconds=bucket_seconds,
     )
     return drop_unusable_rows(joined, ALL_FEATURES, stop, drop_all_null_rows).select(*HISTORY_COLUMNS)
 

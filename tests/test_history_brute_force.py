@@ -64,3 +64,12 @@ def test_downsampling_path_matches_python(spark, data_dir):
     got = {(r.vehicle_id, r.event_timestamp) for r in FS.historical_features(views, start=start, threshold=50).collect()}
     exp = brute_history(views, dt.datetime(2026, 3, 1), END, threshold=50)
     assert got == set(exp)
+
+
+def test_history_does_not_depend_on_bucket_width(spark, data_dir):
+    views = FS.feature_views(spark, os.path.join(data_dir, "sf0.01"))
+    results = []
+    for width in (600, 6 * 3600, 30 * 86400):
+        rows = FS.historical_features(views, start="2026-03-20 00:00:00", bucket_seconds=width).collect()
+        results.append(sorted(tuple(r) for r in rows))
+    assert results[0] == results[1] == results[2] and len(results[0]) > 0
