@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from telemetra.plans import devices as DV
+from telemetra.plans import feature_store as FS
 from telemetra.plans import vehicle_data as VD
 
 UTC = dt.timezone.utc
@@ -114,3 +115,35 @@ def test_subscription_fanout_matches_python(spark, data_dir, scale):
     got = [(r.user_id, r.topic, r.partition, r.offset) for r in DV.subscription_fanout_job(spark, src).collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_store_derived_queries_match_python(spark, data_dir, scale):
+    src = os.path.join(data_dir, scale)
+    points = python_points(table(data_dir, scale, "vehicle_events"))
+    speeds = [p[0] for p in points.values() if p[0] is not None]
+    lidars = [p[3] for p in points.values() if p[3] is not None]
+    t = VD.sensor_totals_job(spark, src).collect()[0]
+    assert (t.points, t.lidar_sum, t.speed_min, t.speed_max) == (len(points), int(sum(lidars)), min(speeds), max(speeds))
+
+    series = {}
+    for (vid, ts), vals in points.items():
+        for name, v in zip(("speed", "acceleration", "obstacle_distance", "lidar_points"), vals):
+            if v is not None:
+                series.setdefault((vid, name), []).append((ts, v))
+    expected = {(vid, f, ts): v for (vid, f), pts in series.items() for ts, v in sorted(pts)[:3]}
+    got = {(r.vehicle_id, r.field, r.ts): r.value for r in VD.limit_per_series_job(spark, src, n=3).collect()}
+    assert got == expected
+
+    end = dt.datetime(2026, 4, 6)
+    in_hour = sum(sum(v is not None for v in vals) for (vid, ts), vals in points.items() if end - dt.timedelta(hours=1) <= ts < end)
+    raw = [r["path"] for r in table(data_dir, scale, "media_objects")]
+    counts = {r.metric: r.value for r in FS.media_object_counts_job(spark, src).collect()}
+    assert counts == {"sensor_field_values": in_hour,
+                      "image_objects": sum(p.startswith("s3a://raw-media/images/") for p in raw),
+                      "audio_objects": sum(p.startswith("s3a://raw-media/audio/") for p in raw)}
+
+    grid = VD.time_grid_backfill_job(spark, src).collect()
+    vehicles = {vid for vid, _ in points}
+    assert len(grid) == 145 * len(vehicles) and {r.vehicle_id for r in grid} == vehicles
+    assert min(r.tick for r in grid) == end - dt.timedelta(hours=24) and max(r.tick for r in grid) == end
