@@ -307,3 +307,33 @@ def test_event_quality_matches_python(spark, data_dir, scale):
                 c[name] += 1
     got = {r.measure: r.records for r in VD.event_quality_job(spark, os.path.join(data_dir, scale)).collect()}
     assert {k: v for k, v in got.items() if v} == dict(c)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_scenarios_and_missing_media_match_python(spark, data_dir, scale):
+    src = os.path.join(data_dir, scale)
+    known = ["normal", "heavy_traffic", "pedestrian_nearby", "sensor_missing", "emergency_vehicle"]
+    sets = {k: (set(), 0) for k in known}
+    for r in table(data_dir, scale, "vehicle_events"):
+        try:
+            d = json.loads(r["value"]) if r["value"] is not None else None
+        except ValueError:
+            continue
+        if not isinstance(d, dict):
+            continue
+        scen = d["scenario"] if isinstance(d.get("scenario"), str) else "normal"
+        vid = d["vehicle_id"] if isinstance(d.get("vehicle_id"), str) else "unknown"
+        if scen in sets:
+            vs, n = sets[scen]
+            vs.add(vid)
+            sets[scen] = (vs, n + 1)
+    got = {r.scenario: (r.vehicles, r.records) for r in VD.vehicles_by_scenario_job(spark, src).collect()}
+    assert got == {k: (sorted(v), n) for k, (v, n) in sets.items()}
+
+    point_vehicles = {r.vehicle_id for r in VD.sensor_points_job(spark, src).select("vehicle_id").distinct().collect()}
+    img = {r.vehicle_id for r in FS.image_features_job(spark, src).select("vehicle_id").distinct().collect()}
+    aud = {r.vehicle_id for r in FS.audio_features_job(spark, src).select("vehicle_id").distinct().collect()}
+    rows = FS.fill_missing_entities_job(spark, src).collect()
+    assert {(r.view, r.vehicle_id) for r in rows} == {("image_features", v) for v in point_vehicles - img} | {
+        ("audio_features", v) for v in point_vehicles - aud}
+    assert all(r.is_default and r.event_timestamp == dt.datetime(2026, 4, 6) for r in rows)
