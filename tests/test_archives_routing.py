@@ -17,6 +17,7 @@ def make_zip(entries, flag_utf8=True):
 def test_expand_pack_round_trip_and_rejects(spark):
     good = make_zip([("root/", b""), ("root/a.txt", b"hello"), ("root/sub/b.bin", b"\x00\x01"), ("__MACOSX/x", b"z"),
                      ("root/empty.txt", b""), ("root/a.txt", b"again"), ("../evil", b"x"), ("/abs", b"y"), ("root/한글.txt", b"k")])
+    # Deliberately damaged archives, made up for the test.
     truncated = good[: len(good) // 2]
     rows = [(1, "a.zip", dt.datetime(2026, 1, 1), good), (2, "b.ZIP", dt.datetime(2026, 1, 1), truncated),
             (3, "c.zip", dt.datetime(2026, 1, 1), b"not a zip")]
@@ -35,6 +36,7 @@ def test_expand_pack_round_trip_and_rejects(spark):
 
 
 def test_route_device_messages(spark):
+    # Made-up device records for the test, including deliberately invalid payloads.
     rows = [("site-1-2-2c_cf_67_df_76_88-temp", '{"v":1}'), ("site-1-2-2c_cf_67_df_76_88-temp-a", '{"v":1}'),
             ("site-1-2-2C_CF_67_DF_76_88-hum", '{"v":1,"v":2}'), ("site-1-2-2c_cf_67_df_76_88-temp", "{v:1}"),
             ("site-1-2-2c_cf_67_df_76_88-temp", '{"v":1,}'), ("site-1-2-2c_cf_67_df_76_88-temp", ""),
