@@ -73,3 +73,31 @@ def test_history_does_not_depend_on_bucket_width(spark, data_dir):
         rows = FS.historical_features(views, start="2026-03-20 00:00:00", bucket_seconds=width).collect()
         results.append(sorted(tuple(r) for r in rows))
     assert results[0] == results[1] == results[2] and len(results[0]) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_point_in_time_job_matches_duckdb_asof(spark, data_dir, scale):
+    import duckdb
+    import pandas as pd
+
+    from telemetra.operators.features import sensor_features
+    from telemetra.plans import vehicle_data as VD
+
+    src = os.path.join(data_dir, scale)
+    got = FS.point_in_time_join_job(spark, src).toPandas()
+    img = FS.image_features_job(spark, src).select("vehicle_id", "event_timestamp").toPandas()
+    sen = sensor_features(VD.sensor_points(spark, src)).select("vehicle_id", "event_timestamp", "avg_speed_10s").toPandas()
+    con = duckdb.connect()
+    con.register("img", img)
+    con.register("sen", sen)
+    exp = con.execute(
+        "SELECT i.vehicle_id, i.event_timestamp, s.event_timestamp AS matched_ts, s.avg_speed_10s "
+        "FROM img i ASOF LEFT JOIN sen s ON i.vehicle_id = s.vehicle_id AND s.event_timestamp <= i.event_timestamp"
+    ).df()
+    too_old = (exp.event_timestamp - exp.matched_ts) > pd.Timedelta(hours=168)
+    exp.loc[too_old, ["matched_ts", "avg_speed_10s"]] = None
+    m = got.merge(exp, on=["vehicle_id", "event_timestamp"], suffixes=("", "_e"))
+    assert len(m) == len(got) == len(exp)
+    same_ts = (m.matched_ts == m.matched_ts_e) | (m.matched_ts.isna() & m.matched_ts_e.isna())
+    same_v = (m.avg_speed_10s == m.avg_speed_10s_e) | (m.avg_speed_10s.isna() & m.avg_speed_10s_e.isna())
+    assert same_ts.all() and same_v.all()
