@@ -66,3 +66,18 @@ def test_feature_store_round_trip_and_selection(spark, tmp_path):
         snap = snap.withColumn(f, F.lit(None).cast(ty))
     got = {r.vehicle_id: r for r in lookup_online(keys, snap, with_defaults=True).collect()}
     assert got["Q"].obstacle_distance_min == 100.0 and got["V"].siren_detected is True and got["Q"].noise_level is None
+
+
+def test_export_suffix_and_empty_training_set(spark, tmp_path):
+    import pytest as _pytest
+
+    from telemetra.plans.feature_store import export_dataset, training_dataset
+
+    df = spark.createDataFrame([(1, "a")], "x int, y string")
+    export_dataset(df, str(tmp_path / "out.CSV"))
+    assert spark.read.option("header", True).csv(str(tmp_path / "out.CSV")).columns == ["x", "y"]
+    export_dataset(df, str(tmp_path / "out.data"))
+    assert spark.read.parquet(str(tmp_path / "out.data")).count() == 1
+    empty = spark.createDataFrame([], "vehicle_id string, event_timestamp timestamp, avg_speed_10s double")
+    with _pytest.raises(ValueError):
+        training_dataset(empty, str(tmp_path / "train.csv"))
