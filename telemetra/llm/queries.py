@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm.mixing import mix_sources
 from telemetra.llm.near_text import NearText, near_duplicates
+from telemetra.llm.near_vectors import near_vectors
 from telemetra.llm.packing import pack_batches
 from telemetra.llm.quality import fit_cutoffs, judge_quality, text_signals
 from telemetra.llm.secrets import find_secrets
-from telemetra.llm.tables import read, save
+from telemetra.llm.sharding import shard_of, shard_records
+from telemetra.llm.tables import end_marked_bytes, read, save
+from telemetra.llm.token_files import read_token_files, write_token_files
+from telemetra.llm.toxicity import fit_toxicity, score_toxicity
+from telemetra.llm.url_filter import judge_urls, labelled_urls, train
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,11 +47,51 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     found = find_secrets(read(spark, source_dir, "documents"))
     general = ("assign", "access", "hex")
 
+    def of_kinds(*kinds):
+        return F.filter("spans", lambda x: x["kind"].isin(*kinds))
+
     def line(spans):
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in general),
-        F.sha2(line(F.filter("spans", lambda x: x["kind"].isin(*general))), 256).alias("base_sha256"),
+        *(F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in general),
+        F.sha2(line(of_kinds(*general)), 256).alias("base_sha256"),
         line(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document by a model fitted on two thirds of the labelled ones; the rest is ``held_out``."""
+    docs, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    training = labels.where(~held_out).select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
+    model = fit_toxicity(training.withColumnRenamed("doc_id", "id"))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to fetch each page: by the host and path rules, else by a model of unwanted host names."""
+    return judge_urls(read(spark, source_dir, "pages"), train(labelled_urls(spark)))
+
+
+def vector_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and class id of every embedding at a cosine of 0.95."""
+    return near_vectors(read(spark, source_dir, "embeddings"))
+
+
+def shuffled_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard and slot of every document, with size and checksum of the text as written; and its shard if there were one more."""
+    written = shard_records(read(spark, source_dir, "documents"), shards=16, seed=7)
+    return written.select(
+        "doc_id", end_marked_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", 17, 7).alias("grown_shard"))
+
+
+def token_index(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document in the token files, read back from them.
+
+    tokenizer_path: a byte-level tokenizer file; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        return read_token_files(write_token_files(read(spark, source_dir, "documents"), file.read()))

@@ -169,7 +169,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", ru
                 spans = [[{"kind": kinds[k], "start": a, "end": b} for a, k, b in x] for x in scanner.spans(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(spans, shape)], names=[id_col, "spans"])
 
-    schema = docs.select(id_col).schema.add("spans", "array<struct<kind:string,start:int,end:int>>")
+    schema = docs.select(id_col, F.lit(None).cast("array<struct<kind:string,start:int,end:int>>").alias("spans")).schema
     return docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(run, schema)
 
 
