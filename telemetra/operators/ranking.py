@@ -30,4 +30,4 @@ def global_rank(df: DataFrame, order: list[Column | str], name: str = "rank") ->
     ranked = ordered.join(F.broadcast(offsets), part == F.col("_part"), "inner")
     return ranked.select(
         *df.columns, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(local_mask)) + 1).cast("bigint").alias(name)
-    ).orderBy(name)
+    )
