@@ -90,7 +90,7 @@ def _near_blocks(boxes: DataFrame, count: int, reach: float) -> DataFrame:
         return found.select("node", F.floor(F.col("node") / FAN).cast("long").alias("parent"),
                             F.array(*(f"l{i}" for i in dims)).alias("low"), F.array(*(f"h{i}" for i in dims)).alias("high"))
 
-    pairs = boxes.sparkSession.range(1).select(F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("q"))
+    pairs = boxes.sparkSession.range(1).select(F.col("id").alias("p"), F.col("id").alias("q"))
     for k in reversed(range(levels)):
         nodes = level(k)
         one, two = (nodes.select(*(F.col(c).alias(f"{side}_{c}") for c in nodes.columns)) for side in "pq")

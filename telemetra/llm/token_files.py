@@ -12,10 +12,13 @@ length. A file holds record batches with the columns
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from telemetra.llm.tables import new_folder, save
 
 BLANKS = re.compile(r"\s\s")
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-MOST_WORDS = 400_000
+MOST_WORDS = 300_000
 
 
 def open_place(path: str) -> tuple[fs.FileSystem, str]:
@@ -40,51 +43,76 @@ class Encoder:
     """Encodes texts piece by piece, remembering the ids of pieces it has seen.
 
     A text is cut before each single space between two other characters. Byte-level tokenizers split there too and never
-    merge across, so the ids are those of the whole text.
+    merge across, so the ids are those of the whole text. The first ``MOST_WORDS`` pieces are remembered for good, later ones
+    for the texts at hand.
     """
 
     def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
         from tokenizers import Tokenizer
 
         if json.loads(tokenizer)["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("a byte-level tokenizer is needed")
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.number: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        for piece in pieces:
-            self.number[piece] = len(self.number)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        if not text:
-            return []
-        rough = BLANKS.search(text) or text[0].isspace() or text[-1].isspace()
-        first, *rest = BETWEEN_WORDS.split(text) if rough else text.split(" ")
-        return [first, *(" " + x for x in rest)]
+    def _learn(self, keys: list[str]) -> None:
+        """Encode new pieces. A key is the piece behind its space; that of a text's first piece has a space in front."""
+        plain = [x for x in keys if " " not in x]
+        others = [x for x in keys if " " in x]
+        texts = [x[1:] if x[0] == " " else " " + x for x in others] + [" " + " ".join(x) for x in _runs(plain, 1000)]
+        found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        joined = np.concatenate([*found[len(others) :], np.zeros(0, np.uint32)])
+        first = np.flatnonzero(self.after_space[joined])
+        if len(first) != len(plain):
+            raise ValueError("the tokenizer doesn't split at every space")
+        sizes = [*map(len, found[: len(others)]), *np.diff(first, append=len(joined))]
+        self.number.update(zip([*others, *plain], range(len(self.number), len(self.number) + len(keys)), strict=True))
+        self.ids = np.concatenate([self.ids, *found[: len(others)], joined])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
+
+    def _forget(self, keys: list[str]) -> None:
+        for x in keys:
+            del self.number[x]
+        self.starts = self.starts[: len(self.number) + 1]
+        self.ids = self.ids[: self.starts[-1]]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.number) > MOST_WORDS:
-            self._forget()
-        pieces = [self._pieces(x) for x in texts]
-        new = {x for one in pieces for x in one if x not in self.number}
+        keys: list[str] = []
+        bounds = [0]
+        for text in texts:
+            if text:
+                rough = BLANKS.search(text) or text[0].isspace() or text[-1].isspace()
+                keys += BETWEEN_WORDS.split(text) if rough else text.split(" ")
+                keys[bounds[-1]] = " " + keys[bounds[-1]]
+            bounds.append(len(keys))
+        k = np.fromiter(map(self.number.get, keys, repeat(-1)), np.int64, len(keys))
+        missing = np.flatnonzero(k < 0).tolist()
+        new = list({keys[i] for i in missing})
         if new:
-            self._learn(sorted(new))
-        out = []
-        for one in pieces:
-            k = np.fromiter(map(self.number.__getitem__, one), np.int64, len(one))
-            size = self.starts[k + 1] - self.starts[k]
-            ends = np.cumsum(size)
-            out.append(self.ids[np.repeat(self.starts[k] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
-        return out
+            self._learn(new)
+            k[missing] = [self.number[keys[i]] for i in missing]
+        size = self.starts[k + 1] - self.starts[k]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        stream = self.ids[np.repeat(self.starts[k] - ends[:-1], size) + np.arange(ends[-1])]
+        if len(self.number) > MOST_WORDS:
+            self._forget(new)
+        return [stream[a:b] for a, b in zip(ends[bounds[:-1]], ends[bounds[1:]], strict=True)]
+
+
+def _runs(items: list[str], size: int) -> list[list[str]]:
+    return [items[i : i + size] for i in range(0, len(items), size)]
+
+
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer: str) -> Encoder:
+    """The encoder of this Python worker, which keeps what it has learnt from one task to the next."""
+    return Encoder(tokenizer)
 
 
 def file_schema(length: int, kind: pa.DataType) -> pa.Schema:
@@ -148,7 +176,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
     kind = pa.uint16() if most < 1 << 16 else pa.uint32()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, name = Encoder(tokenizer), None, ""
+        encoder, writer, name = encoder_for(tokenizer), None, ""
         end = np.array([end_id], np.uint32)
         for batch in batches:
             if writer is None and batch.num_rows:
@@ -157,8 +185,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
                 name = f"tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.arrow"
                 sink = place.open_output_stream(f"{inner}/{name}")
                 writer = SequenceWriter(sink, length, kind)
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 400):
+                some = batch.slice(at, 400)
                 for doc, ids in zip(some.column("id").to_pylist(), encoder.encode([x or "" for x in some.column("text").to_pylist()]), strict=True):
                     writer.add(doc, np.concatenate([ids, end]))
         if writer is not None:
