@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRING_MAP = "map<string,string>"
@@ -20,6 +20,22 @@ def parse_object(text: Column, ddl: str) -> Column:
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
+def is_json(text: Column) -> Column:
+    """True when the text is exactly one JSON value; nothing may follow it, and strings need double quotes.
+
+    Wrapped in an array and in an object it must stay valid, which two values in a row can't. Repeated keys are
+    allowed where ``spark.sql.variant.allowDuplicateKeys`` is set (see :func:`allow_repeated_keys`).
+    """
+    wrapped = [F.concat(F.lit(a), text, F.lit(b)) for a, b in (("[", "]"), ('{"v":', "}"))]
+    return F.coalesce(text.rlike(r"\S") & F.try_parse_json(wrapped[0]).isNotNull() & F.try_parse_json(wrapped[1]).isNotNull(), F.lit(False))
+
+
+def allow_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, after telling its session that a JSON object may repeat a key (the last one counts)."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def only_parsed(parsed: Column, ok) -> Column:
     """A generator giving ``parsed`` once when ``ok(parsed)`` holds, else nothing.
 

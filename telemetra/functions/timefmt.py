@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ from pyspark.sql import functions as F
 ISO_8601_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
 
 
+def utc_instant(text: str) -> datetime:
+    """An ISO-8601 text as an instant; without a zone it is UTC."""
+    found = datetime.fromisoformat(text.strip())
+    return found if found.tzinfo else found.replace(tzinfo=timezone.utc)
+
+
 def parse_iso_utc(text: Column) -> Column:
     """Parse ISO-8601 text to a UTC instant; NULL when absent or not ISO-shaped.
 

@@ -229,13 +229,13 @@ def match_labels(samples: DataFrame, metric: str = "node_filesystem_avail_bytes"
 def ratio_percent(vector: DataFrame, numerator: str, denominator: str, name: str) -> DataFrame:
     """``100 * (1 - a / b)`` matching two metrics one-to-one on identical label sets.
 
-    Pairs are joined on ``(tick, labels without the metric name)``; no row when a
+    Both sides meet in one group per ``(tick, labels without the metric name)``; no row when a
     side is missing or the denominator is 0.
     """
     key = render_labels(F.col("labels"))
-    a = vector.where(F.col("metric") == numerator).select("tick", key.alias("_key"), "labels", F.col("value").alias("_a"))
-    b = vector.where(F.col("metric") == denominator).select("tick", key.alias("_key"), F.col("value").alias("_b"))
-    j = a.join(b, ["tick", "_key"], "inner").where(F.col("_b") != 0)
+    side = {name: F.max(F.when(F.col("metric") == metric, F.col("value"))) for name, metric in (("_a", numerator), ("_b", denominator))}
+    both = vector.where(F.col("metric").isin(numerator, denominator)).groupBy("tick", key.alias("_key"))
+    j = both.agg(F.any_value("labels").alias("labels"), *(v.alias(k) for k, v in side.items())).where("_a is not null and _b != 0")
     return j.select("tick", "labels", (F.lit(100.0) * (F.lit(1.0) - F.col("_a") / F.col("_b"))).alias(name))
 
 

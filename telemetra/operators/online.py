@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.functions.timefmt import utc_instant
 from telemetra.functions.risk import SERVING_DEFAULTS, risk_level, risk_score
 from telemetra.operators.features import ALL_FEATURES, FEATURE_TYPES, VIEWS
 from telemetra.sources.store import VersionedSnapshot
@@ -45,10 +46,14 @@ def materialize_online(spark: SparkSession, views: dict[str, DataFrame], store_r
     """Load rows with ``mark < event_timestamp <= end_date`` into the snapshot.
 
     ``overlap_seconds`` re-reads a margin before the mark to pick up late rows;
-    ``full_refresh`` ignores the stored state and rebuilds from all rows.
+    ``full_refresh`` ignores the stored state and rebuilds from all rows. For an end before
+    the stored mark, the snapshot of that time is computed and returned, and the store stays as it is.
     """
     store = VersionedSnapshot(spark, store_root)
     state = None if full_refresh else store.current_state()
+    if state and utc_instant(end_date) < utc_instant(state["mark"]):
+        earlier = wide_view_rows(views).where(F.col("event_timestamp") <= F.lit(end_date).cast("timestamp"))
+        return latest_per_entity(earlier, ["view", "vehicle_id"], ["event_timestamp"]).select(*SNAPSHOT_COLUMNS)
     run = (state["version"] + 1) if state else 1
     end = F.lit(end_date).cast("timestamp")
     rows = wide_view_rows(views).where(F.col("event_timestamp").isNotNull() & (F.col("event_timestamp") <= end))

@@ -8,11 +8,10 @@ five parts; its payload must be one strict JSON text. The routed message is
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
+from telemetra.functions.jsontext import allow_repeated_keys, is_json
 from telemetra.functions.timefmt import floor_time
 
 # The device topic pattern (site, floor, line, mac as six hex pairs joined by '_', channel).
@@ -20,40 +19,11 @@ DEVICE_TOPIC_PATTERN = r"^([A-Za-z0-9]+)-([0-9]+)-([0-9]+)-([0-9A-Za-z]{2}_){5}(
 DESTINATION_PREFIX = "/come-out/"
 
 
-def strict_json_column(values: "F.Column") -> "F.Column":
-    """Strict JSON validity (duplicate object keys allowed; NaN, Infinity and trailing text not).
-
-    The JVM JSON functions either accept lenient syntax or reject duplicate keys,
-    so validity is checked with Python's strict parser in an Arrow-batched pandas
-    UDF. The function body is self-contained so executors need no copy of this package.
-    """
-
-    @pandas_udf("boolean")
-    def is_strict_json(batch: pd.Series) -> pd.Series:
-        import json as _json
-
-        def reject(name):
-            raise ValueError(name)
-
-        def ok(text):
-            if text is None:
-                return False
-            try:
-                _json.loads(text, parse_constant=reject)
-                return True
-            except (ValueError, TypeError):
-                return False
-
-        return batch.map(ok).astype(bool)
-
-    return is_strict_json(values)
-
-
 def route_device_messages(records: DataFrame, prefix: str = DESTINATION_PREFIX) -> DataFrame:
     """Kept records with their destination and wrapped message (topic order kept by key)."""
     parts = F.split(F.col("topic"), "-")
-    candidates = records.where(F.col("topic").rlike(DEVICE_TOPIC_PATTERN) & (F.size(parts) == 5))
-    valid = candidates.where(F.col("value").isNotNull() & strict_json_column(F.col("value")))
+    candidates = allow_repeated_keys(records).where(F.col("topic").rlike(DEVICE_TOPIC_PATTERN) & (F.size(parts) == 5))
+    valid = candidates.where(is_json(F.col("value")))
     p = F.split(F.col("topic"), "-")
     return valid.select(
         "topic", "partition", "offset",
@@ -73,17 +43,13 @@ def subscription_remainder(message: "F.Column") -> "F.Column":
 def subscription_pieces(remainder: "F.Column") -> "F.Column":
     """Device ids of a message remainder.
 
-    The remainder is split on ',', each piece trimmed of characters up to
-    U+0020; trailing empty pieces are dropped, but an empty remainder gives one
-    empty piece.
+    The remainder is split on ','. Trailing pieces that are empty before trimming are
+    dropped, but an empty remainder gives one empty piece. Each piece is then trimmed
+    of characters up to U+0020.
     """
-    raw = F.split(remainder, ",", -1)
-    trimmed = F.transform(raw, lambda s: F.regexp_replace(s, r"^[\x00-\x20]+|[\x00-\x20]+$", ""))
-    last_non_empty = F.aggregate(
-        F.sequence(F.lit(1), F.size(trimmed)), F.lit(0),
-        lambda acc, i: F.when(F.element_at(trimmed, i) != F.lit(""), i).otherwise(acc),
-    )
-    return F.when(last_non_empty == 0, F.array(F.lit(""))).otherwise(F.slice(trimmed, 1, last_non_empty))
+    kept = F.regexp_replace(remainder, r",+\z", "")
+    pieces = F.when(remainder == "", F.array(F.lit(""))).when(kept == "", F.array().cast("array<string>")).otherwise(F.split(kept, ",", -1))
+    return F.transform(pieces, lambda s: F.regexp_replace(s, r"^[\x00-\x20]+|[\x00-\x20]+\z", ""))
 
 
 def subscription_sets(messages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ class RowRule:
 
 def not_blank(col: str) -> Column:
     """Fails on NULL, empty text or text made only of characters up to U+0020."""
-    return F.col(col).isNull() | F.col(col).rlike(r"^[\x00-\x20]*$")
+    return F.col(col).isNull() | F.col(col).rlike(r"^[\x00-\x20]*\z")
 
 
 def at_least(col: str, minimum: int) -> Column:

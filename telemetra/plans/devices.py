@@ -44,13 +44,8 @@ CURRENT_SUBSCRIPTION_DEVICES_SQL = r"""
                   THEN substr(message, 2, length(message) - 2) ELSE message END AS rest
       FROM latest),
     pieces AS (
-      SELECT user_id, seq, unnest(string_split(rest, ',')) AS piece, generate_subscripts(string_split(rest, ','), 1) AS i
-      FROM inner_text),
-    trimmed AS (
-      SELECT user_id, seq, i, regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS device FROM pieces),
-    last_kept AS (
-      SELECT user_id, coalesce(max(i) FILTER (WHERE device <> ''), 0) AS last_i FROM trimmed GROUP BY user_id)
-    SELECT DISTINCT t.user_id, t.device, t.seq
-    FROM trimmed t JOIN last_kept k ON t.user_id = k.user_id
-    WHERE t.i <= k.last_i OR (k.last_i = 0 AND t.i = 1)
+      SELECT user_id, seq, unnest(string_split(regexp_replace(rest, ',+$', ''), ',')) AS piece
+      FROM inner_text WHERE rest = '' OR regexp_replace(rest, ',+$', '') <> '')
+    SELECT DISTINCT user_id, regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS device, seq
+    FROM pieces
 """

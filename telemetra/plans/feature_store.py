@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.risk import risk_inputs, risk_level, risk_score
-from telemetra.functions.timefmt import add_seconds
+from telemetra.functions.timefmt import add_seconds, utc_instant
 from telemetra.operators import online as O
 from telemetra.operators.asof import ViewInput, point_in_time_join
 from telemetra.operators.features import (
@@ -199,11 +199,8 @@ def historical_features(views: dict[str, DataFrame], start: str | None = None, e
     """
     stop = _ts(end)
     begin = _ts(start) if start else add_seconds(stop, -24 * 3600.0)
-    if start is not None:
-        from datetime import datetime
-
-        if datetime.fromisoformat(start.replace("Z", "+00:00")) > datetime.fromisoformat(end.replace("Z", "+00:00")):
-            raise ValueError("start must not be after end")
+    if start is not None and utc_instant(start) > utc_instant(end):
+        raise ValueError("start must not be after end")
     spine = materialize(
         downsample_spine(entity_spine([views[v.name] for v in VIEWS], begin, stop), threshold, interval_minutes)
     )
@@ -216,8 +213,12 @@ def historical_features(views: dict[str, DataFrame], start: str | None = None, e
 
 
 def historical_features_job(spark: SparkSession, source_dir: str, end: str = DEFAULT_END, start: str | None = None,
-                            interval_minutes: int = 60, drop_all_null_rows: bool = True) -> DataFrame:
+                            interval_minutes: int = 60, drop_all_null_rows: bool = True,
+                            vehicle_ids: list[str] | None = None) -> DataFrame:
+    """History of all vehicles, or of ``vehicle_ids`` only."""
     views = feature_views(spark, source_dir, end, DEFAULT_LOOKBACK_HOURS)
+    if vehicle_ids is not None:
+        views = {name: rows.where(F.col("vehicle_id").isin(vehicle_ids)) for name, rows in views.items()}
     return historical_features(views, start, end, interval_minutes, drop_all_null_rows)
 
 
@@ -275,8 +276,9 @@ def training_dataset(history: DataFrame, output_path: str | None = None) -> Data
     return labelled
 
 
-def training_dataset_job(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
-    history = historical_features_job(spark, source_dir)
+def training_dataset_job(spark: SparkSession, source_dir: str, output_path: str | None = None, **history_options) -> DataFrame:
+    """Labelled history; ``history_options`` are the parameters of :func:`historical_features_job`."""
+    history = historical_features_job(spark, source_dir, **history_options)
     if output_path is None:
         output_path = work_dir(spark, "exports", source_tag(source_dir), "training_dataset.parquet")
     training_dataset(history, output_path)
@@ -339,8 +341,7 @@ def online_store_root(spark: SparkSession, source_dir: str) -> str:
 def materialize_online_job(spark: SparkSession, source_dir: str, end_date: str = DEFAULT_END,
                            full_refresh: bool = False) -> DataFrame:
     views = feature_views(spark, source_dir, end_date, DEFAULT_LOOKBACK_HOURS)
-    root = online_store_root(spark, source_dir) + "/" + end_date.replace(" ", "T").replace(":", "")
-    return O.materialize_online(spark, views, root, end_date, full_refresh=full_refresh)
+    return O.materialize_online(spark, views, online_store_root(spark, source_dir), end_date, full_refresh=full_refresh)
 
 
 def predict_risk_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,14 +40,18 @@ def expand_entries(archives: DataFrame, size_limit: int = DEFAULT_SIZE_LIMIT, le
                 return "parent segment in name"
             return None
 
+        def frame(rows):
+            return pd.DataFrame(rows, columns=["archive_id", "position", "path", "size", "content", "reason"])
+
         for pdf in batches:
-            out = []
             for archive_id, content in zip(pdf["archive_id"], pdf["content"]):
+                out = []
                 try:
                     zf = zipfile.ZipFile(io.BytesIO(bytes(content)), metadata_encoding=legacy_encoding)
                     infos = zf.infolist()
                 except Exception as exc:  # unreadable archive: nothing can be listed
                     out.append((archive_id, None, None, None, None, f"unreadable archive: {type(exc).__name__}"))
+                    yield frame(out)
                     continue
                 entries = {}
                 order = []
@@ -74,9 +78,9 @@ def expand_entries(archives: DataFrame, size_limit: int = DEFAULT_SIZE_LIMIT, le
                     entries[name] = (pos, data, reason)
                     order.append(name)
                 if failure is not None:
-                    names = order or [None]
-                    for name in names:
-                        out.append((archive_id, entries[name][0] if name else None, name, None, None, failure))
+                    listed = {i.filename: k for k, i in enumerate(infos) if not i.filename.endswith("/") and not i.filename.startswith("__MACOSX")}
+                    out += [(archive_id, k, name, None, None, failure) for name, k in listed.items()] or [(archive_id, None, None, None, None, failure)]
+                    yield frame(out)
                     continue
                 for name in order:
                     pos, data, reason = entries[name]
@@ -84,7 +88,7 @@ def expand_entries(archives: DataFrame, size_limit: int = DEFAULT_SIZE_LIMIT, le
                         out.append((archive_id, pos, name, len(data), data, None))
                     else:
                         out.append((archive_id, pos, name, None, None, reason))
-            yield pd.DataFrame(out, columns=["archive_id", "position", "path", "size", "content", "reason"])
+                yield frame(out)
 
     return archives.select("archive_id", "content").mapInPandas(expand, EXPANDED_SCHEMA)
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.jsontext import (
+    allow_repeated_keys,
+    is_json,
     json_map,
     only_parsed,
     parse_object,
@@ -47,9 +49,9 @@ def parse_event_records(records: DataFrame) -> DataFrame:
     time falls back to the record time and is flagged.
     """
     parsed_ts = parse_iso_utc(F.col("_env.timestamp"))
-    env = only_parsed(parse_object(F.col("value"), ENVELOPE_SCHEMA), parsed_ok)
+    env = only_parsed(parse_object(F.when(is_json(F.col("value")), F.col("value")), ENVELOPE_SCHEMA), parsed_ok)
     return (
-        records.select("partition", "offset", "timestamp", env.alias("_env"))
+        allow_repeated_keys(records).select("partition", "offset", "timestamp", env.alias("_env"))
         .select(
             "partition",
             "offset",
@@ -187,10 +189,12 @@ def publish_messages(records: DataFrame) -> DataFrame:
         F.col("event_id"), F.col("vehicle_id"), F.col("scenario"), iso_utc_text(F.col("event_ts")).alias("timestamp")
     ))
     body = F.expr("substring(_head, 1, length(_head) - 1)")
-    extra = F.concat(
-        F.when(F.col("sensor_json").isNotNull(), F.concat(F.lit(',"sensor_data":'), F.col("sensor_json"))).otherwise(F.lit("")),
-        F.when(F.col("media_json").isNotNull(), F.concat(F.lit(',"media_data":'), F.col("media_json"))).otherwise(F.lit("")),
-    )
+
+    def block(name: str, text: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.struct(text.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
+        return F.when(text.isNull(), "").otherwise(F.concat(F.lit(f',"{name}":'), F.when(is_json(text), text).otherwise(quoted)))
+
+    extra = F.concat(block("sensor_data", F.col("sensor_json")), block("media_data", F.col("media_json")))
     return latest.withColumn("_head", head).select(
         "event_id", F.col("vehicle_id").alias("key"), F.concat(body, extra, F.lit("}")).alias("value")
     )

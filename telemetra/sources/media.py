@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.functions.jsontext import json_map, only_parsed
+from telemetra.functions.jsontext import allow_repeated_keys, is_json, json_map, only_parsed
 from telemetra.functions.timefmt import parse_iso_utc
 
 PATH_PATTERN = r"^s3a://([^/]+)/(.*)$"
@@ -42,10 +42,10 @@ def scan_media_documents(objects: DataFrame) -> DataFrame:
     """
     text = F.col("content").cast("string")
     docs = (
-        with_bucket_and_key(objects.where(F.col("path").endswith(".json")))
+        with_bucket_and_key(allow_repeated_keys(objects).where(F.col("path").endswith(".json")))
         .where(F.coalesce(F.expr("is_valid_utf8(cast(content as string))"), F.lit(False)))
         .select("path", "bucket", "object_key", "modificationTime", text.alias("document"))
-        .select("*", only_parsed(json_map(F.col("document")), lambda m: m.isNotNull()).alias("_m"))
+        .select("*", only_parsed(json_map(F.when(is_json(F.col("document")), F.col("document"))), lambda m: m.isNotNull()).alias("_m"))
     )
     top = F.split(F.col("object_key"), "/")
     kind = (

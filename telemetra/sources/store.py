@@ -10,6 +10,8 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def in_partitions(table: DataFrame, rows: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """The part of ``table`` in the partitions that occur in ``rows``.
+
+    The touched partition values (few by nature) become literals, so the scan reads only their folders.
+    """
+    touched = rows.select(*partition_cols).distinct().collect()
+    matches = [reduce(and_, (F.col(c).eqNullSafe(F.lit(r[c])) for c in partition_cols)) for r in touched]
+    return table.where(reduce(or_, matches, F.lit(False)))
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
@@ -60,13 +77,10 @@ def merge_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str,
     written = new_rows if materialized else new_rows.checkpoint(eager=True)
     if table_exists(spark, table_path):
         existing = spark.read.parquet(table_path)
-        touched = written.select(partition_col).distinct()
-        keep = existing.join(F.broadcast(touched), partition_col, "left_semi").join(
-            written.select(*keys), keys, "left_anti"
-        )
-        merged = keep.unionByName(written.select(*existing.columns)).repartition(partition_col).checkpoint(eager=True)
+        keep = in_partitions(existing, written, [partition_col]).join(written.select(*keys), keys, "left_anti")
+        merged = keep.unionByName(written.select(*existing.columns)).hint("rebalance", partition_col).checkpoint(eager=True)
     else:
-        merged = written.repartition(partition_col)
+        merged = written.hint("rebalance", partition_col)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table_path))
     return written

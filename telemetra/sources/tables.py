@@ -4,42 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-SPREAD_BYTES_PER_TASK = 1 << 20
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Estimated bytes read by ``df``'s scan, from the plan statistics.
-
-    The file listing is already done when a file source is created, so this
-    costs no extra file-system calls (unlike summarising the folder again).
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no statistics available: let the core count decide
-        return 1 << 62
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, size_bytes: int | None = None) -> DataFrame:
-    """Round-robin repartition a frame whose scan has fewer partitions than useful.
-
-    The useful count is the number of cores, reduced to about one task per MB of
-    stored input (so tiny tables are not shuffled for nothing). Large inputs
-    split into far more scan tasks than cores, so this is a no-op for them; it
-    only helps small files with one row group whose per-row work (JSON parsing,
-    tokenizing) would otherwise run in one task.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if size_bytes is not None:
-        target = min(target, max(1, -(-size_bytes // SPREAD_BYTES_PER_TASK)))
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    if target > 1 and current < target:
-        return df.repartition(target)
-    return df
+from telemetra.sources.store import is_folder
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -54,28 +19,30 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
-    """Read ``{base_dir}/{name}.parquet``, spread over the cluster when the scan is under-parallel.
+    """Read ``{base_dir}/{name}.parquet``, in ``min_partitions`` partitions if given (else as the scan splits it).
 
     Columns are pruned and filters pushed into the scan by Catalyst, so callers
     simply select what they need. The session time zone is pinned to UTC.
     """
     use_utc(spark)
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    return spread(df, min_partitions, input_bytes(df))
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream from its earliest file.
+    """Read a table as a file stream from its earliest file.
 
-    A file stream needs a directory; the glob filter picks the table's own files,
-    so a folder of ``{name}*.parquet`` parts streams in arrival order.
+    A table stored as a folder is streamed from that folder. A file stream needs a
+    directory, so a table of single files ``{name}*.parquet`` is picked from ``base_dir`` by name.
     """
     use_utc(spark)
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    table = f"{base_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str | None = None,
