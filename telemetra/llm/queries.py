@@ -64,8 +64,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document by a model fitted on two thirds of the labelled ones; the rest is ``held_out``."""
     docs, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    training = labels.where(~held_out).select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
-    model = fit_toxicity(training.withColumnRenamed("doc_id", "id"))
+    model = fit_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -175,17 +175,18 @@ def learn_terms(sample: DataFrame, toxic: int, clean: int, least_evidence: float
     return terms
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = 4000) -> ToxicityModel:
-    """Learn terms and weights from ``labelled`` (``id``, ``text``, ``toxic`` 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", sample_rows: int = 4000) -> ToxicityModel:
+    """Learn terms and weights from ``docs`` whose id has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``sample_rows`` texts of each label are used, chosen by a hash of their id; the weights allow for how many there are.
-    Without labelled texts the seed terms have their first weights.
+    Only their texts leave the scan. Without labelled texts the seed terms have their first weights.
     """
-    ids = labelled.where("toxic in (0, 1) and id is not null").select("id", F.col("toxic").cast("int").alias("toxic"))
+    ids = labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("picked"), F.col("toxic").cast("int").alias("toxic"))
     total = {r["toxic"]: r["n"] for r in ids.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    chosen = [ids.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(sample_rows) for k in (0, 1)]
-    picked = save(chosen[0].unionByName(chosen[1]).select(F.col("id").alias("picked")).distinct(), "sample-ids")
-    sample = save(labelled.join(F.broadcast(picked), F.col("id") == F.col("picked")).select("text", F.col("toxic").cast("int").alias("toxic")), "toxicity-sample")
+    chosen = [ids.where(F.col("toxic") == k).orderBy(F.xxhash64("picked"), "picked").limit(sample_rows) for k in (0, 1)]
+    picked = save(chosen[0].unionByName(chosen[1]), "sample-ids")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    sample = save(texts.join(F.broadcast(picked), F.col("id") == F.col("picked")).select("text", "toxic"), "toxicity-sample")
     used = {k: min(total.get(k, 0), sample_rows) for k in (0, 1)}
     learned = learn_terms(sample, used[1], used[0]) if used[0] and used[1] else []
     terms = tuple(learned + [t for t in SEED_TERMS if not any(t.startswith(x) or x.startswith(t) for x in learned)])

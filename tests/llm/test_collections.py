@@ -159,7 +159,7 @@ def test_toxicity_on_held_out_labels(spark, small):
 
 
 def test_toxicity_context_and_odd_rows(spark, odd_docs):
-    model = fit_toxicity(odd_docs.limit(0).select(F.col("doc_id").alias("id"), "text", F.lit(1).alias("toxic")))
+    model = fit_toxicity(odd_docs, odd_docs.limit(0).select("doc_id", F.lit(1).alias("toxic")))
     assert score_toxicity(odd_docs, model).where("score = 0").count() == odd_docs.count()
     texts = ["you are an idiot", 'the report says "idiot" was heard', "you id1ot, you trsh and morron", "a fine day"]
     score = [r["score"] for r in score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()]
