@@ -119,15 +119,23 @@ def _rule_param(rules, attr: str) -> Column:
     return expr
 
 
-def alert_states(breaches: DataFrame, grid_end: str, step_seconds: int = 60, rules=HOST_RULES) -> DataFrame:
-    """State per rule, series and tick from the series' first row to ``grid_end``."""
+def on_every_tick(breaches: DataFrame, grid_end: str, step_seconds: int = 60) -> DataFrame:
+    """One row per rule, series and tick from the series' first row to ``grid_end``.
+
+    Ticks at which the rule had no value have a null ``value`` and ``condition``.
+    """
     firsts = breaches.groupBy("rule", "series").agg(F.min("tick").alias("_first"), F.first("labels").alias("labels"))
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds))
     grid = firsts.select(
         "rule", "series", "labels",
         F.explode(F.sequence(F.col("_first"), F.lit(grid_end).cast("timestamp"), step)).alias("tick"),
     )
-    rows = grid.join(breaches.select("rule", "series", "tick", "condition"), ["rule", "series", "tick"], "left")
+    return grid.join(breaches.select("rule", "series", "tick", "value", "condition"), ["rule", "series", "tick"], "left")
+
+
+def alert_states(breaches: DataFrame, grid_end: str, step_seconds: int = 60, rules=HOST_RULES) -> DataFrame:
+    """State and rule value per rule, series and tick from the series' first row to ``grid_end``."""
+    rows = on_every_tick(breaches, grid_end, step_seconds)
     pending = _rule_param(rules, "pending_minutes") * F.lit(60_000_000)
     keep = _rule_param(rules, "keep_firing_minutes") * F.lit(60_000_000)
     w = Window.partitionBy("rule", "series").orderBy("tick")
@@ -150,7 +158,43 @@ def alert_states(breaches: DataFrame, grid_end: str, step_seconds: int = 60, rul
     s = s.withColumn("_state", state).withColumn(
         "state", F.coalesce(F.last("_state", ignorenulls=True).over(upto), F.lit("Normal"))
     )
-    return s.select("rule", "series", "tick", "state", "labels")
+    return s.select("rule", "series", "tick", "state", "value", "labels")
+
+
+def incidents(states: DataFrame, rules=HOST_RULES) -> DataFrame:
+    """One row per firing of a rule on a series: a longest run of ticks in state Alerting or Recovering.
+
+    ``pending_since`` is the first tick of the Pending run before it, ``resolved_at`` the tick that turned
+    Normal (null while it still fires) and ``peak`` the worst value of the run: the least one for rules
+    that watch for low values. The windows hold one series of one rule, so ticks bound their size.
+    """
+    w = Window.partitionBy("rule", "series").orderBy("tick")
+    firing = F.col("state").isin("Alerting", "Recovering")
+    s = states.select("*", F.lag("state", 1, "Normal").over(w).alias("_before"), F.lead("state").over(w).alias("_after"),
+                      F.lead("tick").over(w).alias("_next_tick"))
+    starts = firing & ~F.col("_before").isin("Alerting", "Recovering")
+    pending_starts = (F.col("state") == "Pending") & (F.col("_before") != "Pending")
+    s = s.select("*", F.count_if(starts).over(w).alias("_incident"),
+                 F.last(F.when(pending_starts, F.col("tick")), ignorenulls=True).over(w).alias("_pending_since"))
+    watches_low = F.col("rule").isin([r.name for r in rules if r.op != "gt"])
+    return s.where(firing).groupBy("rule", "series", "_incident").agg(
+        F.any_value("labels").alias("labels"),
+        F.min("_pending_since").alias("pending_since"),
+        F.min("tick").alias("started_at"),
+        F.max(F.when(F.col("_after") == "Normal", F.col("_next_tick"))).alias("resolved_at"),
+        F.when(watches_low, F.min("value")).otherwise(F.max("value")).alias("peak"),
+    ).select("rule", "series", "labels", _per_rule(rules, lambda r: F.lit(dict(r.labels)["severity"])).alias("severity"),
+             "pending_since", "started_at", "resolved_at", "peak")
+
+
+def with_target(alerts: DataFrame, targets: DataFrame) -> DataFrame:
+    """``alerts`` with the ``role`` and ``env`` of the scrape target that their ``instance`` label names.
+
+    Both are null without such a target. Of a target listed several times, the least role and env count.
+    """
+    known = targets.groupBy("instance").agg(F.min(F.struct("role", "env")).alias("_target"))
+    found = alerts.withColumn("instance", F.coalesce(F.col("labels")["instance"], F.lit(""))).join(known, "instance", "left")
+    return found.select(*alerts.columns, "instance", "_target.role", "_target.env")
 
 
 _PLACEHOLDER = re.compile(r"\{\{\s*\$labels\.([A-Za-z_][A-Za-z0-9_]*)\s*\}\}")
@@ -205,6 +249,7 @@ def render_annotations(states: DataFrame, rules=HOST_RULES) -> DataFrame:
 # Notification policy: group alerts by these labels; first message after the
 # group wait, changes at most every group interval, repeats after the repeat interval.
 NOTIFY_GROUP_BY = ("grafana_folder", "alertname", "hostname", "severity")
+RULE_FOLDER = "Infra Alerts"  # the folder that holds the host rules
 GROUP_WAIT_SECONDS = 30
 GROUP_INTERVAL_SECONDS = 300
 REPEAT_INTERVAL_SECONDS = 4 * 3600
@@ -233,6 +278,8 @@ def alert_notifications(states: DataFrame, rules=HOST_RULES, group_by=NOTIFY_GRO
     for name in group_by:
         if name == "alertname":
             c = F.col("rule")
+        elif name == "grafana_folder":
+            c = F.lit(RULE_FOLDER)
         else:
             c = F.coalesce(rule_label(name), F.col("labels")[name], F.lit(""))
         keycols.append(c.alias(name))

@@ -73,11 +73,20 @@ ALL_FEATURES = [n for v in VIEWS for n in v.feature_names]
 FEATURE_TYPES = {n: t for v in VIEWS for n, t in v.features}
 
 
-def feature_catalog(spark) -> DataFrame:
-    """The catalog of views: name, source, TTL, online flag and features."""
-    rows = [(v.name, v.source, v.ttl_hours, v.online, v.feature_names, v.description) for v in VIEWS]
-    return spark.createDataFrame(
-        rows, "view string, source string, ttl_hours int, online boolean, features array<string>, description string"
+def feature_catalog(registrations: DataFrame, data_path: str = "s3a://feature-store") -> DataFrame:
+    """The catalogue of views: each name's latest registration with its source and the features it serves online.
+
+    ``{data_path}`` in a source stands for ``data_path``. Missing online flags count as true.
+    """
+    latest = registrations.groupBy("name").agg(
+        F.max_by(F.struct("source_path", "ttl_hours", "online", "fields"), F.struct("applied_at", "spec_id")).alias("r"))
+    served = F.filter("r.fields", lambda f: F.coalesce(f["online"], F.lit(True)) & f["name"].isNotNull())
+    return latest.select(
+        "name",
+        F.replace("r.source_path", F.lit("{data_path}"), F.lit(data_path.rstrip("/"))).alias("source"),
+        "r.ttl_hours",
+        F.coalesce("r.online", F.lit(True)).alias("online"),
+        F.coalesce(F.transform(served, lambda f: f["name"]), F.array().cast("array<string>")).alias("features"),
     )
 
 

@@ -14,7 +14,7 @@ from telemetra.operators.features import (
     fill_missing_entities, image_features, sensor_features,
 )
 from telemetra.operators.spine import downsample_spine, drop_unusable_rows, entity_spine, resolve_history_window
-from telemetra.plans.vehicle_data import DEFAULT_AS_OF, sensor_points
+from telemetra.plans.vehicle_data import DEFAULT_AS_OF, points_of, sensor_points, vehicle_records
 from telemetra.session import ensure_checkpoint_dir, source_tag, work_dir
 from telemetra.sources.media import media_object_counts, resolve_metadata, scan_media_documents
 from telemetra.sources.store import merge_partitions
@@ -77,16 +77,21 @@ def feature_views(spark: SparkSession, source_dir: str, end: str = DEFAULT_END,
     are kept when ``end - lookback <= event_timestamp <= end``. With ``materialized``
     each view is computed once and checkpointed, as the stored tables would be.
     """
+    views = views_of(vehicle_records(spark, source_dir), read_table(spark, source_dir, "media_objects"), end, lookback_hours)
+    return {name: materialize(df) for name, df in views.items()} if materialized else views
+
+
+def views_of(records: DataFrame, objects: DataFrame, end: str, lookback_hours: int) -> dict[str, DataFrame]:
+    """The views of :func:`feature_views` from event records and media objects."""
     stop = _ts(end)
     start = add_seconds(stop, -lookback_hours * 3600.0)
-    pts = sensor_points(spark, source_dir).where((F.col("ts") >= start) & (F.col("ts") < stop))
+    pts = points_of(records).where((F.col("ts") >= start) & (F.col("ts") < stop))
     sensor = sensor_features(pts).select("vehicle_id", "event_timestamp", *SENSOR_VIEW.feature_names)
-    docs = media_documents(spark, source_dir)
+    docs = scan_media_documents(objects)
     in_window = (F.col("event_timestamp") >= start) & (F.col("event_timestamp") <= stop)
     image = image_features(docs).where(in_window)
     audio = audio_features(docs).where(in_window)
-    views = {SENSOR_VIEW.name: sensor, IMAGE_VIEW.name: image, AUDIO_VIEW.name: audio}
-    return {name: materialize(df) for name, df in views.items()} if materialized else views
+    return {SENSOR_VIEW.name: sensor, IMAGE_VIEW.name: image, AUDIO_VIEW.name: audio}
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -354,5 +359,15 @@ def feature_freshness_job(spark: SparkSession, source_dir: str, as_of: str = DEF
     return O.feature_freshness(views, snapshot, as_of, lookback_hours)
 
 
-def feature_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feature_catalog(spark)
+FEATURE_CATALOGUE_SQL = """
+SELECT name, replace(source_path, '{data_path}', 's3a://feature-store') AS source, ttl_hours,
+       coalesce(online, true) AS online,
+       coalesce(list_transform(list_filter(fields, lambda f: coalesce(f.online, true) AND f.name IS NOT NULL), lambda f: f.name), []) AS features
+FROM feature_view_specs
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY applied_at DESC, spec_id DESC) = 1
+"""
+
+
+def feature_catalog_job(spark: SparkSession, source_dir: str, data_path: str = "s3a://feature-store") -> DataFrame:
+    """Catalogue of the registered feature views."""
+    return feature_catalog(read_table(spark, source_dir, "feature_view_specs"), data_path)

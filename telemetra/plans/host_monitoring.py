@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.functions.labels import label, render_labels
+from telemetra.functions.labels import label
 from telemetra.operators import alerts as A
 from telemetra.operators import metrics as M
 from telemetra.sources.tables import read_table
@@ -13,8 +13,8 @@ from telemetra.sources.tables import read_table
 GRID = M.DEFAULT_GRID
 
 
-def samples(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.parse_samples(read_table(spark, source_dir, "metric_samples"))
+def samples(spark: SparkSession, source_dir: str, table: str = "metric_samples") -> DataFrame:
+    return M.parse_samples(read_table(spark, source_dir, table))
 
 
 def instant_vector_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,11 +48,21 @@ def cpu_usage_percent_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return cpu_percent(samples(spark, source_dir))
 
 
+MEMORY_METRICS = ("node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes")
+DISK_METRICS = ("node_filesystem_avail_bytes", "node_filesystem_size_bytes")
+
+
+def of_node(metrics: tuple[str, ...]):
+    """Samples of ``metrics`` that the node job scraped."""
+    return F.col("metric").isin(*metrics) & (label(F.col("labels"), "job") == M.NODE_JOB)
+
+
+def of_real_disks():
+    return F.col("metric").isin(*DISK_METRICS) & M.disk_matchers(F.col("labels"))
+
+
 def memory_percent(s: DataFrame) -> DataFrame:
-    mem = s.where(F.col("metric").isin("node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes")
-                  & (label(F.col("labels"), "job") == M.NODE_JOB))
-    return M.ratio_percent(M.instant_vector(mem, GRID), "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes",
-                           "memory_percent")
+    return M.ratio_percent(M.instant_vector(s.where(of_node(MEMORY_METRICS)), GRID), *MEMORY_METRICS, "memory_percent")
 
 
 def memory_usage_percent_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,10 +72,7 @@ def memory_usage_percent_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def disk_percent(s: DataFrame) -> DataFrame:
-    disk = s.where(F.col("metric").isin("node_filesystem_avail_bytes", "node_filesystem_size_bytes")
-                   & M.disk_matchers(F.col("labels")))
-    return M.ratio_percent(M.instant_vector(disk, GRID), "node_filesystem_avail_bytes", "node_filesystem_size_bytes",
-                           "disk_percent")
+    return M.ratio_percent(M.instant_vector(s.where(of_real_disks()), GRID), *DISK_METRICS, "disk_percent")
 
 
 def disk_usage_percent_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,41 +91,52 @@ def disk_fill_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rule_values(s: DataFrame) -> dict[str, DataFrame]:
-    """The values the host rules read, each as ``(tick, labels, value)``."""
-    up = M.instant_vector(s.where((F.col("metric") == "up") & (label(F.col("labels"), "job") == M.NODE_JOB)), GRID)
+    """The values the host rules read, each as ``(tick, labels, value)``.
+
+    The gauges (up, memory, disks) share one instant vector, whose shuffle Spark reuses.
+    """
+    gauges = M.instant_vector(s.where(of_node(("up", *MEMORY_METRICS)) | of_real_disks()), GRID)
     cpu = cpu_percent(s)
     cpu_labels = F.map_filter(
         F.create_map(F.lit("instance"), F.col("instance"), F.lit("hostname"), F.col("hostname")),
         lambda k, v: v != F.lit(""),
     )
     return {
-        "up": up.select("tick", "labels", "value"),
+        "up": gauges.where(F.col("metric") == "up").select("tick", "labels", "value"),
         "cpu_percent": cpu.select("tick", cpu_labels.alias("labels"), F.col("cpu_percent").alias("value")),
-        "memory_percent": memory_percent(s).select("tick", "labels", F.col("memory_percent").alias("value")),
-        "disk_percent": disk_percent(s).select("tick", "labels", F.col("disk_percent").alias("value")),
+        "memory_percent": M.ratio_percent(gauges, *MEMORY_METRICS, "value"),
+        "disk_percent": M.ratio_percent(gauges, *DISK_METRICS, "value"),
         "predicted_bytes": disk_forecast(s).select("tick", "labels", F.col("predicted_bytes").alias("value")),
     }
 
 
-def breaches(spark: SparkSession, source_dir: str, rules=A.EXPORTED_RULES) -> DataFrame:
-    return A.threshold_breaches(rule_values(samples(spark, source_dir)), rules)
+def breaches(spark: SparkSession, source_dir: str, rules=A.EXPORTED_RULES, table: str = "metric_samples") -> DataFrame:
+    return A.threshold_breaches(rule_values(samples(spark, source_dir, table)), rules)
 
 
 def threshold_breaches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return breaches(spark, source_dir).drop("labels")
 
 
-def states(spark: SparkSession, source_dir: str, rules=A.EXPORTED_RULES) -> DataFrame:
+def states(spark: SparkSession, source_dir: str, rules=A.EXPORTED_RULES, table: str = "metric_samples") -> DataFrame:
     """Alert states from checkpointed rule evaluations (read twice: series starts and ticks)."""
     from telemetra.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    evaluated = breaches(spark, source_dir, rules).checkpoint(eager=True)
+    evaluated = breaches(spark, source_dir, rules, table).checkpoint(eager=True)
     return A.alert_states(evaluated, GRID.end, GRID.step_seconds)
 
 
 def alert_states_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return states(spark, source_dir).drop("labels")
+    return states(spark, source_dir).drop("labels", "value")
+
+
+def host_incidents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incident log of the edge host fleet, with the role and environment of each host."""
+    found = A.with_target(A.incidents(states(spark, source_dir, table="fleet_samples")),
+                          read_table(spark, source_dir, "fleet_targets"))
+    return found.select("rule", "series", "instance", "role", "env", "severity", "pending_since", "started_at",
+                        "resolved_at", "peak")
 
 
 def render_annotations_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,30 +149,43 @@ def alert_notifications_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def host_alerts_job(spark: SparkSession, source_dir: str, notifications_path: str | None = None) -> DataFrame:
     """All eight rules every minute: state per rule, series and tick, with annotations where a rule
-    starts firing; the grouped notifications are written as a table beside them."""
+    starts firing; the grouped notifications are written as a table beside them.
+
+    The labels of an alert include the role and environment of its scrape target."""
     from telemetra.session import source_tag, work_dir
 
     st = states(spark, source_dir, A.HOST_RULES).checkpoint(eager=True)
     path = notifications_path or work_dir(spark, "alerts", source_tag(source_dir), "notifications")
     A.alert_notifications(st).write.mode("overwrite").parquet(path)
-    notes = A.render_annotations(st).select("rule", "series", "tick", "summary", "description",
-                                            F.col("labels").alias("alert_labels"))
-    return st.drop("labels").join(notes, ["rule", "series", "tick"], "left")
+    found = A.with_target(A.render_annotations(st), read_table(spark, source_dir, "scrape_targets"))
+    target = F.map_filter(F.create_map(F.lit("role"), F.col("role"), F.lit("env"), F.col("env")),
+                          lambda k, v: v.isNotNull() & ~F.map_contains_key(F.col("labels"), k))
+    notes = found.select("rule", "series", "tick", "summary", "description",
+                         F.map_concat("labels", target).alias("alert_labels"))
+    return st.drop("labels", "value").join(notes, ["rule", "series", "tick"], "left")
 
 
 def alert_states_streaming_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alert states from the stateful streaming form.
 
-    Rule evaluations are first written as a table (the batch stage that a
+    Rule evaluations are first added to a table (the batch stage that a
     scheduler would run every minute), then streamed through the state machine
-    with a checkpoint, so re-running resumes from the stored state.
+    with a checkpoint, so re-running resumes from the stored state. A later run adds only
+    the ticks that the table lacks.
     """
-    from telemetra.session import source_tag, work_dir
+    from telemetra.session import ensure_checkpoint_dir, source_tag, work_dir
+    from telemetra.sources.store import table_exists
     from telemetra.streaming.alerts import run_alert_state_stream
 
+    ensure_checkpoint_dir(spark)
+
     root = work_dir(spark, "alerts", source_tag(source_dir))
     evals = f"{root}/evaluations"
-    breaches(spark, source_dir).select("rule", "series", "tick", "condition").write.mode("ignore").parquet(evals)
+    evaluated = breaches(spark, source_dir).checkpoint(eager=True)
+    new = A.on_every_tick(evaluated, GRID.end, GRID.step_seconds).select("rule", "series", "tick", "condition")
+    if table_exists(spark, evals):
+        new = new.join(spark.read.parquet(evals), ["rule", "series", "tick"], "left_anti").checkpoint(eager=True)
+    new.write.mode("append").parquet(evals)
     stream = spark.readStream.schema("rule string, series string, tick timestamp, condition boolean").parquet(evals)
     run_alert_state_stream(stream, f"{root}/states", f"{root}/states_checkpoint", GRID.step_seconds)
     return spark.read.parquet(f"{root}/states")

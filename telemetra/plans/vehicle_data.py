@@ -18,9 +18,14 @@ def vehicle_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "vehicle_events")
 
 
+def points_of(records: DataFrame) -> DataFrame:
+    """The merged sensor points of event records."""
+    return P.merge_points(E.sensor_readings_with_order(records))
+
+
 def sensor_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """The merged sensor point store, computed in batch from the event records."""
-    return P.merge_points(E.sensor_readings_with_order(vehicle_records(spark, source_dir)))
+    return points_of(vehicle_records(spark, source_dir))
 
 
 def decode_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,3 +110,8 @@ def publish_events_job(spark: SparkSession, source_dir: str, sink_path: str | No
 def event_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Data-quality report of the vehicle event topic (drops by reason, defaults applied)."""
     return E.event_quality(vehicle_records(spark, source_dir))
+
+
+def media_ingest_overwrites_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per daily ingest run, the media documents that were new, overwritten by a redelivery or replaced."""
+    return E.media_overwrites(vehicle_records(spark, source_dir))

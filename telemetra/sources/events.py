@@ -8,6 +8,8 @@ path stays inside whole-stage code generation and scales with the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from telemetra.functions.jsontext import (
     to_long,
 )
 from telemetra.functions.timefmt import iso_utc_text, parse_iso_utc, path_date
+from telemetra.session import ensure_checkpoint_dir
 
 ENVELOPE_SCHEMA = (
     "struct<event_id string, vehicle_id string, timestamp string, scenario string, "
@@ -41,18 +44,19 @@ def record_order(timestamp: str = "timestamp", partition: str = "partition", off
     return F.struct(F.col(timestamp).alias("t"), F.col(partition).alias("p"), F.col(offset).alias("o"))
 
 
-def parse_event_records(records: DataFrame) -> DataFrame:
+def parse_event_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode topic rows, keeping the raw sensor and media blocks for later steps.
 
     Rows whose value is not a JSON object are dropped. Absent ids become
     ``'unknown'``, an absent scenario ``'normal'``; an absent or unparsable event
-    time falls back to the record time and is flagged.
+    time falls back to the record time and is flagged. ``keep`` names further columns to carry along.
     """
     parsed_ts = parse_iso_utc(F.col("_env.timestamp"))
     env = only_parsed(parse_object(F.when(is_json(F.col("value")), F.col("value")), ENVELOPE_SCHEMA), parsed_ok)
     return (
-        allow_repeated_keys(records).select("partition", "offset", "timestamp", env.alias("_env"))
+        allow_repeated_keys(records).select("partition", "offset", "timestamp", *keep, env.alias("_env"))
         .select(
+            *keep,
             "partition",
             "offset",
             F.col("timestamp").alias("record_ts"),
@@ -162,6 +166,37 @@ def media_documents_with_order(records: DataFrame) -> DataFrame:
     )
 
 
+def media_overwrites(records: DataFrame) -> DataFrame:
+    """Per UTC day of ingest and kind: document writes, and how many were new, redelivered or replaced.
+
+    A key's first write creates its document. Later writes of a record text that the key had before are
+    redeliveries; those of a new text replace the document. So the first day of each key, and of each key and
+    text, tells all counts, and no history of a key has to be sorted.
+    """
+    events = parse_event_records(records.withColumn("text_id", F.sha2("value", 256)), keep=("text_id",))
+    writes = media_blocks(events).groupBy(
+        "media_type",
+        media_object_key(F.col("media_type"), F.col("vehicle_id"), F.col("event_ts"), F.col("event_id")).alias("object_key"),
+        "text_id", F.to_date("record_ts").alias("run_date"),
+    ).agg(F.count(F.lit(1)).alias("writes"))
+    ensure_checkpoint_dir(records.sparkSession)
+    writes = writes.checkpoint(eager=True)
+    first_day = F.min("run_date").alias("run_date")
+    none = F.lit(0).cast("bigint")
+    texts = writes.groupBy("media_type", "object_key", "text_id").agg(first_day)
+    keys = writes.groupBy("media_type", "object_key").agg(first_day)
+    counted = [
+        writes.select("run_date", "media_type", "writes", none.alias("texts"), none.alias("keys")),
+        texts.select("run_date", "media_type", none.alias("writes"), F.lit(1).alias("texts"), none.alias("keys")),
+        keys.select("run_date", "media_type", none.alias("writes"), none.alias("texts"), F.lit(1).alias("keys")),
+    ]
+    total = reduce(DataFrame.unionByName, counted).groupBy("run_date", "media_type").agg(
+        *(F.sum(c).alias(c) for c in ("writes", "texts", "keys")))
+    return total.select("run_date", "media_type", "writes", F.col("keys").alias("created"),
+                        (F.col("writes") - F.col("texts")).alias("redelivered"),
+                        (F.col("texts") - F.col("keys")).alias("replaced"))
+
+
 def latest_media_documents(docs_with_order: DataFrame) -> DataFrame:
     """Keep the last document per object key in record order (a redelivery overwrites)."""
     cols = ["media_type", "vehicle_id", "event_id", "event_ts", "scenario", "payload", "event_date", "ord"]

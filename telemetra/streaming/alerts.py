@@ -3,8 +3,9 @@
 Input is a stream of rule evaluations ``(rule, series, tick, condition)``. State per
 rule and series is ``(state, since, last tick)``, stored in the query's state store,
 so a restarted query resumes where it stopped. Each micro-batch emits one row per
-tick from the previous tick up to the newest evaluated one; ticks without an
-evaluation keep the previous state, as in batch. Evaluations older than the
+tick from the previous tick up to the newest one; ticks without an evaluation, or
+with a null condition, keep the previous state, as in batch. Null conditions thus carry a
+series that stopped reporting to the newest tick. Evaluations older than the
 stored tick cannot change the past and are ignored.
 """
 
@@ -43,7 +44,7 @@ def alert_state_stream(evaluations: DataFrame, step_seconds: int = 60, rules=HOS
             for t, c in zip(rows["tick"], rows["condition"]):
                 t = pd.Timestamp(t)
                 if last_tick is None or t > last_tick:
-                    conds[t] = bool(c)
+                    conds[t] = None if pd.isna(c) else bool(c)
             if conds:
                 t = min(conds) if last_tick is None else last_tick + step
                 end = max(conds)

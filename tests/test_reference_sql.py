@@ -8,6 +8,7 @@ import pytest
 
 from telemetra.plans import devices as DV
 from telemetra.plans import documents as DOC
+from telemetra.plans import feature_store as FS
 from telemetra.plans import relations as REL
 from telemetra.plans import stations as ST
 
@@ -29,8 +30,10 @@ CASES = [
     (ST.windowed_means_filled_job, ST.FILLED_DAILY_MEANS_SQL),
     (REL.flatten_team_members_job, REL.FLATTENED_TEAM_MEMBERS_SQL),
     (DV.subscription_sets_job, DV.CURRENT_SUBSCRIPTION_DEVICES_SQL),
+    (FS.feature_catalog_job, FS.FEATURE_CATALOGUE_SQL),
 ]
-TABLES = ["weather_points", "teams", "team_members", "account_requests", "lineitem", "documents", "subscription_messages"]
+TABLES = ["weather_points", "teams", "team_members", "account_requests", "lineitem", "documents", "subscription_messages",
+          "feature_view_specs"]
 
 
 def norm(v):
