@@ -95,7 +95,8 @@ def rule_values(s: DataFrame) -> dict[str, DataFrame]:
 
     The gauges (up, memory, disks) share one instant vector, whose shuffle Spark reuses.
     """
-    gauges = M.instant_vector(s.where(of_node(("up", *MEMORY_METRICS)) | of_real_disks()), GRID)
+    watched = s.where(F.col("metric").isin("up", *MEMORY_METRICS, *DISK_METRICS))  # reaches the scan
+    gauges = M.instant_vector(watched.where(of_node(("up", *MEMORY_METRICS)) | of_real_disks()), GRID)
     cpu = cpu_percent(s)
     cpu_labels = F.map_filter(
         F.create_map(F.lit("instance"), F.col("instance"), F.lit("hostname"), F.col("hostname")),
