@@ -24,14 +24,16 @@ UPPER[65:91] = True
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_exclaims")
 
 #: Signal of a text, and how far its values may lie above their group's median before the text is
-#: an outlier: at least ``floor``, else ``spreads`` times the distance from the median to the 75 % quantile.
+#: an outlier: ``spreads`` times the distance from the 10 % quantile up to the median, at least ``floor``. Outliers lie
+#: above the median, so even a third of them in a group hardly widens that distance. The floor decides for marks and
+#: repeats that most texts of a group don't have at all, as such a group shows no spread.
 ADAPTIVE = {
     "symbol_share": {"floor": 0.05, "spreads": 8.0},
     "dup_line_share": {"floor": 0.36, "spreads": 8.0},
     "repeat_share": {"floor": 0.35, "spreads": 8.0},
-    "upper_share": {"floor": 0.25, "spreads": 8.0},
+    "upper_share": {"floor": 0.02, "spreads": 16.0},
     "exclaim_share": {"floor": 0.05, "spreads": 8.0},
-    "word_length": {"floor": 4.0, "spreads": 8.0},
+    "word_length": {"floor": 0.5, "spreads": 8.0},
 }
 
 
@@ -115,8 +117,8 @@ def fit_cutoffs(signals: DataFrame, min_rows: int = 200) -> DataFrame:
     cutoffs = []
     for k, rule in ADAPTIVE.items():
         sketch = F.when(F.col("n") >= min_rows, F.col(k)).otherwise(F.col(f"all_{k}"))
-        half, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        cutoffs.append((half + F.greatest(F.lit(rule["floor"]), (upper - half) * rule["spreads"])).alias(f"max_{k}"))
+        lower, half = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
+        cutoffs.append((half + F.greatest(F.lit(rule["floor"]), (half - lower) * rule["spreads"])).alias(f"max_{k}"))
     return both.select("lang", "source", *cutoffs)
 
 

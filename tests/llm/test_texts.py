@@ -40,6 +40,20 @@ def test_quality_keeps_good_texts_and_drops_bad_ones(spark, small):
     assert sum(bad) / len(bad) < 0.1
 
 
+def test_quality_drops_junk_that_is_a_third_of_its_source(spark):
+    # Made up for the test: plain texts, and the same with one kind of junk
+    junk = {"symbols": lambda t: t.replace(" ", "# "), "capitals": str.upper, "exclaims": lambda t: t.replace(" ", "! "),
+            "lines": lambda t: t + "\nsee more" * 30, "long words": lambda t: re.sub(r"(\w+) (\w+)", r"\1\2", t)}
+    rows = []
+    for kind, spoil in junk.items():
+        for i in range(300):
+            text = "\n".join(" ".join(f"{'W' if (j + i) % 9 == 0 else 'w'}{'o' * ((i + j) % 5)}rd{i + j}" for j in range(k, k + 20)) for k in range(1, 120, 20))
+            rows.append((i, spoil(text) if i % 3 == 0 else text, "en", kind))
+    signals = text_signals(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    found = judge_quality(signals, fit_cutoffs(signals)).collect()
+    assert {(r["source"], r["doc_id"] % 3 == 0, r["kept"]) for r in found} == {(k, bad, not bad) for k in junk for bad in (True, False)}
+
+
 def test_quality_of_odd_rows_and_empty_tables(spark, odd_docs):
     signals = text_signals(odd_docs)
     rows = judge_quality(signals, fit_cutoffs(signals)).collect()
