@@ -31,11 +31,20 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+#: A private key from its BEGIN line to its END line; without one, to the end of its headers and base64 lines. Line ends may
+#: be escaped (``\\n``), and lines indented or quoted.
+KEY_NAME = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+KEY_GAP = r"(?:\\[nrt]|[^A-Za-z0-9+/=\\]){1,16}"
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY_NAME}(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*-----END {KEY_NAME}"
+    rf"|(?:{KEY_GAP}[A-Z][A-Za-z-]*:\x20[^\n\\]*)*(?:{KEY_GAP}[A-Za-z0-9+/]{{16,}}={{0,2}})+"
+    rf"(?:{KEY_GAP}[A-Za-z0-9+/]+(?:=+|(?![^\n\r\\\"'])))?(?:{KEY_GAP}=[A-Za-z0-9+/]{{4}})?|)")
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("maps", r"AIza[A-Za-z0-9_-]{35}"),

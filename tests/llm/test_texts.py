@@ -149,6 +149,21 @@ def test_trigram_queries():
     assert frozenset({"tok", "oke", "ken"}) in members and frozenset({"api", "pik", "ike", "key"}) in members
 
 
+def test_no_part_of_a_private_key_survives(spark):
+    # Made up for the test: random letters in the shape of keys
+    lines = [hashlib.sha512(bytes([i])).hexdigest().upper()[:64] for i in range(5)] + ["Qx7Zk9=="]
+    texts, kinds = [], ("RSA PRIVATE KEY", "PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+    for kind in kinds:
+        for head in ("", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n", "Version: 2\n\n"):
+            for end in (f"\n-----END {kind}-----", ""):
+                key = f"-----BEGIN {kind}-----\n{head}" + "\n".join(lines) + end
+                texts += [f"before {x}\nand some words after" for x in (key, key.replace("\n", "\r\n"), key.replace("\n", "\\n"), key.replace("\n", "\n    "))]
+    found = mask_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["text"] for r in found} == {"before [private_key]\nand some words after"}
+    alone = "-----BEGIN PRIVATE KEY----- starts a key.\nIts body follows."
+    assert mask_secrets(spark.createDataFrame([(1, alone)], "doc_id long, text string")).first()["text"] == "[private_key] starts a key.\nIts body follows."
+
+
 def test_masked_texts_keep_rows_and_hold_no_secret(spark, odd_docs):
     made_up = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(SECRETS)], "doc_id long, text string, spans string")
     masked = mask_secrets(made_up)
