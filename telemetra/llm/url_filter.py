@@ -20,8 +20,8 @@ RULES = (
 
 #: Labelled host names for training: those of unwanted sites, and of ordinary ones.
 UNWANTED = (
-    "spam-farm", "spam-mails", "link-farm", "adult-x", "adult-videos", "xxx-cams", "casino-win", "casino-royal", "online-casino",
-    "poker-win", "free-bets", "sports-bets", "bets-online", "cheap-pills", "diet-pills", "pills-shop", "cheap-meds", "ads-track",
+    "spam-mails", "link-farm", "adult-videos", "xxx-cams", "casino-royal", "online-casino",
+    "poker-win", "sports-bets", "bets-online", "diet-pills", "pills-shop", "cheap-meds", 
     "ads-server", "click-track", "track-pixel", "free-prizes", "win-cash", "payday-loans", "cheap-replica", "free-cracks",
 )
 ORDINARY = (
@@ -33,6 +33,18 @@ ORDINARY = (
     "thesis", "notation", "station", "other", "there", "shire", "harbour", "riverside",
 )
 
+#: Labelled paths: those of unwanted pages, whatever their host, and of ordinary ones.
+UNWANTED_PATHS = (
+    "/casino-bonus-codes/", "/online-casino/slots.html", "/free-spins-bonus", "/poker/free-chips/", "/sports-betting-tips/", "/bets/best-odds.html",
+    "/buy-pills-online/", "/cheap-meds/order.html", "/viagra-without-prescription", "/xxx-videos/", "/adult/cams.html", "/free-porn/",
+    "/payday-loans/apply", "/win-free-cash/", "/replica-watches/", "/cracked-software/keygen.html", "/click/track.php", "/ads/banner-server/",
+)
+ORDINARY_PATHS = (
+    "/", "/about.html", "/docs/install.html", "/news/council-meeting/", "/recipes/bread", "/free-software/licence.html", "/walks/river/", "/opening-hours",
+    "/articles/history-of-maps/", "/events/concert.html", "/research/papers/", "/contact/", "/blog/garden-in-spring", "/courses/physics/", "/wiki/Astronomy",
+    "/library/online-catalogue/", "/forum/thread.html", "/download/manual.pdf",
+)
+
 
 def host_of(url: str) -> Column:
     """From after the first ``://`` to ``/``, ``?``, ``#`` or the end, A-Z in lower case; empty without ``://`` or for null."""
@@ -66,10 +78,13 @@ def character_grams(host: str, path: str, sizes: tuple[int, ...] = (3, 4, 5)) ->
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """``host``, ``path`` and ``label`` (1: unwanted) of the built-in table, each name under common forms of host and path."""
+    """``host``, ``path`` and ``label`` (1: unwanted) of the built-in table: each name under common forms of host and path, and ordinary hosts with telling paths."""
     forms = (("", "org", "/en/1042"), ("www.", "net", "/de/77.html"), ("blog.", "com", "/fr/8/"), ("m.", "org", "/es/315"))
     rows = [(f"{before}{name}.example.{top}", path, label) for label, names in ((1.0, UNWANTED), (0.0, ORDINARY))
             for name in names for before, top, path in forms]
+    for i, name in enumerate(ORDINARY):
+        for label, paths in ((1.0, UNWANTED_PATHS), (0.0, ORDINARY_PATHS)):
+            rows += [(f"{before}{name}.example.{top}", paths[(i + 5 * k) % len(paths)], label) for k, (before, top, _) in enumerate(forms[:2])]
     return spark.createDataFrame(rows, "host string, path string, label double")
 
 

@@ -18,7 +18,7 @@ from telemetra.llm.sharding import shard_of, shard_records
 from telemetra.llm.tables import read
 from telemetra.llm.token_files import read_token_files, sequence, write_token_files
 from telemetra.llm.toxicity import build_automaton, find_terms, fit_toxicity, score_toxicity
-from telemetra.llm.url_filter import host_of, judge_urls, labelled_urls, path_of, train
+from telemetra.llm.url_filter import ORDINARY, UNWANTED, host_of, judge_urls, labelled_urls, path_of, train
 
 
 def roots(nodes, links):
@@ -166,6 +166,15 @@ def test_toxicity_context_and_odd_rows(spark, odd_docs):
     assert score[0] > 0.7 > score[1] > score[3] == 0 and score[2] > 0.7
 
 
+def test_unseen_hosts_and_paths_are_judged(spark):
+    unseen = ["casino-win", "free-bets", "cheap-pills", "ads-track", "spam-farm", "adult-x"]
+    assert not set(unseen) & {*UNWANTED, *ORDINARY}
+    urls = [f"https://{x}.example.org/en/12" for x in unseen] + ["https://harbour-walks.example.org/free-casino-bonus/", "https://harbour-walks.example.org/walks/coast.html"]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), train(labelled_urls(spark))).orderBy("page_id").collect()
+    assert sum(r["verdict"] == "block" for r in rows[:6]) >= 5
+    assert [r["verdict"] for r in rows[6:]] == ["block", "allow"]
+
+
 def test_url_parts_rules_and_model(spark):
     urls = ["http://WWW.Example.com/en/1?x=/fr/", "https://a.example.com/en/1", "ftp://x.net/es/#a", "http://x.com", None, "no url", "http://", "a://b://c/d",
             "https://www.casino-palace.example.org/en/3", "https://ths.example.org/en/3?q", "x" * 50_000, "http://notcom/", "http://com/"]
