@@ -102,9 +102,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source: str = "source",
     order = Window.partitionBy("of_source", "mix_epoch").orderBy(F.xxhash64(F.lit(seed), "mix_epoch", "mix_block"), "mix_block")
     before = F.coalesce(F.sum("block_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     share = F.least(F.col("passes") - F.col("mix_epoch"), F.lit(1.0))
-    turn = (F.col("mix_epoch") + F.col("before") / F.greatest("total", F.lit(1))) / F.col("passes")
+    turn = F.least((F.col("mix_epoch") + F.col("before") / F.greatest("total", F.lit(1))) / F.col("passes"), F.lit(1.0))
     schedule = save(epochs.withColumn("before", before)
-                    .where((F.col("before") < share * F.col("total")) | ((F.col("total") == 0) & (F.col("mix_epoch") == 0)))
+                    .where((F.col("before") < share * F.col("total")) | ((F.col("block_size") == 0) & (F.col("mix_epoch") == 0)))
                     .select(F.col("of_source").alias("in_source"), F.col("mix_block").alias("in_block"), "mix_epoch", turn.alias("mix_turn")), "schedule")
     rows = placed(base, source).join(schedule, F.col("of_source").eqNullSafe(F.col("in_source")) & (F.col("mix_block") == F.col("in_block")))
     return rows.select(*base.columns, *added)

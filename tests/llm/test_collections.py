@@ -175,6 +175,12 @@ def test_unseen_hosts_and_paths_are_judged(spark):
     assert [r["verdict"] for r in rows[6:]] == ["block", "allow"]
 
 
+def test_mix_keeps_every_empty_text(spark):
+    docs = spark.createDataFrame([(i, "" if i else "one full text", "a") for i in range(500)], "doc_id long, text string, source string")
+    rows = mix_sources(docs).collect()
+    assert {r["doc_id"] for r in rows} == set(range(500)) and all(0 <= r["mix_turn"] <= 1 for r in rows)
+
+
 def test_url_parts_rules_and_model(spark):
     urls = ["http://WWW.Example.com/en/1?x=/fr/", "https://a.example.com/en/1", "ftp://x.net/es/#a", "http://x.com", None, "no url", "http://", "a://b://c/d",
             "https://www.casino-palace.example.org/en/3", "https://ths.example.org/en/3?q", "x" * 50_000, "http://notcom/", "http://com/"]
