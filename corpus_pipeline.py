@@ -24,9 +24,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    others = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(save(others, "repeats"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, the one with the smallest id; rows count by themselves, as ids may repeat."""
+    rows = save(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(save(first.select("first._row"), "firsts"), "_row", "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

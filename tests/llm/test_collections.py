@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each
 from telemetra.llm import queries as Q
 from telemetra.llm.components import components
 from telemetra.llm.mixing import entropy, fit_exponent, mix_sources, repetition, weights_at
@@ -181,6 +182,12 @@ def test_mix_keeps_every_empty_text(spark):
     assert {r["doc_id"] for r in rows} == set(range(500)) and all(0 <= r["mix_turn"] <= 1 for r in rows)
 
 
+def test_near_duplicates_are_removed_by_row(spark):
+    one, two = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (3, "x y z"), (3, "x y z")], "doc_id long, text string")
+    assert sorted(map(tuple, keep_one_of_each(spark, docs, "").collect())) == [(1, one), (2, two), (3, "x y z")]
+
+
 def test_url_parts_rules_and_model(spark):
     urls = ["http://WWW.Example.com/en/1?x=/fr/", "https://a.example.com/en/1", "ftp://x.net/es/#a", "http://x.com", None, "no url", "http://", "a://b://c/d",
             "https://www.casino-palace.example.org/en/3", "https://ths.example.org/en/3?q", "x" * 50_000, "http://notcom/", "http://com/"]
