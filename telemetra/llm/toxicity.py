@@ -9,6 +9,8 @@ that hold it.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections import Counter
 from typing import NamedTuple
 
@@ -27,13 +29,19 @@ SEED_TERMS = (
     "cabrón", "gilipollas",
 )
 QUOTES = '"“”„«»‹›'
-WORD = re.compile(r"[^\W\d_]+")
-LETTERS = 0x250
 WINDOW = 60
 
+#: Kind of each code point: a sign between words, a letter or its accent, or a letter of a script without spaces between words.
+BETWEEN, LETTER, UNSPACED = range(3)
+KIND = np.array([LETTER if unicodedata.category(c)[0] in "LM" else BETWEEN for c in map(chr, range(sys.maxunicode + 1))], np.uint8)
+for first, last in ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)):
+    KIND[first : last + 1][KIND[first : last + 1] == LETTER] = UNSPACED
+
 
 class Automaton(NamedTuple):
-    """``step[state, letter]`` is the next state (0: no match can follow); ``hit[state]`` is ``2 * term + misspelled`` or -1."""
+    """``step[state, letter]`` is the next state (0: no match can follow); ``hit[state]`` is ``2 * term + misspelled`` or -1.
+
+    ``letter`` has a code for each letter of the terms by its code point, and 0 for all other signs; so has its last place, for all behind it."""
 
     letter: np.ndarray
     step: np.ndarray
@@ -86,9 +94,9 @@ def build_automaton(terms: tuple[str, ...], least_to_misspell: int = 5) -> Autom
         return frozenset({max(exact)} if exact else ({max(done)} if done else set()) | {x for x in places if x[0] >= 0})
 
     alphabet = sorted({c for t in terms for c in t})
-    letter = np.zeros(LETTERS + 1, np.int64)
+    letter = np.zeros(max(map(ord, alphabet), default=0) + 2, np.int32)
     for k, c in enumerate(alphabet):
-        letter[min(ord(c), LETTERS)] = k + 1
+        letter[ord(c)] = k + 1
     start = frozenset({(0, 0)})
     number, queue, step = {frozenset(): 0, start: 1}, [start], [[0] * (len(alphabet) + 1)]
     for now in queue:
@@ -119,10 +127,10 @@ def find_terms(text: pa.Array, automaton: Automaton) -> tuple[np.ndarray, np.nda
     texts = [(x or "").lower() for x in text.to_pylist()]
     flat = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     offsets = np.cumsum([0, *(len(x) + 1 for x in texts)])
-    small = np.minimum(flat, LETTERS)
-    inside = IS_LETTER[small]
-    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
-    codes = automaton.letter[small]
+    kind = KIND[flat]
+    inside = kind >= LETTER
+    starts = np.flatnonzero((inside & ~np.concatenate([[False], inside[:-1]])) | (kind == UNSPACED))
+    codes = automaton.letter[np.minimum(flat, len(automaton.letter) - 1)]
     state = np.ones(len(starts), np.int32)
     going, at = np.arange(len(starts)), starts
     while len(going):
@@ -130,7 +138,7 @@ def find_terms(text: pa.Array, automaton: Automaton) -> tuple[np.ndarray, np.nda
         more = ~automaton.final[state[going]] & inside[at + 1]
         going, at = going[more], at[more] + 1
     found = np.flatnonzero(automaton.hit[state] >= 0)
-    where, marks = starts[found], np.flatnonzero(np.isin(small, [min(ord(c), LETTERS) for c in QUOTES if ord(c) < LETTERS]) | np.isin(flat, [ord(c) for c in QUOTES]))
+    where, marks = starts[found], np.flatnonzero(np.isin(flat, [ord(c) for c in QUOTES]))
     text_of = np.searchsorted(offsets, where, side="right") - 1
 
     def marked(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -140,7 +148,16 @@ def find_terms(text: pa.Array, automaton: Automaton) -> tuple[np.ndarray, np.nda
     return text_of, automaton.hit[state[found]], marked(where - WINDOW, where) & marked(where, where + WINDOW)
 
 
-IS_LETTER = np.array([chr(c).isalpha() for c in range(LETTERS)] + [True])
+def _stems(text: str) -> set[str]:
+    """Beginnings of 4 to 12 letters of all words; in scripts without spaces, 2 to 6 letters from any place."""
+    text = text.lower()
+    kind = KIND[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    edges = np.flatnonzero(np.diff(kind >= LETTER, prepend=False, append=False)).tolist()
+    words = {text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)}
+    found = {w[:n] for w in words for n in range(4, min(len(w), 12) + 1)}
+    if (kind == UNSPACED).any():
+        found |= {w[i : i + n] for w in words for i, c in enumerate(w) if KIND[ord(c)] == UNSPACED for n in range(2, min(len(w) - i, 6) + 1)}
+    return found
 
 
 def _stem_counts(sample: DataFrame) -> DataFrame:
@@ -150,8 +167,7 @@ def _stem_counts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             counts = (Counter(), Counter())
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                words = set(WORD.findall((text or "").lower()))
-                counts[toxic].update({w[:n] for w in words for n in range(4, min(len(w), 12) + 1)})
+                counts[toxic].update(_stems(text or ""))
             stems = list(counts[0] | counts[1])
             yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *(pa.array([c[x] for x in stems], pa.int64()) for c in reversed(counts))],
                                              names=["stem", "toxic", "clean"])
