@@ -29,11 +29,12 @@ SEED_TERMS = (
     "cabrón", "gilipollas",
 )
 QUOTES = '"“”„«»‹›'
+MASKS = "0123456789*@$!#%+|~^€"
 WINDOW = 60
 
-#: Kind of each code point: a sign between words, a letter or its accent, or a letter of a script without spaces between words.
-BETWEEN, LETTER, UNSPACED = range(3)
-KIND = np.array([LETTER if unicodedata.category(c)[0] in "LM" else BETWEEN for c in map(chr, range(sys.maxunicode + 1))], np.uint8)
+#: Kind of each code point: a sign between words, one that may hide a letter, a letter or its accent, or a letter of a script without spaces between words.
+BETWEEN, MASK, LETTER, UNSPACED = range(4)
+KIND = np.array([LETTER if unicodedata.category(c)[0] in "LM" else MASK if c in MASKS else BETWEEN for c in map(chr, range(sys.maxunicode + 1))], np.uint8)
 for first, last in ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)):
     KIND[first : last + 1][KIND[first : last + 1] == LETTER] = UNSPACED
 
@@ -123,17 +124,23 @@ def build_automaton(terms: tuple[str, ...], least_to_misspell: int = 5) -> Autom
 
 
 def find_terms(text: pa.Array, automaton: Automaton) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each match: number of the text, number of the match's kind, and whether it stands between quotation marks."""
+    """For each match: number of the text, number of the match's kind, and whether it stands between quotation marks.
+
+    A digit or symbol of :data:`MASKS` directly before a letter may stand for one letter of the word. Nobody does that by
+    accident, so such a match is of the same kind as the term itself.
+    """
     texts = [(x or "").lower() for x in text.to_pylist()]
     flat = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     offsets = np.cumsum([0, *(len(x) + 1 for x in texts)])
     kind = KIND[flat]
     inside = kind >= LETTER
     starts = np.flatnonzero((inside & ~np.concatenate([[False], inside[:-1]])) | (kind == UNSPACED))
+    inside[:-1] |= (kind[:-1] == MASK) & inside[1:]
     codes = automaton.letter[np.minimum(flat, len(automaton.letter) - 1)]
     state = np.ones(len(starts), np.int32)
-    going, at = np.arange(len(starts)), starts
+    going, at, end = np.arange(len(starts)), starts, starts.copy()
     while len(going):
+        end[going] = at
         state[going] = automaton.step[state[going], codes[at]]
         more = ~automaton.final[state[going]] & inside[at + 1]
         going, at = going[more], at[more] + 1
@@ -145,7 +152,10 @@ def find_terms(text: pa.Array, automaton: Automaton) -> tuple[np.ndarray, np.nda
         low, high = np.maximum(low, offsets[text_of]), np.minimum(high, offsets[text_of + 1])
         return np.searchsorted(marks, high) > np.searchsorted(marks, low)
 
-    return text_of, automaton.hit[state[found]], marked(where - WINDOW, where) & marked(where, where + WINDOW)
+    masks = np.flatnonzero(kind == MASK)
+    masked = np.searchsorted(masks, end[found], side="right") > np.searchsorted(masks, where)
+    kinds = automaton.hit[state[found]]
+    return text_of, np.where(masked, kinds & ~1, kinds), marked(where - WINDOW, where) & marked(where, where + WINDOW)
 
 
 def _stems(text: str) -> set[str]:
@@ -222,7 +232,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     seen = np.zeros((2 * len(terms), 2, 2))
     for r in sample.mapInArrow(count, "kind long, quoted boolean, toxic long, n long").groupBy("kind", "quoted", "toxic").agg(F.sum("n").alias("n")).collect():
         seen[r["kind"], int(r["quoted"]), r["toxic"]] = r["n"] * total[r["toxic"]] / used[r["toxic"]]
-    prior = np.tile([[0.9, 0.4], [0.6, 0.2]], (len(terms), 1))
+    # a misspelling that the sample lacks weighs as much as those of all terms together
+    misspelled = seen[1::2].sum(0)
+    pooled = (misspelled[:, 1] + 2 * np.array([0.6, 0.2])) / (misspelled.sum(1) + 2)
+    prior = np.tile([[0.9, 0.4], pooled], (len(terms), 1))
     return ToxicityModel(terms, automaton, (seen[:, :, 1] + 2 * prior) / (seen.sum(2) + 2))
 
 

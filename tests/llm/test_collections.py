@@ -167,10 +167,10 @@ def test_toxicity_context_and_odd_rows(spark, odd_docs):
     assert score[0] > 0.7 > score[1] > score[3] == 0 and score[2] > 0.7
 
 
-def test_toxic_terms_after_any_sign(spark, odd_docs):
+def test_toxic_terms_after_any_sign_and_with_a_masked_letter(spark, odd_docs):
     model = fit_toxicity(odd_docs, odd_docs.limit(0).select("doc_id", F.lit(1).alias("toxic")))
     # Made up for the test
-    toxic = ["he said \u201cidiot", "you\u2014idiot", "l\u2019imb\u00e9cile", "\U0001f600idiot", "wait\u2026idiot"]
+    toxic = ["he said \u201cidiot", "you\u2014idiot", "l\u2019imb\u00e9cile", "\U0001f600idiot", "wait\u2026idiot", "you id1ot", "a m0ron", "so st*pid"]
     clean = ["we lose.Then we win", "a lose-it case", "room 1d10"]
     rows = score_toxicity(spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string"), model).orderBy("doc_id").collect()
     assert [r["score"] >= 0.7 for r in rows] == [True] * len(toxic) + [False] * len(clean)
