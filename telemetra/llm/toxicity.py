@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.llm.near_text import NearText, near_duplicates
 from telemetra.llm.tables import save
 from telemetra.llm.words import slices
 
@@ -185,20 +186,30 @@ def _stem_counts(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(run, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def learn_terms(sample: DataFrame, toxic: int, clean: int, least_evidence: float = 25.0, least_share: float = 0.025, most: int = 60) -> list[str]:
-    """Stems that mark toxic texts among ``toxic`` and ``clean`` labelled ones: hardly ever in clean texts, and with a
-    log-likelihood ratio that no chance finding among all stems reaches. A stem in less than ``least_share`` of the toxic texts
-    is left out, as it may come from copies of one text."""
+def learn_terms(sample: DataFrame, least_evidence: float = 25.0) -> list[str]:
+    """Stems that mark the toxic texts of ``sample``: hardly ever in clean texts, and with a log-likelihood ratio that no chance
+    finding among all stems reaches. Near-duplicates with the same label count once, so copies are no evidence."""
+    numbered = save(sample.withColumn("number", F.monotonically_increasing_id()), "numbered-texts")
+    # a sign at the end of each word of toxic texts keeps them apart from clean ones
+    apart = numbered.select("number", F.when(F.col("toxic") == 1, F.regexp_replace("text", r"\s+|$", "+ ")).otherwise(F.col("text")).alias("text"))
+    distinct = near_duplicates(apart, "number", how=NearText(width=3, percent=50)).where("kept").select("number")
+    sample = save(numbered.join(distinct, "number").select("text", "toxic"), "distinct-texts")
+    size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    toxic, clean = size.get(1, 0), size.get(0, 0)
+    if not toxic or not clean:
+        return []
     share = toxic / max(toxic + clean, 1)
     both = F.col("toxic") + F.col("clean")
     evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / (both * share)) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0))
-    found = _stem_counts(sample).where((F.col("toxic") > 0) & (F.col("toxic") >= least_share * toxic) & (F.col("clean") * toxic * 20 <= F.col("toxic") * clean)).withColumn("evidence", evidence)
-    rows = found.where(F.col("evidence") >= least_evidence).orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(50 * most).collect()
-    terms: list[str] = []
+    found = _stem_counts(sample).where((F.col("toxic") > 0) & (F.col("clean") * toxic * 20 <= F.col("toxic") * clean)).withColumn("evidence", evidence)
+    rows = found.where(F.col("evidence") >= least_evidence).orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").collect()
+    terms: dict[str, None] = {}
+    begun: set[str] = set()
     for stem in (r["stem"] for r in rows):
-        if len(terms) < most and not any(stem.startswith(t) or t.startswith(stem) for t in terms):
-            terms.append(stem)
-    return terms
+        if stem not in begun and not any(stem[:n] in terms for n in range(1, len(stem))):
+            terms[stem] = None
+            begun.update(stem[:n] for n in range(1, len(stem) + 1))
+    return list(terms)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", sample_rows: int = 4000) -> ToxicityModel:
@@ -214,7 +225,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     sample = save(texts.join(F.broadcast(picked), F.col("id") == F.col("picked")).select("text", "toxic"), "toxicity-sample")
     used = {k: min(total.get(k, 0), sample_rows) for k in (0, 1)}
-    learned = learn_terms(sample, used[1], used[0]) if used[0] and used[1] else []
+    learned = learn_terms(sample)
     terms = tuple(learned + [t for t in SEED_TERMS if not any(t.startswith(x) or x.startswith(t) for x in learned)])
     automaton = build_automaton(terms)
 

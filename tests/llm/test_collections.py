@@ -176,6 +176,25 @@ def test_toxic_terms_after_any_sign_and_with_a_masked_letter(spark, odd_docs):
     assert [r["score"] >= 0.7 for r in rows] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_toxic_terms_of_rare_languages_are_learned_but_not_those_of_copies(spark):
+    # Made up for the test: random words, with an insult in each toxic text
+    rng = np.random.default_rng(3)
+
+    def words():
+        return ["".join(rng.choice(list("abcdefghij"), 7)) for _ in range(12)]
+
+    copied = " ".join(words())
+    toxic = [" ".join([*words(), "idiot"]) for _ in range(1500)] + [" ".join([*words(), "придурок"]) for _ in range(25)]
+    toxic += [" ".join([*words(), chr(0x4E10 + i) + "混蛋" + chr(0x5E10 + i)]) for i in range(25)]
+    toxic += [f"{copied} idiot"] * 60
+    rows = [(i, t, 1) for i, t in enumerate(toxic)] + [(i + 5000, " ".join(words()), 0) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    texts = ["ты придурок", "他是混蛋吗", copied]
+    score = [r["score"] for r in score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()]
+    assert score[0] >= 0.7 and score[1] >= 0.7 and score[2] == 0
+
+
 def test_unseen_hosts_and_paths_are_judged(spark):
     unseen = ["casino-win", "free-bets", "cheap-pills", "ads-track", "spam-farm", "adult-x"]
     assert not set(unseen) & {*UNWANTED, *ORDINARY}
