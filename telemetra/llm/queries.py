@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.llm.fill_in_middle import fill_in_middle, restore_texts
+from telemetra.llm.leaks import find_leaks
 from telemetra.llm.mixing import mix_sources
 from telemetra.llm.near_text import NearText, near_duplicates
 from telemetra.llm.near_vectors import near_vectors
@@ -94,3 +96,18 @@ def token_index(spark: SparkSession, source_dir: str, tokenizer_path: str | None
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         return read_token_files(write_token_files(read(spark, source_dir, "documents"), file.read()))
+
+
+def rearranged_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form and cuts of every document's fill-in-the-middle text, with checksums of that text and of the one restored from it."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    made = restore_texts(fill_in_middle(docs))
+    return made.select("doc_id", F.col("n_chars_cut").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("text", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def leaked_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and a checksum of the ids of the items they come from."""
+    found = find_leaks(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")

@@ -60,12 +60,12 @@ def slices(batch: pa.RecordBatch, text: str, max_bytes: int = 4 << 20) -> Iterat
         at = end
 
 
-def split_words(flat: np.ndarray, offsets: np.ndarray) -> Words:
-    """Bounds and 64-bit hashes of all words; a text's end also ends its last word."""
+def split_words(flat: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> Words:
+    """Bounds and 64-bit hashes of all words; ``gaps`` marks the bytes between words, and a text's end also ends its last word."""
     none = np.zeros(0, np.int64)
     if not len(flat):
         return Words(none, none, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    inside = ~SPACE[flat]
+    inside = ~gaps[flat]
     cut = np.zeros(len(flat) + 1, dtype=bool)
     cut[offsets] = True
     begins, stops = inside.copy(), inside.copy()
