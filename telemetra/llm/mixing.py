@@ -44,9 +44,9 @@ def repetition(sizes: list[float], weights: list[float], budget: float | None) -
     return [x * total for x in per_token]
 
 
-def _bisect(fits: Callable[[float], bool]) -> float:
-    """The smallest exponent from 0 to 1 that fits (all larger ones do too), else 1."""
-    low, high = 0.0, 1.0
+def _least(fits: Callable[[float], bool], high: float) -> float:
+    """The smallest exponent from 0 to ``high`` that fits (all larger ones do too), else ``high``."""
+    low = 0.0
     if fits(low):
         return low
     for _ in range(60):
@@ -57,14 +57,25 @@ def _bisect(fits: Callable[[float], bool]) -> float:
 
 def fit_exponent(sizes: list[float], max_repetition: float | None = None, target_entropy: float | None = None,
                  budget: float | None = None) -> float:
-    """The flattest mix whose entropy is at most ``target_entropy`` and whose passes are at most ``max_repetition``."""
+    """The flattest mix whose entropy is at most ``target_entropy`` and whose passes are at most ``max_repetition``.
 
-    def fits(exponent: float) -> bool:
-        weights = weights_at(sizes, exponent)
-        return ((target_entropy is None or entropy(weights) <= target_entropy)
-                and (max_repetition is None or max(repetition(sizes, weights, budget)) <= max_repetition))
+    Exponents above 1 favour large sources beyond their natural share, for entropies below the natural one. Without such a
+    mix it is an error.
+    """
+
+    def passes(exponent: float) -> float:
+        return max(repetition(sizes, weights_at(sizes, exponent), budget))
 
-    return _bisect(fits)
+    exponent = 0.0
+    if target_entropy is not None:
+        exponent = _least(lambda x: entropy(weights_at(sizes, x)) <= target_entropy, 100.0)
+        if entropy(weights_at(sizes, exponent)) > target_entropy + 1e-9:
+            raise ValueError(f"no mix of these sources has an entropy of {target_entropy}")
+    if max_repetition is not None:
+        exponent = max(exponent, _least(lambda x: passes(x) <= max_repetition, 1.0))
+        if passes(exponent) > max_repetition * (1 + 1e-9):
+            raise ValueError(f"this mix needs {passes(exponent):.3g} passes over a source; {max_repetition} are allowed")
+    return exponent
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source: str = "source", tokens: Column | None = None,
@@ -91,20 +102,20 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source: str = "source",
     passes = repetition(sizes, weights, budget)
     plan = F.broadcast(spark.createDataFrame(
         [(s, int(n), max(least_blocks, math.ceil(n / block_tokens)), float(p) if n else 1.0) for (s, n), p in zip(by_source, passes, strict=True)],
-        docs.select(F.col(source).alias("of_source")).schema.add("total", "long").add("blocks", "integer").add("passes", "double")))
+        docs.select(F.col(source).alias("_of")).schema.add("_total", "long").add("_blocks", "integer").add("_passes", "double")))
 
     def placed(rows: DataFrame, name: str) -> DataFrame:
-        block = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.col("blocks")).cast("int")
-        return rows.join(plan, F.col(name).eqNullSafe(F.col("of_source"))).withColumn("mix_block", block)
+        block = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.col("_blocks")).cast("int")
+        return rows.join(plan, F.col(name).eqNullSafe(F.col("_of"))).withColumn("mix_block", block)
 
-    blocks = placed(sized, "_source").groupBy("of_source", "total", "passes", "mix_block").agg(F.sum("_size").alias("block_size"))
-    epochs = blocks.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("passes").cast("int") - 1, F.lit(0)))))
-    order = Window.partitionBy("of_source", "mix_epoch").orderBy(F.xxhash64(F.lit(seed), "mix_epoch", "mix_block"), "mix_block")
+    blocks = placed(sized, "_source").groupBy("_of", "_total", "_passes", "mix_block").agg(F.sum("_size").alias("block_size"))
+    epochs = blocks.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("_passes").cast("int") - 1, F.lit(0)))))
+    order = Window.partitionBy("_of", "mix_epoch").orderBy(F.xxhash64(F.lit(seed), "mix_epoch", "mix_block"), "mix_block")
     before = F.coalesce(F.sum("block_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    share = F.least(F.col("passes") - F.col("mix_epoch"), F.lit(1.0))
-    turn = F.least((F.col("mix_epoch") + F.col("before") / F.greatest("total", F.lit(1))) / F.col("passes"), F.lit(1.0))
+    share = F.least(F.col("_passes") - F.col("mix_epoch"), F.lit(1.0))
+    turn = F.least((F.col("mix_epoch") + F.col("before") / F.greatest("_total", F.lit(1))) / F.col("_passes"), F.lit(1.0))
     schedule = save(epochs.withColumn("before", before)
-                    .where((F.col("before") < share * F.col("total")) | ((F.col("block_size") == 0) & (F.col("mix_epoch") == 0)))
-                    .select(F.col("of_source").alias("in_source"), F.col("mix_block").alias("in_block"), "mix_epoch", turn.alias("mix_turn")), "schedule")
-    rows = placed(base, source).join(schedule, F.col("of_source").eqNullSafe(F.col("in_source")) & (F.col("mix_block") == F.col("in_block")))
+                    .where((F.col("before") < share * F.col("_total")) | ((F.col("block_size") == 0) & (F.col("mix_epoch") == 0)))
+                    .select(F.col("_of").alias("_in"), F.col("mix_block").alias("_in_block"), "mix_epoch", turn.alias("mix_turn")), "schedule")
+    rows = placed(base, source).join(schedule, F.col("_of").eqNullSafe(F.col("_in")) & (F.col("mix_block") == F.col("_in_block")))
     return rows.select(*base.columns, *added)

@@ -7,8 +7,10 @@ A text is the set of its word shingles. Steps:
 2. Texts with equal sets are one class from here on, however many copies there are.
 3. Classes that agree in all registers of a band are put in one neighbourhood. Each class is linked to the
    smallest class of its band only, so the number of rows stays in proportion to the input.
-4. Within a neighbourhood, cut into blocks of bounded size, the likelihood of both sketches picks the
-   pairs worth checking. Their full shingle sets decide; pairs that are already connected are skipped.
+4. Within a neighbourhood the likelihood of both sketches, given the sizes of both sets, picks the
+   pairs worth checking. Their full shingle sets decide; pairs that are already connected are skipped. A large neighbourhood is
+   cut into blocks, and each block is compared within itself and with the neighbourhood's first text. Only texts that are
+   still apart from the bulk of it are then compared with every block.
 5. Components of the confirmed links give each text its class id.
 """
 
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.components import components
-from telemetra.llm.tables import save
+from telemetra.llm.tables import maybe_in, save, temporary
 from telemetra.llm.words import ODD, flat_text, mix, shingles, slices, split_words
 
 
@@ -67,15 +69,20 @@ def sketch(sets: np.ndarray, offsets: np.ndarray, count: int, base: float) -> np
     return out
 
 
-def likely_share(equal: np.ndarray, larger: np.ndarray, smaller: np.ndarray, count: int, base: float) -> np.ndarray:
-    """Jaccard similarity of two sets that best explains how many registers are equal, larger and smaller.
+def likely_share(equal: np.ndarray, larger: np.ndarray, smaller: np.ndarray, size: int, sizes: np.ndarray, base: float) -> np.ndarray:
+    """Jaccard similarity of a set of ``size`` elements and others of ``sizes`` that best explains their registers.
 
-    For sets of ``a`` and ``b`` elements outside the other and a common part, a register of the first is larger
-    with about the chance ``a / union``, and likewise for the second, so the multinomial likelihood peaks where
-    the shares match the counts. Registers that agree by rounding only are few at a fine ``base``.
+    Let ``u`` and ``v`` be the shares of both sizes in their sum. At a similarity of ``J``, a register of the first set is larger
+    with a chance of ``u - v * J``, smaller with ``v - u * J``, and equal with ``J``. The multinomial likelihood of the three counts
+    peaks at a root of a quadratic. Registers that agree by rounding only are few at a fine ``base``; they are taken off first.
     """
-    by_rounding = (base - 1) / 2 * np.minimum(larger, smaller)
-    return (equal - by_rounding) / count
+    by_rounding = np.minimum((base - 1) / 2 * np.minimum(larger, smaller), equal)
+    equal, larger, smaller = equal - by_rounding, larger + by_rounding / 2, smaller + by_rounding / 2
+    u = size / (size + sizes)
+    v = 1 - u
+    a = u * v * (equal + larger + smaller)
+    b = equal * (u * u + v * v) + larger * v * v + smaller * u * u
+    return (b - np.sqrt(np.maximum(b * b - 4 * a * equal * u * v, 0))) / (2 * a)
 
 
 def _sets(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +125,7 @@ def _forest(sketches: np.ndarray, sets: list[np.ndarray], halves: np.ndarray, ho
     when there is one half.
     """
     count = len(sets)
+    sizes = np.array([len(x) for x in sets])
     left, right = [], []
     margin = 4 * math.sqrt(how.percent / 100 * (1 - how.percent / 100) / sketches.shape[1])
     both = halves.any() and not halves.all()
@@ -127,7 +135,7 @@ def _forest(sketches: np.ndarray, sets: list[np.ndarray], halves: np.ndarray, ho
             other = other[halves[other] != halves[i]]
         one, two = sketches[i], sketches[other]
         equal, larger = (one == two).sum(1), (one > two).sum(1)
-        near = likely_share(equal, larger, len(one) - equal - larger, len(one), how.base) >= how.percent / 100 - margin
+        near = likely_share(equal, larger, len(one) - equal - larger, sizes[i], sizes[other], how.base) >= how.percent / 100 - margin
         left.append(np.full(int(near.sum()), i))
         right.append(other[near])
     a, b = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (left, right))
@@ -186,16 +194,35 @@ def _confirmed(members: DataFrame, how: NearText) -> DataFrame:
     return members.repartition("pair").sortWithinPartitions("pair", "id").mapInArrow(run, "a long, b long")
 
 
-def _block_pairs(near: DataFrame, block: int) -> DataFrame:
-    """``id``, ``pair`` and ``half``: each neighbourhood cut into blocks, each two blocks compared once."""
+def _in_blocks(near: DataFrame, block: int) -> DataFrame:
+    """``near(component, node)`` with ``blocks``, their number in the neighbourhood, and ``own``, that of the node."""
     sizes = near.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    several = F.broadcast(save(sizes.where("blocks > 1"), "blocks"))
-    placed = near.join(several, "component", "left").select(
-        "component", F.col("node").alias("id"), F.coalesce("blocks", F.lit(1)).alias("blocks")
-    ).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    return other.select("id", F.xxhash64("component", low, high).alias("pair"), (F.col("own") > F.col("other")).cast("int").alias("half"))
+    several = save(sizes.where("blocks > 1"), "blocks")
+    placed = near.join(several, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    return placed.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+
+
+def _first_pairs(placed: DataFrame) -> DataFrame:
+    """``id``, ``pair`` and ``half``: each block with the neighbourhood's first text, which is ``component``."""
+    own = F.when(F.col("node") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+    return placed.select(F.col("node").alias("id"), "component", F.explode(own).alias("at")).select(
+        "id", F.xxhash64("component", "at").alias("pair"), F.lit(0).alias("half"))
+
+
+def _other_pairs(placed: DataFrame, linked: DataFrame, block: int) -> DataFrame:
+    """The same for texts of several blocks that are still apart from the largest group: they meet all blocks."""
+    group = F.coalesce("root", "node")
+    grouped = placed.where("blocks > 1").join(linked.select(F.col("node").alias("of"), F.col("component").alias("root")), F.col("node") == F.col("of"), "left")
+    grouped = grouped.select("component", "node", "blocks", "own", group.alias("root"))
+    bulk = (grouped.groupBy("component", "root").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(F.col("component").alias("c")).agg(F.max_by("root", F.struct("n", "root")).alias("bulk")))
+    apart = save(grouped.join(bulk, (F.col("component") == F.col("c")) & (F.col("root") != F.col("bulk"))).select("component", "node", "blocks"), "apart")
+    loose = save(apart.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("loose")), "loose")
+    at = F.pmod(F.xxhash64(F.lit(1), "node"), F.col("loose")).cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    ones = apart.join(loose, "component").select("component", "node", at.alias("one"), F.explode(every).alias("two"), F.lit(0).alias("half"))
+    others = placed.join(loose, "component").select("component", "node", F.explode(F.sequence(F.lit(0), F.col("loose") - 1)).alias("one"), F.col("own").alias("two"), F.lit(1).alias("half"))
+    return ones.unionByName(others).select(F.col("node").alias("id"), F.xxhash64("component", "one", "two").alias("pair"), "half")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", how: NearText = NearText()) -> DataFrame:
@@ -212,15 +239,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     classes = save(full.groupBy(*same_set).agg(F.min("id").alias("first"), F.min_by("sketch", "id").alias("sketch")), "classes")
     firsts = classes.select(F.col("first").alias("id"), "sketch")
 
-    keys = _band_keys(firsts, how)
-    least = save(keys.groupBy("key").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "least"), "bands")
-    neighbours = components(keys.join(least, "key").select(F.col("id").alias("a"), F.col("least").alias("b")).where("a > b"))
-    near = save(neighbours, "neighbourhoods")
-
-    pairs = save(_block_pairs(near, how.block), "pairs")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    members = pairs.join(firsts, "id").join(texts, "id")
-    linked = components(_confirmed(members, how))
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = save(pairs, name)
+        wanted = maybe_in(texts, "id", pairs).where("maybe").drop("maybe")
+        return save(_confirmed(pairs.join(firsts, "id").join(wanted, "id"), how), f"{name}-links")
+
+    with temporary(docs.sparkSession):
+        keys = _band_keys(firsts, how)
+        least = save(keys.groupBy("key").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "least"), "bands")
+        near = components(keys.join(least, "key").select(F.col("id").alias("a"), F.col("least").alias("b")).where("a > b"))
+        placed = save(_in_blocks(near, how.block), "neighbourhoods")
+        links = confirmed(_first_pairs(placed), "pairs")
+        if not placed.where("blocks > 1").isEmpty():
+            links = links.unionByName(confirmed(_other_pairs(placed, components(links), how.block), "other-pairs"))
+        linked = save(components(links), "linked", keep=True)
 
     of_class = classes.join(linked, F.col("first") == F.col("node"), "left").select(
         *(F.col(c).alias(f"of_{c}") for c in same_set), F.coalesce("component", "first").alias("component"))

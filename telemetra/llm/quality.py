@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs follow the data: one quantile sketch per signal, language and source.
 
 :func:`text_signals` measures every whole text. :func:`fit_cutoffs` summarises the signals of each
-(language, source) in mergeable KLL sketches and turns their quantiles into cutoffs; groups with few
-documents take the merged sketch of their language. :func:`judge_quality` joins the cutoffs back and
+(language, source) in mergeable KLL sketches and turns their quantiles into cutoffs, blended with those of the
+merged sketch of their language: the fewer documents a group has, the more its language counts. :func:`judge_quality` joins the cutoffs back and
 gives each document its verdict.
 """
 
@@ -25,8 +25,8 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 #: Signal of a text, and how far its values may lie above their group's median before the text is
 #: an outlier: ``spreads`` times the distance from the 10 % quantile up to the median, at least ``floor``. Outliers lie
-#: above the median, so even a third of them in a group hardly widens that distance. The floor decides for marks and
-#: repeats that most texts of a group don't have at all, as such a group shows no spread.
+#: above the median, so even a third of them in a group hardly widens that distance. Most texts have no marks (:data:`MARKS`)
+#: at all, so a group allows more of them by the share of its texts that have any, times the 10 % quantile of those.
 ADAPTIVE = {
     "symbol_share": {"floor": 0.05, "spreads": 8.0},
     "dup_line_share": {"floor": 0.36, "spreads": 8.0},
@@ -36,6 +36,8 @@ ADAPTIVE = {
     "word_length": {"floor": 0.5, "spreads": 8.0},
 }
 
+MARKS = ("symbol_share", "dup_line_share", "repeat_share", "exclaim_share")
+
 
 def _measure(text: pa.Array) -> list[np.ndarray]:
     flat, offsets = flat_text(text)
@@ -103,23 +105,33 @@ def _shares() -> dict[str, Column]:
     }
 
 
-def fit_cutoffs(signals: DataFrame, min_rows: int = 200) -> DataFrame:
+def fit_cutoffs(signals: DataFrame, prior_rows: int = 200) -> DataFrame:
     """Upper cutoffs ``max_<signal>`` for each (lang, source), nulls being a group of their own.
 
-    A (lang, source) with fewer than ``min_rows`` documents uses the sketch merged over its language,
-    so a rare source is not judged by a handful of its own rows.
+    The cutoffs of a group of ``n`` documents weigh ``n / (n + prior_rows)``, those of its whole language
+    the rest, so a rare source is not judged by a handful of its own rows.
     """
-    names = list(_shares())
-    own = signals.select("lang", "source", *(v.cast("double").alias(k) for k, v in _shares().items())).groupBy(
-        "lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(k).alias(k) for k in names))
-    whole = own.groupBy(F.col("lang").alias("of_lang")).agg(*(F.kll_merge_agg_double(k).alias(f"all_{k}") for k in names))
+    shares = {k: v.cast("double") for k, v in _shares().items()}
+    valued = signals.select("lang", "source", *(v.alias(k) for k, v in shares.items()))
+    marked = {k: F.when(F.col(k) > 0, F.col(k)) for k in MARKS}
+    own = valued.groupBy("lang", "source").agg(
+        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(k).alias(k) for k in shares),
+        *(F.kll_sketch_agg_double(v).alias(f"some_{k}") for k, v in marked.items()), *(F.count(v).alias(f"n_{k}") for k, v in marked.items()))
+    whole = own.groupBy(F.col("lang").alias("of_lang")).agg(
+        F.sum("n").alias("all_n"), *(F.kll_merge_agg_double(k).alias(f"all_{k}") for k in shares),
+        *(F.kll_merge_agg_double(f"some_{k}").alias(f"all_some_{k}") for k in marked), *(F.sum(f"n_{k}").alias(f"all_n_{k}") for k in marked))
+
+    def cutoff(k: str, of: str) -> Column:
+        lower, half = (F.kll_sketch_get_quantile_double(f"{of}{k}", F.lit(q)) for q in (0.1, 0.5))
+        usual = half + F.greatest(F.lit(ADAPTIVE[k]["floor"]), (half - lower) * ADAPTIVE[k]["spreads"])
+        if k not in MARKS:
+            return usual
+        some = F.kll_sketch_get_quantile_double(f"{of}some_{k}", F.lit(0.1))
+        return usual + F.when(F.col(f"{of}n_{k}") > 0, some * F.col(f"{of}n_{k}") / F.col(f"{of}n")).otherwise(0.0)
+
+    weight = F.col("n") / (F.col("n") + prior_rows)
     both = own.join(whole, F.col("lang").eqNullSafe(F.col("of_lang")))
-    cutoffs = []
-    for k, rule in ADAPTIVE.items():
-        sketch = F.when(F.col("n") >= min_rows, F.col(k)).otherwise(F.col(f"all_{k}"))
-        lower, half = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
-        cutoffs.append((half + F.greatest(F.lit(rule["floor"]), (half - lower) * rule["spreads"])).alias(f"max_{k}"))
-    return both.select("lang", "source", *cutoffs)
+    return both.select("lang", "source", *((weight * cutoff(k, "") + (1 - weight) * cutoff(k, "all_")).alias(f"max_{k}") for k in shares))
 
 
 def judge_quality(signals: DataFrame, cutoffs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
@@ -127,9 +139,11 @@ def judge_quality(signals: DataFrame, cutoffs: DataFrame, min_words: int = 50, m
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` percent of them
     repeated. ``kept`` also asks that no signal lies above the cutoff of the document's group.
+    Input columns with the names of added ones are replaced.
     """
+    signals = signals.drop("base_failed", "failed_rules", "kept")
     limits = cutoffs.withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
-    joined = signals.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("of_lang"))
+    joined = signals.join(limits, F.col("lang").eqNullSafe(F.col("of_lang"))
                           & F.col("source").eqNullSafe(F.col("of_source")), "left")
     failed = F.filter(F.array(*(F.when(v > F.col(f"max_{k}"), F.lit(k)) for k, v in _shares().items())), lambda x: x.isNotNull())
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))

@@ -36,7 +36,9 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text signals of every document and whether the rules of its language and source keep it."""
     signals = save(text_signals(read(spark, source_dir, "documents").select("doc_id", "lang", "source", "text")), "signals")
-    return judge_quality(signals, save(fit_cutoffs(signals), "cutoffs"))
+    judged = judge_quality(signals, save(fit_cutoffs(signals), "cutoffs"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def packed_batches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,14 +31,13 @@ class Rule(NamedTuple):
     least: int = 1
 
 
-#: A private key from its BEGIN line to its END line; without one, to the end of its headers and base64 lines. Line ends may
-#: be escaped (``\\n``), and lines indented or quoted.
+#: A private key: its BEGIN line, headers, base64 lines and, where it comes next, its END line. Other text between a BEGIN and an
+#: END line is no key. Line ends may be escaped (``\\n``), and lines indented or quoted.
 KEY_NAME = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
 KEY_GAP = r"(?:\\[nrt]|[^A-Za-z0-9+/=\\]){1,16}"
 PRIVATE_KEY = (
-    rf"-----BEGIN {KEY_NAME}(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*-----END {KEY_NAME}"
-    rf"|(?:{KEY_GAP}[A-Z][A-Za-z-]*:\x20[^\n\\]*)*(?:{KEY_GAP}[A-Za-z0-9+/]{{16,}}={{0,2}})+"
-    rf"(?:{KEY_GAP}[A-Za-z0-9+/]+(?:=+|(?![^\n\r\\\"'])))?(?:{KEY_GAP}=[A-Za-z0-9+/]{{4}})?|)")
+    rf"-----BEGIN {KEY_NAME}(?:(?:{KEY_GAP}[A-Z][A-Za-z-]*:\x20[^\n\\]*)*(?:{KEY_GAP}[A-Za-z0-9+/]{{16,}}={{0,2}})+"
+    rf"(?:{KEY_GAP}[A-Za-z0-9+/]+(?:=+|(?![^\n\r\\\"'])))?(?:{KEY_GAP}=[A-Za-z0-9+/]{{4}})?)?(?:{KEY_GAP}?-----END {KEY_NAME})?")
 
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),

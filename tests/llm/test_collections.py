@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_one_of_each
+from corpus_pipeline import keep_good_texts, keep_one_of_each
 from telemetra.llm import queries as Q
 from telemetra.llm.components import components
 from telemetra.llm.mixing import entropy, fit_exponent, mix_sources, repetition, weights_at
@@ -268,3 +268,25 @@ def test_batches_hold_every_text_within_the_budget(spark, small, odd_docs):
             assert len({r["padded_length"] for r in x}) == 1 and sorted(r["slot"] for r in x) == list(range(len(x)))
             assert all(r["n_tokens"] <= r["padded_length"] for r in x) and (len(x) == 1 or len(x) * x[0]["padded_length"] <= 4096)
     assert pack_batches(odd_docs.limit(0)).count() == 0
+
+
+def test_mix_takes_any_column_name_and_reports_targets_out_of_reach(spark):
+    names = ["total", "passes", "blocks", "of_source", "mix_block"]
+    docs = spark.createDataFrame([(i, "abc"[i % 7 // 3], "one two " * (i % 5 + 1), *(f"{n}{i}" for n in names)) for i in range(200)],
+                                 f"doc_id long, source string, text string, {', '.join(f'{n} string' for n in names)}")
+    rows = mix_sources(docs).collect()
+    assert {r["doc_id"] for r in rows} == set(range(200)) and all(r["total"] == f"total{r['doc_id']}" for r in rows)
+    sizes = [900.0, 90.0, 10.0]
+    assert abs(entropy(weights_at(sizes, fit_exponent(sizes, target_entropy=0.01))) - 0.01) < 1e-6
+    for how in ({"max_repetition": 1.5, "budget": 5000.0}, {"target_entropy": 0.01, "max_repetition": 1.5}):
+        with pytest.raises(ValueError, match="passes"):
+            fit_exponent(sizes, **how)
+    with pytest.raises(ValueError, match="entropy"):
+        fit_exponent([5.0, 5.0], target_entropy=0.1)
+
+
+def test_quality_stage_keeps_own_columns(spark):
+    good = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(90))
+    docs = spark.createDataFrame([(i, good, "en", "a", -i, f"k{i}") for i in range(20)], "doc_id long, text string, lang string, source string, n_words long, kept string")
+    kept = keep_good_texts(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect())) and kept.columns == docs.columns

@@ -162,6 +162,8 @@ def test_no_part_of_a_private_key_survives(spark):
     assert {r["text"] for r in found} == {"before [private_key]\nand some words after"}
     alone = "-----BEGIN PRIVATE KEY----- starts a key.\nIts body follows."
     assert mask_secrets(spark.createDataFrame([(1, alone)], "doc_id long, text string")).first()["text"] == "[private_key] starts a key.\nIts body follows."
+    apart = alone + "\n" + "Prose between the two lines is kept. " * 200 + "-----END PRIVATE KEY-----"
+    assert mask_secrets(spark.createDataFrame([(1, apart)], "doc_id long, text string")).first()["text"] == apart.replace("-----BEGIN PRIVATE KEY-----", "[private_key]")
 
 
 def test_masked_texts_keep_rows_and_hold_no_secret(spark, odd_docs):
@@ -170,3 +172,15 @@ def test_masked_texts_keep_rows_and_hold_no_secret(spark, odd_docs):
     assert [r["text"] for r in masked.orderBy("doc_id").collect()][5] == "é😀 [assign]' fin"
     assert masked.columns == made_up.columns and sum(len(r["spans"]) for r in find_secrets(masked).collect()) == 0
     assert mask_secrets(odd_docs).exceptAll(odd_docs).count() == 0
+
+
+def test_cutoffs_follow_their_source(spark):
+    rows = []
+    for source, often, length in (("plain", 40, 4), ("lively", 3, 6)):
+        for i in range(400):
+            words = [("w" * length) + chr(97 + (i + k) % 26) + chr(97 + k % 23) for k in range(60)]
+            mark = i % often == 0
+            text = " ".join(words) + (" # ! " + " ".join(words[:6]) + "\nsame line\nsame line\nX Y Z" if mark else "") + " Q" * (i % 4 + (length == 6))
+            rows.append((i, text, "en", source))
+    cutoffs = {r["source"]: r for r in fit_cutoffs(text_signals(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))).collect()}
+    assert all(abs(cutoffs["plain"][c] - cutoffs["lively"][c]) > 1e-6 for c in cutoffs["plain"].asDict() if c.startswith("max_"))
