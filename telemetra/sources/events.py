@@ -100,16 +100,15 @@ def sensor_values(sensor_map: Column, aliases: dict[str, str] | None = None) ->
     return out
 
 
-def _with_sensor_map(records: DataFrame) -> DataFrame:
+def _with_sensor_map(ev: DataFrame) -> DataFrame:
     """Decoded records with a non-empty ``sensor_data`` object, parsed once into ``_sensor``."""
-    ev = parse_event_records(records)
     sensor = only_parsed(json_map(F.col("sensor_json")), lambda m: F.coalesce(F.size(m) > 0, F.lit(False)))
     return ev.select("*", sensor.alias("_sensor"))
 
 
 def extract_sensor_readings(records: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """One row of sensor values per decoded record with a non-empty ``sensor_data``."""
-    return _with_sensor_map(records).select(
+    return _with_sensor_map(parse_event_records(records)).select(
         "partition", "offset", "vehicle_id", F.col("event_ts").alias("ts"),
         *sensor_values(F.col("_sensor"), aliases),
     )
@@ -117,7 +116,12 @@ def extract_sensor_readings(records: DataFrame, aliases: dict[str, str] | None =
 
 def sensor_readings_with_order(records: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """Sensor readings plus the record order needed to merge them into points."""
-    return _with_sensor_map(records).select(
+    return ordered_sensor_readings(parse_event_records(records), aliases)
+
+
+def ordered_sensor_readings(ev: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+    """:func:`sensor_readings_with_order` of records that :func:`parse_event_records` has decoded."""
+    return _with_sensor_map(ev).select(
         "vehicle_id", F.col("event_ts").alias("ts"),
         record_order("record_ts").alias("ord"),
         *sensor_values(F.col("_sensor"), aliases),
@@ -157,8 +161,12 @@ def media_object_key(media_type: Column, vehicle_id: Column, event_ts: Column, e
 
 def media_documents_with_order(records: DataFrame) -> DataFrame:
     """Media documents keyed by object key, with the record order that decides overwrites."""
-    docs = media_blocks(parse_event_records(records))
-    return docs.select(
+    return ordered_media_documents(parse_event_records(records))
+
+
+def ordered_media_documents(ev: DataFrame) -> DataFrame:
+    """:func:`media_documents_with_order` of records that :func:`parse_event_records` has decoded."""
+    return media_blocks(ev).select(
         media_object_key(F.col("media_type"), F.col("vehicle_id"), F.col("event_ts"), F.col("event_id")).alias("object_key"),
         "media_type", "vehicle_id", "event_id", "event_ts", "scenario", "payload",
         F.to_date("event_ts").alias("event_date"),
@@ -268,12 +276,11 @@ def event_quality(records: DataFrame, scenarios=KNOWN_SCENARIOS) -> DataFrame:
     event times taken from the record, unknown scenario spellings and empty
     sensor or media blocks. One aggregate pass, combined map-side.
     """
-    env = parse_object(F.col("value"), ENVELOPE_SCHEMA)
-    r = records.select("value", env.alias("_env"))
+    checked = allow_repeated_keys(records).select("value", is_json(F.col("value")).alias("_json"))
+    r = checked.select("value", "_json", parse_object(F.when(F.col("_json"), F.col("value")), ENVELOPE_SCHEMA).alias("_env"))
     ok = parsed_ok(F.col("_env"))
-    has_text = F.col("value").isNotNull() & (F.trim(F.col("value")) != "")
-    # Only records that failed to parse as an object are checked for being other JSON.
-    other_json = F.when(~ok & has_text, F.try_parse_json(F.col("value")).isNotNull())
+    has_text = F.coalesce(F.col("value").rlike(r"\S"), F.lit(False))
+    other_json = F.col("_json")
     parsed_ts = parse_iso_utc(F.col("_env.timestamp"))
     measures = [
         ("records", F.lit(True)),

@@ -98,19 +98,13 @@ class VersionedSnapshot:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self, sub: str) -> list[int]:
-        out = []
-        for name in list_children(self.spark, f"{self.root}/{sub}"):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{sub}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
     def current_state(self) -> dict | None:
-        versions = self._versions("state")
-        if not versions:
-            return None
-        rows = self.spark.read.schema("state string").json(f"{self.root}/state/v={versions[-1]}").collect()
-        return json.loads(rows[0]["state"]) if rows else None
+        names = [n for n in list_children(self.spark, f"{self.root}/state") if n.startswith("v=")]
+        for version in sorted((int(n[2:]) for n in names), reverse=True):
+            path = f"{self.root}/state/v={version}"
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
+                return json.loads(self.spark.read.schema("state string").json(path).first()["state"])
+        return None
 
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/data/v={version}")
