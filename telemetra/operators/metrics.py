@@ -1,10 +1,9 @@
 """Metric evaluation over scraped samples: instant vectors, counter rates,
 linear forecasts and ratios, evaluated at every tick of an evaluation grid.
 
-Each sample only touches the few ticks whose lookback covers it, so the work
-per tick is a hash aggregate keyed by ``(series, tick)`` (map-side combined;
-no window over a whole series and no range join). The six-hour forecast uses
-per-minute partial sums and a sliding sum over one row per series and minute.
+Samples are read once and summed up per series and grid step: the latest sample, first and last value with the counter
+resets between them, or the sums of a line fit. A tick combines the summaries of the steps in its range. So no
+sample is copied to the ticks that it affects, and windows hold one row per series and step.
 """
 
 from __future__ import annotations
@@ -50,15 +49,27 @@ def parse_samples(raw: DataFrame) -> DataFrame:
     ).withColumn("series", series_name(F.col("metric"), F.col("labels")))
 
 
-def _covered_ticks(ts: Column, lookback_seconds: int, grid: EvalGrid) -> Column:
-    """Indices ``k`` of ticks ``t`` with ``t - lookback < ts <= t``, clipped to the grid."""
-    step = grid.step_seconds * 1_000_000
-    rel = F.unix_micros(ts) - grid.start_us()
-    first = F.greatest(F.ceil(rel / F.lit(step)).cast("bigint"), F.lit(0).cast("bigint"))
-    last = F.least(
-        (F.ceil((rel + F.lit(lookback_seconds * 1_000_000)) / F.lit(step)) - 1).cast("bigint"), grid.last_index()
-    )
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+def _step(ts: Column, grid: EvalGrid) -> Column:
+    """Index ``k`` of the first tick at or after ``ts``: that of the step ``(tick - step, tick]``."""
+    return F.ceil((F.unix_micros(ts) - grid.start_us()) / F.lit(grid.step_seconds * 1_000_000)).cast("bigint")
+
+
+def _steps_of(range_seconds: int, grid: EvalGrid) -> int:
+    if range_seconds <= 0 or range_seconds % grid.step_seconds:
+        raise ValueError(f"a range of {range_seconds} s is no multiple of the grid step of {grid.step_seconds} s")
+    return range_seconds // grid.step_seconds
+
+
+def _near_grid(samples: DataFrame, steps: int, grid: EvalGrid) -> DataFrame:
+    """Samples within the ``steps`` before some tick, with their step ``_k``."""
+    return samples.withColumn("_k", _step(F.col("ts"), grid)).where((F.col("_k") > -steps) & (F.col("_k") <= grid.last_index()))
+
+
+def _until_next(steps: int, grid: EvalGrid) -> Column:
+    """The ticks at which a step's row is its series' latest within ``steps``."""
+    following = F.lead("_k").over(Window.partitionBy("series").orderBy("_k"))
+    last = F.least(F.coalesce(following - 1, grid.last_index()), F.col("_k") + F.lit(steps - 1), grid.last_index())
+    return F.sequence(F.col("_k"), F.greatest(last, F.col("_k")))
 
 
 def instant_vector(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, lookback_seconds: int = 300) -> DataFrame:
@@ -66,63 +77,52 @@ def instant_vector(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, lookback_s
 
     Output keeps ``labels`` for later label arithmetic.
     """
-    exploded = samples.select(
-        "series", "metric", "labels", "ts", "value",
-        F.explode(_covered_ticks(F.col("ts"), lookback_seconds, grid)).alias("_k"),
-    )
-    latest = exploded.groupBy("series", "_k").agg(
+    steps = _steps_of(lookback_seconds, grid)
+    latest = _near_grid(samples, steps, grid).groupBy("series", "_k").agg(
         F.max_by(F.struct("ts", "value", "metric", "labels"), F.col("ts")).alias("s")
     )
-    return latest.select(
+    at = latest.withColumn("_ticks", _until_next(steps, grid)).select("series", "s", F.explode("_ticks").alias("_k")).where("_k >= 0")
+    return at.select(
         grid.tick(F.col("_k")).alias("tick"), "series",
         F.col("s.metric").alias("metric"), F.col("s.ts").alias("sample_ts"), F.col("s.value").alias("value"),
         F.col("s.labels").alias("labels"),
     )
 
 
-def _distinct_with_previous(samples: DataFrame, lookback_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
-    """Drop copied samples and attach each sample's predecessor when it lies within ``lookback_seconds``.
+def _step_samples(samples: DataFrame, steps: int, grid: EvalGrid) -> DataFrame:
+    """``series``, ``_k``, ``labels`` and ``s``, the step's samples in order of time; copied samples count once."""
+    return _near_grid(samples, steps, grid).groupBy("series", "_k").agg(
+        F.any_value("labels").alias("labels"), F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("s"))
 
-    The window runs per series *and* hour, so a very long or very dense series
-    is split over many tasks. Samples in the last ``lookback_seconds`` of an hour
-    are also placed in the next hour's partition, so a predecessor that can
-    matter is always found; older predecessors are never needed by a range of
-    that length.
-    """
-    width = bucket_seconds * 1_000_000
-    us = F.unix_micros(F.col("ts"))
-    home = F.floor(us / F.lit(width)).cast("bigint")
-    near_end = us >= (home + 1) * F.lit(width) - F.lit(lookback_seconds * 1_000_000)
-    placed = F.when(F.lit(lookback_seconds > 0) & near_end, F.array(home, home + 1)).otherwise(F.array(home))
-    s = samples.select("*", F.explode(placed).alias("_b")).withColumn("_home", F.col("_b") == home)
-    w = Window.partitionBy("series", "_b").orderBy("ts")
-    s = s.withColumn("_prev_ts", F.lag("ts").over(w))
-    s = s.where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts")))
-    s = s.withColumn("_prev_ts", F.lag("ts").over(w)).withColumn("_prev_v", F.lag("value").over(w))
-    return s.where("_home").drop("_b", "_home")
+
+def _with_gaps(summaries: DataFrame, steps: int, grid: EvalGrid) -> DataFrame:
+    """``summaries`` and a row of nulls for each tick without one of its own but with some in the ``steps`` before."""
+    kept = [c for c in summaries.columns if c not in ("series", "labels", "_k")]
+    wide = summaries.withColumn("_ticks", _until_next(steps, grid)).withColumnRenamed("_k", "_own").withColumn("_k", F.explode("_ticks"))
+    return wide.select("series", "labels", "_k", *(F.when(F.col("_k") == F.col("_own"), F.col(c)).alias(c) for c in kept))
 
 
 def counter_rate(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_seconds: int = 300) -> DataFrame:
     """Per-second counter increase over ``(t - range, t]`` with reset correction and
     edge extrapolation; fewer than two samples give no row."""
-    s = _distinct_with_previous(samples, range_seconds)
-    x = s.select(
-        "series", "labels", "ts", "value", "_prev_ts", "_prev_v",
-        F.explode(_covered_ticks(F.col("ts"), range_seconds, grid)).alias("_k"),
-    ).withColumn("_t", grid.tick(F.col("_k")))
-    window_start_us = F.unix_micros(F.col("_t")) - F.lit(range_seconds * 1_000_000)
-    reset = F.when(
-        (F.col("value") < F.col("_prev_v")) & (F.unix_micros(F.col("_prev_ts")) > window_start_us), F.col("_prev_v")
-    )
-    g = x.groupBy("series", "_k").agg(
-        F.first("labels").alias("labels"),
-        F.count(F.lit(1)).alias("n"),
-        F.min_by("value", "ts").alias("first_v"),
-        F.max_by("value", "ts").alias("last_v"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.coalesce(F.sum(reset), F.lit(0.0)).alias("resets"),
-    ).where(F.col("n") >= 2)
+    steps = _steps_of(range_seconds, grid)
+    size = F.size("s")
+    drops = F.zip_with(F.slice("s", F.lit(1), size - 1), F.slice("s", F.lit(2), size - 1),
+                       lambda a, b: F.when(b["value"] < a["value"], a["value"]).otherwise(F.lit(0.0)))
+    first, last = F.element_at("s", 1), F.element_at("s", -1)
+    summary = _step_samples(samples, steps, grid).select(
+        "series", "labels", "_k", size.cast("bigint").alias("n"), first.alias("first"), last.alias("last"),
+        F.aggregate(drops, F.lit(0.0), lambda a, b: a + b).alias("inside"))
+    before = F.lag("last").over(Window.partitionBy("series").orderBy("_k"))
+    # A reset between two steps counts with the later one, and not where the range begins with that step.
+    summary = summary.withColumn("between", F.when(F.col("first.value") < before["value"], before["value"]).otherwise(F.lit(0.0)))
+    w = Window.partitionBy("series").orderBy("_k").rangeBetween(-(steps - 1), 0)
+    g = _with_gaps(summary, steps, grid).select(
+        "series", "labels", "_k", F.sum("n").over(w).alias("n"), F.min("first").over(w).alias("_first"), F.max("last").over(w).alias("_last"),
+        (F.sum(F.col("inside") + F.col("between")).over(w) - F.first("between", ignorenulls=True).over(w)).alias("resets"),
+    ).where((F.col("_k") >= 0) & (F.col("n") >= 2)).select(
+        "series", "labels", "_k", "n", "resets", F.col("_first.value").alias("first_v"), F.col("_last.value").alias("last_v"),
+        F.col("_first.ts").alias("first_ts"), F.col("_last.ts").alias("last_ts"))
     t = grid.tick(F.col("_k"))
     def sec(a, b):
         return (F.unix_micros(a) - F.unix_micros(b)).cast("double") / F.lit(1e6)
@@ -156,35 +156,21 @@ def linear_forecast(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_sec
     Samples are summed per series and grid step (``n, Σu, Σy, Σu², Σuy`` with ``u``
     the time since the grid start), a sliding sum over the previous ``range`` of
     steps gives each tick's totals, and the fit is re-centred on the tick so that
-    ``x = ts - t``. Work is one row per series and step, independent of how many
-    ticks a sample falls into.
+    ``x = ts - t``.
     """
-    step_s = grid.step_seconds
-    n_steps = range_seconds // step_s
-    s = _distinct_with_previous(samples, 0)
-    rel_us = F.unix_micros(F.col("ts")) - grid.start_us()
-    k = F.ceil(rel_us / F.lit(step_s * 1_000_000)).cast("bigint")
-    u = rel_us.cast("double") / F.lit(1e6)
-    y = F.col("value")
-    buckets = s.groupBy("series", k.alias("_k")).agg(
-        F.first("labels").alias("labels"),
-        F.count(F.lit(1)).alias("n"), F.sum(u).alias("su"), F.sum(y).alias("sy"),
-        F.sum(u * u).alias("suu"), F.sum(u * y).alias("suy"),
-    )
-    # Every grid tick of every series needs a row, even without a sample in its step.
-    series = buckets.groupBy("series").agg(F.first("labels").alias("labels"))
-    ticks = series.select("series", "labels", F.explode(F.sequence(F.lit(0).cast("bigint"), grid.last_index())).alias("_k"))
-    zero = F.lit(0.0)
-    grid_rows = ticks.select("series", "labels", "_k", F.lit(0).cast("bigint").alias("n"),
-                             zero.alias("su"), zero.alias("sy"), zero.alias("suu"), zero.alias("suy"))
-    rows = buckets.unionByName(grid_rows).groupBy("series", "_k").agg(
-        F.first("labels").alias("labels"), F.sum("n").alias("n"), F.sum("su").alias("su"), F.sum("sy").alias("sy"),
-        F.sum("suu").alias("suu"), F.sum("suy").alias("suy"),
-    )
-    w = Window.partitionBy("series").orderBy("_k").rangeBetween(-(n_steps - 1), 0)
-    tot = rows.select(
+    step_s, steps = grid.step_seconds, _steps_of(range_seconds, grid)
+
+    def total(of) -> Column:
+        return F.aggregate(F.transform("s", lambda x: of((F.unix_micros(x["ts"]) - grid.start_us()).cast("double") / F.lit(1e6), x["value"])),
+                           F.lit(0.0), lambda a, b: a + b)
+
+    buckets = _step_samples(samples, steps, grid).select(
+        "series", "labels", "_k", F.size("s").cast("bigint").alias("n"), total(lambda u, y: u).alias("su"), total(lambda u, y: y).alias("sy"),
+        total(lambda u, y: u * u).alias("suu"), total(lambda u, y: u * y).alias("suy"))
+    w = Window.partitionBy("series").orderBy("_k").rangeBetween(-(steps - 1), 0)
+    tot = _with_gaps(buckets, steps, grid).select(
         "series", "labels", "_k", *[F.sum(c).over(w).alias(c) for c in ("n", "su", "sy", "suu", "suy")]
-    ).where((F.col("_k") >= 0) & (F.col("_k") <= grid.last_index()) & (F.col("n") >= 2))
+    ).where((F.col("_k") >= 0) & (F.col("n") >= 2))
     d = (F.col("_k") * F.lit(step_s)).cast("double")
     n = F.col("n").cast("double")
     sx = F.col("su") - n * d
