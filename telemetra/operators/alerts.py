@@ -110,6 +110,30 @@ def threshold_breaches(values: dict[str, DataFrame], rules=EXPORTED_RULES) -> Da
     return out
 
 
+def with_failures(breaches: DataFrame, failed: Column) -> DataFrame:
+    """``breaches`` as they are when no rule can be evaluated at the ticks in the array ``failed``, with a flag ``failed``.
+
+    A rule that fails has no value, and its condition counts as true for every series that it saw at an earlier tick.
+    """
+    seen = breaches.where(~F.coalesce(F.array_contains(failed, F.col("tick")), F.lit(False)))
+    firsts = seen.groupBy("rule", "series").agg(F.min("tick").alias("_first"), F.any_value("labels").alias("labels"))
+    lost = firsts.select("rule", "series", "labels", F.explode(F.array_distinct(failed)).alias("tick"), "_first").where("tick > _first").select(
+        "rule", "tick", "series", F.lit(None).cast("double").alias("value"), F.lit(True).alias("condition"), "labels", F.lit(True).alias("failed"))
+    return seen.select("rule", "tick", "series", "value", "condition", "labels", F.lit(False).alias("failed")).unionByName(lost)
+
+
+def failure_incidents(evaluated: DataFrame, found: DataFrame) -> DataFrame:
+    """Those of the incidents ``found`` whose span holds a failed evaluation, with their failed and their breaching ticks.
+
+    evaluated: the result of :func:`with_failures` from which the incidents come. A span lasts from ``pending_since`` up to
+    ``resolved_at``, or to the last tick. Without any breaching tick the failure alone caused the alert.
+    """
+    keys = ["rule", "series", "pending_since", "started_at", "resolved_at"]
+    inside = (F.col("tick") >= F.col("pending_since")) & (F.col("resolved_at").isNull() | (F.col("tick") < F.col("resolved_at")))
+    counted = found.select(*keys).join(evaluated.where("condition").select("rule", "series", "tick", "failed"), ["rule", "series"]).where(inside)
+    return counted.groupBy(*keys).agg(F.count_if("failed").alias("failed_ticks"), F.count_if(~F.col("failed")).alias("breach_ticks")).where("failed_ticks > 0")
+
+
 def _rule_param(rules, attr: str) -> Column:
     expr = None
     for r in rules:

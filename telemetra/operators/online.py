@@ -4,12 +4,13 @@ The snapshot is a plain table ``(view, vehicle_id, event_timestamp, features...)
 with one row per view and entity. A run merges the rows that arrived since the
 stored high-water mark into the current snapshot with one grouped ``max_by``
 (newest time wins, a newer run wins ties), writes it as a new version and only
-then advances the mark.
+then advances the mark. The rows of a version lie in folders by a hash of the vehicle, so a lookup opens
+only those of the vehicles that it asks for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.timefmt import utc_instant
@@ -18,6 +19,23 @@ from telemetra.operators.features import ALL_FEATURES, FEATURE_TYPES, VIEWS
 from telemetra.sources.store import VersionedSnapshot
 
 SNAPSHOT_COLUMNS = ["view", "vehicle_id", "event_timestamp", *ALL_FEATURES]
+BUCKETS = 16
+
+
+def bucket_of(vehicle_id: str = "vehicle_id") -> Column:
+    """The folder of a vehicle's snapshot rows."""
+    return F.pmod(F.xxhash64(vehicle_id), F.lit(BUCKETS)).cast("int")
+
+
+def commit_snapshot(store: VersionedSnapshot, snapshot: DataFrame, state: dict) -> int:
+    """Store ``snapshot`` as the next version, in buckets of vehicles."""
+    return store.commit(snapshot.withColumn("bucket", bucket_of()).hint("rebalance", "bucket"), state, ("bucket",))
+
+
+def snapshot_rows_of(keys: DataFrame, store: VersionedSnapshot, version: int) -> DataFrame:
+    """The snapshot rows in the buckets of the vehicles in ``keys``; the other folders are not opened."""
+    wanted = [r[0] for r in keys.select(bucket_of()).distinct().collect()]
+    return store.read(version).where(F.col("bucket").isin(wanted)).select(*SNAPSHOT_COLUMNS)
 
 
 def wide_view_rows(views: dict[str, DataFrame]) -> DataFrame:
@@ -52,8 +70,7 @@ def materialize_online(spark: SparkSession, views: dict[str, DataFrame], store_r
     store = VersionedSnapshot(spark, store_root)
     state = None if full_refresh else store.current_state()
     if state and utc_instant(end_date) < utc_instant(state["mark"]):
-        earlier = wide_view_rows(views).where(F.col("event_timestamp") <= F.lit(end_date).cast("timestamp"))
-        return latest_per_entity(earlier, ["view", "vehicle_id"], ["event_timestamp"]).select(*SNAPSHOT_COLUMNS)
+        return snapshot_at(views, end_date)
     run = (state["version"] + 1) if state else 1
     end = F.lit(end_date).cast("timestamp")
     rows = wide_view_rows(views).where(F.col("event_timestamp").isNotNull() & (F.col("event_timestamp") <= end))
@@ -64,14 +81,20 @@ def materialize_online(spark: SparkSession, views: dict[str, DataFrame], store_r
     if state:
         rows = store.read(state["version"]).select(*SNAPSHOT_COLUMNS, "_run").unionByName(rows)
     merged = latest_per_entity(rows, ["view", "vehicle_id"], ["event_timestamp", "_run"])
-    version = store.commit(merged, {"mark": end_date, "end_date": end_date})
+    version = commit_snapshot(store, merged, {"mark": end_date, "end_date": end_date})
     return store.read(version).select(*SNAPSHOT_COLUMNS)
 
 
-def online_features(snapshot: DataFrame) -> DataFrame:
+def snapshot_at(views: dict[str, DataFrame], end_date: str) -> DataFrame:
+    """The newest row per view and vehicle up to ``end_date``, without any store."""
+    known = wide_view_rows(views).where(F.col("event_timestamp") <= F.lit(end_date).cast("timestamp"))
+    return latest_per_entity(known, ["view", "vehicle_id"], ["event_timestamp"]).select(*SNAPSHOT_COLUMNS)
+
+
+def online_features(snapshot: DataFrame, keys: tuple[str, ...] = ("vehicle_id",)) -> DataFrame:
     """One row per entity with each feature from its own view's snapshot row."""
     owner = {f: v.name for v in VIEWS for f in v.feature_names}
-    return snapshot.groupBy("vehicle_id").agg(
+    return snapshot.groupBy(*keys).agg(
         *[F.first(F.when(F.col("view") == owner[f], F.col(f)), ignorenulls=True).alias(f) for f in ALL_FEATURES]
     )
 
@@ -102,16 +125,18 @@ def predict_risk(snapshot: DataFrame, keys: DataFrame | None = None) -> DataFram
     online = online_features(snapshot)
     if keys is not None:
         online = keys.select("vehicle_id").distinct().join(online, "vehicle_id", "left")
-    inputs = {
-        f: F.coalesce(F.col(f), F.lit(d).cast(FEATURE_TYPES[f])).alias(f) for f, d in SERVING_DEFAULTS.items()
-    }
-    scored = online.select("vehicle_id", *inputs.values())
-    score = risk_score({f: F.col(f) for f in SERVING_DEFAULTS})
-    return scored.withColumn("_score", score).select(
-        "vehicle_id", *SERVING_DEFAULTS.keys(),
-        F.round(F.col("_score"), 4).alias("risk_score"),
-        risk_level(F.col("_score")).alias("risk_level"),
-    )
+    return with_risk(online.select("vehicle_id", *(v.alias(f) for f, v in serving_inputs().items())))
+
+
+def serving_inputs() -> dict[str, Column]:
+    """The five scoring inputs: a vehicle's online value, else its serving default."""
+    return {f: F.coalesce(F.col(f), F.lit(d).cast(FEATURE_TYPES[f])) for f, d in SERVING_DEFAULTS.items()}
+
+
+def with_risk(online: DataFrame) -> DataFrame:
+    """``online`` with ``risk_score``, rounded half-up to 4 places, and ``risk_level``, from the unrounded score."""
+    scored = online.withColumn("_score", risk_score(serving_inputs()))
+    return scored.select(*online.columns, F.round("_score", 4).alias("risk_score"), risk_level(F.col("_score")).alias("risk_level"))
 
 
 def feature_freshness(views: dict[str, DataFrame], snapshot: DataFrame, as_of: str, lookback_hours: int = 24) -> DataFrame:

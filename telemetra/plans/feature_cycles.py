@@ -16,9 +16,11 @@ from telemetra.operators.online import materialize_online
 from telemetra.plans import feature_store as FS
 from telemetra.plans.vehicle_data import vehicle_records
 from telemetra.session import source_tag, work_dir
-from telemetra.sources.events import KNOWN_SCENARIOS, decode_events
+from telemetra.sources.events import KNOWN_SCENARIOS, decode_events, sensor_readings_with_order
+from telemetra.sources.media import scan_media_documents
 from telemetra.sources.store import VersionedSnapshot
-from telemetra.sources.tables import read_table
+from telemetra.sources.tables import read_table, stream_table
+from telemetra.streaming.online import score_stream
 
 KEYS = ["vehicle_id", "event_timestamp"]
 
@@ -48,17 +50,16 @@ def count_changes(new: DataFrame, stored: DataFrame, view: FeatureView) -> tuple
     return found[0], found[1]
 
 
-def refresh_features(spark: SparkSession, records: DataFrame, objects: DataFrame, root: str, run_at: str,
+def refresh_features(spark: SparkSession, readings: DataFrame, docs: DataFrame, root: str, run_at: str,
                      lookback_hours: int = FS.DEFAULT_LOOKBACK_HOURS) -> list[tuple]:
-    """One daily cycle at ``run_at`` over the data that had arrived by then.
+    """One daily cycle at ``run_at`` over the decoded readings and media documents that had arrived by then.
 
     The feature tables below ``root`` are rebuilt for the lookback window, then rows newer than the stored mark
     go to the online snapshot. The mark moves only when all of that succeeded, so a failed run can be repeated.
     Returns ``(run_at, view, rows added, rows changed, rows stored, vehicles online)`` per view.
     """
     now = F.lit(run_at).cast("timestamp")
-    views = FS.views_of(records.where(F.col("timestamp") < now), objects.where(F.col("modificationTime") < now),
-                        run_at, lookback_hours)
+    views = FS.views_from(readings.where(F.col("ord.t") < now), docs.where(F.col("modificationTime") < now), run_at, lookback_hours)
     views = {name: FS.materialize(rows) for name, rows in views.items()}
     tables, online = f"{root}/tables", f"{root}/online"
     oldest = (utc_instant(run_at) - dt.timedelta(hours=lookback_hours, seconds=10)).isoformat()
@@ -76,18 +77,54 @@ def daily_feature_refresh_job(spark: SparkSession, source_dir: str, first: str =
                               last: str = "2026-04-06T00:00:00Z", store_root: str | None = None) -> DataFrame:
     """The daily cycle at each midnight from ``first`` to ``last``, as data arrives.
 
-    The runs share one store; ``store_root`` names an existing one to go on with.
+    The runs share one store; ``store_root`` names an existing one to go on with. Records and documents are decoded once for
+    all runs.
     """
     root = store_root or new_store(spark, source_dir, "feature_refresh")
-    records, objects = vehicle_records(spark, source_dir), read_table(spark, source_dir, "media_objects")
+    readings = FS.materialize(sensor_readings_with_order(vehicle_records(spark, source_dir)))
+    docs = FS.materialize(scan_media_documents(read_table(spark, source_dir, "media_objects")))
     report, day = [], utc_instant(first)
     while day <= utc_instant(last):
-        report += refresh_features(spark, records, objects, root, day.isoformat())
+        report += refresh_features(spark, readings, docs, root, day.isoformat())
         day += dt.timedelta(days=1)
     return spark.createDataFrame(report, "run_at timestamp, view string, rows_added bigint, rows_changed bigint, "
                                          "rows_total bigint, online_vehicles bigint")
 
 
+def serving_skew(tables: dict[str, DataFrame], snapshot: DataFrame) -> DataFrame:
+    """Each view's newest stored row per vehicle next to its online row: both times and the features that differ."""
+    report = None
+    for view in VIEWS:
+        features = F.struct(*view.feature_names)
+        stored = tables[view.name].groupBy("vehicle_id").agg(F.max_by(F.struct("event_timestamp", features.alias("f")), "event_timestamp").alias("s"))
+        online = snapshot.where(F.col("view") == view.name).select("vehicle_id", F.col("event_timestamp").alias("online_ts"), features.alias("old"))
+        both = stored.select("vehicle_id", F.col("s.event_timestamp").alias("stored_ts"), F.col("s.f").alias("new")).join(online, "vehicle_id", "left")
+        names = F.array(*(F.when(F.col("online_ts").isNull() | _differs(f, kind), F.lit(f)) for f, kind in view.features))
+        part = both.select(F.lit(view.name).alias("view"), "vehicle_id", "stored_ts", "online_ts", F.array_compact(names).alias("differing"))
+        report = part if report is None else report.unionByName(part)
+    in_sync = F.coalesce(F.col("online_ts") == F.col("stored_ts"), F.lit(False)) & (F.size("differing") == 0)
+    return report.withColumn("in_sync", in_sync)
+
+
+def serving_skew_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles whose online features differ from their newest stored ones after a week of daily cycles.
+
+    Rows that arrive after the mark has passed their time are stored but never loaded online; a full refresh would cure that.
+    """
+    root = new_store(spark, source_dir, "feature_refresh")
+    daily_feature_refresh_job(spark, source_dir, store_root=root)
+    store = VersionedSnapshot(spark, f"{root}/online")
+    return serving_skew(FS.read_feature_tables(spark, f"{root}/tables"), store.read(store.current_state()["version"]))
+
+
+def live_risk_scores_job(spark: SparkSession, source_dir: str, first: str = "2026-03-31T00:00:00Z") -> DataFrame:
+    """A risk score for every event that arrives from ``first`` on, from the features online at that moment."""
+    root = new_store(spark, source_dir, "feature_refresh")
+    daily_feature_refresh_job(spark, source_dir, first, store_root=root)
+    records = stream_table(spark, source_dir, "vehicle_events").where(F.col("timestamp") >= F.lit(first).cast("timestamp"))
+    return score_stream(spark, records, f"{root}/online", f"{root}/scores", f"{root}/scores-progress")
+
+
 def event_training_set(events: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
     """Each observed ``(vehicle_id, event_timestamp, label)`` with the features known at its time.
 

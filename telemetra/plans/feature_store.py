@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,17 @@ from telemetra.operators.features import (
     ALL_FEATURES, AUDIO_VIEW, FEATURE_TYPES, IMAGE_VIEW, SENSOR_VIEW, VIEWS, audio_features, feature_catalog,
     fill_missing_entities, image_features, sensor_features,
 )
+from telemetra.operators.points import merge_points
 from telemetra.operators.spine import downsample_spine, drop_unusable_rows, entity_spine, resolve_history_window
-from telemetra.plans.vehicle_data import DEFAULT_AS_OF, points_of, sensor_points, vehicle_records
+from telemetra.plans.vehicle_data import DEFAULT_AS_OF, sensor_points, vehicle_records
 from telemetra.session import ensure_checkpoint_dir, source_tag, work_dir
+from telemetra.sources.events import decode_events, sensor_readings_with_order
 from telemetra.sources.media import media_object_counts, resolve_metadata, scan_media_documents
-from telemetra.sources.store import merge_partitions
+from telemetra.sources.store import VersionedSnapshot, damaged_files, merge_partitions
 from telemetra.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_END = DEFAULT_AS_OF
 DEFAULT_LOOKBACK_HOURS = 168
 LABEL_SOURCE = "synthetic_rule_v1"
@@ -83,11 +89,15 @@ def feature_views(spark: SparkSession, source_dir: str, end: str = DEFAULT_END,
 
 def views_of(records: DataFrame, objects: DataFrame, end: str, lookback_hours: int) -> dict[str, DataFrame]:
     """The views of :func:`feature_views` from event records and media objects."""
+    return views_from(sensor_readings_with_order(records), scan_media_documents(objects), end, lookback_hours)
+
+
+def views_from(readings: DataFrame, docs: DataFrame, end: str, lookback_hours: int) -> dict[str, DataFrame]:
+    """The same from decoded sensor readings (with their record order) and media documents."""
     stop = _ts(end)
     start = add_seconds(stop, -lookback_hours * 3600.0)
-    pts = points_of(records).where((F.col("ts") >= start) & (F.col("ts") < stop))
+    pts = merge_points(readings.where((F.col("ts") >= start) & (F.col("ts") < stop)))
     sensor = sensor_features(pts).select("vehicle_id", "event_timestamp", *SENSOR_VIEW.feature_names)
-    docs = scan_media_documents(objects)
     in_window = (F.col("event_timestamp") >= start) & (F.col("event_timestamp") <= stop)
     image = image_features(docs).where(in_window)
     audio = audio_features(docs).where(in_window)
@@ -150,8 +160,11 @@ def read_feature_tables(spark: SparkSession, store_root: str) -> dict[str, DataF
 
 
 def scan_feature_table(spark: SparkSession, store_root: str, view, vehicle_ids: list[str] | None = None,
-                       start: str | None = None, end: str | None = None) -> DataFrame:
-    """Read one stored view with its declared schema, skipping corrupt files.
+                       start: str | None = None, end: str | None = None, skip_damaged: bool = False) -> DataFrame:
+    """Read one stored view with its declared schema.
+
+    A damaged file is an error. With ``skip_damaged`` the others are read, and a warning names each skipped file with the
+    rows that it held; :func:`telemetra.plans.feature_repair.repair_features` restores them.
 
     Entity and closed time-range filters are pushed into the scan; the time
     bounds also prune ``event_date`` partitions.
@@ -164,7 +177,10 @@ def scan_feature_table(spark: SparkSession, store_root: str, view, vehicle_ids:
     path = f"{store_root}/{view.name}"
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema).drop("event_date")
-    df = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
+    df = spark.read.schema(schema).option("ignoreCorruptFiles", skip_damaged).parquet(path)
+    if skip_damaged:
+        for lost in damaged_files(spark, path).collect():
+            log.warning("skipped %s/%s, which held %d rows", path, lost["file"], lost["rows"])
     if vehicle_ids is not None:
         df = df.where(F.col("vehicle_id").isin(vehicle_ids))
     if start is not None:
@@ -355,8 +371,23 @@ def predict_risk_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_freshness_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, lookback_hours: int = 24) -> DataFrame:
     views = feature_views(spark, source_dir, as_of, DEFAULT_LOOKBACK_HOURS)
-    snapshot = materialize_online_job(spark, source_dir, as_of)
-    return O.feature_freshness(views, snapshot, as_of, lookback_hours)
+    return O.feature_freshness(views, O.snapshot_at(views, as_of), as_of, lookback_hours)
+
+
+def lookup_online_job(spark: SparkSession, source_dir: str, vehicle_ids: list[str] | None = None, end_date: str = DEFAULT_END) -> DataFrame:
+    """The online features of ``vehicle_ids``; by default of the vehicles seen in the last day before ``end_date``.
+
+    Vehicles that the snapshot lacks get the serving defaults. Only their buckets of the snapshot are read.
+    """
+    materialize_online_job(spark, source_dir, end_date)
+    if vehicle_ids is None:
+        seen = decode_events(vehicle_records(spark, source_dir))
+        keys = seen.where(F.col("event_ts").between(add_seconds(_ts(end_date), -86400.0), _ts(end_date))).select("vehicle_id").distinct()
+    else:
+        keys = spark.createDataFrame([(v,) for v in vehicle_ids], "vehicle_id string")
+    store, keys = VersionedSnapshot(spark, online_store_root(spark, source_dir)), materialize(keys)
+    rows = O.snapshot_rows_of(keys, store, store.current_state()["version"])
+    return O.lookup_online(keys, rows, with_defaults=True)
 
 
 FEATURE_CATALOGUE_SQL = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.labels import label
@@ -140,6 +140,15 @@ def host_incidents_job(spark: SparkSession, source_dir: str) -> DataFrame:
                         "resolved_at", "peak")
 
 
+def alerts_on_failure(spark: SparkSession, source_dir: str, failed: Column, table: str = "fleet_samples") -> DataFrame:
+    """The alerts that fire, and for how long, with rules that alert if they can't be evaluated at the ticks in ``failed``."""
+    from telemetra.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    evaluated = A.with_failures(breaches(spark, source_dir, table=table).checkpoint(eager=True), failed).checkpoint(eager=True)
+    return A.failure_incidents(evaluated, A.incidents(A.alert_states(evaluated, GRID.end, GRID.step_seconds)))
+
+
 def render_annotations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.render_annotations(states(spark, source_dir))
 

@@ -81,11 +81,44 @@ def merge_partitions(spark: SparkSession, new_rows: DataFrame, table_path: str,
         merged = keep.unionByName(written.select(*existing.columns)).hint("rebalance", partition_col).checkpoint(eager=True)
     else:
         merged = written.hint("rebalance", partition_col)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table_path))
+    replace_partitions(spark, merged, table_path, partition_col)
     return written
 
 
+def replace_partitions(spark: SparkSession, rows: DataFrame, table_path: str, partition_col: str) -> None:
+    """Write ``rows`` in place of the partitions that they belong to, and list the new files beside the table.
+
+    The list (``{table_path}.files``) has a row for each file with the number of its rows, so that the loss of a file
+    can be noticed and measured.
+    """
+    def write(df: DataFrame, path: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    write(rows, table_path)
+    stored = spark.read.parquet(table_path).where(F.col(partition_col).isin(touched))
+    write(stored.groupBy(partition_col, _file_name().alias("file")).agg(F.count(F.lit(1)).alias("rows")).coalesce(1), f"{table_path}.files")
+
+
+def _file_name():
+    """The file that a row was read from: its name and partition folder, as files of several partitions may share a name."""
+    return F.substring_index(F.input_file_name(), "/", -2)
+
+
+def damaged_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """The listed files of a table that can't be read completely: partition value, ``file`` and ``rows`` (that it held).
+
+    Every value is read, and the checksums of its pages are compared.
+    """
+    listed = spark.read.parquet(f"{table_path}.files")
+    schema = spark.read.parquet(f"{table_path}.files").drop("file", "rows").schema
+    table = (spark.read.option("ignoreCorruptFiles", True).option("ignoreMissingFiles", True)
+             .option("parquet.page.verify-checksum.enabled", "true").parquet(table_path))
+    values = [c for c in table.columns if c not in schema.names]
+    read = table.select(_file_name().alias("file"), F.xxhash64(*values).alias("_h")).groupBy("file").agg(F.count("_h").alias("_read"), F.bit_xor("_h"))
+    return listed.join(read.select("file", "_read"), "file", "left").where("_read is null or _read != rows").select(*schema.names, "file", "rows")
+
+
 class VersionedSnapshot:
     """A snapshot table kept as numbered versions plus a state record per version.
 
@@ -106,14 +139,21 @@ class VersionedSnapshot:
                 return json.loads(self.spark.read.schema("state string").json(path).first()["state"])
         return None
 
+    def marks(self) -> list[tuple[int, str]]:
+        """Every finished version with its high-water mark, oldest first."""
+        names = [n for n in list_children(self.spark, f"{self.root}/state") if n.startswith("v=")]
+        done = [f"{self.root}/state/{n}" for n in names if path_exists(self.spark, f"{self.root}/state/{n}/_SUCCESS")]
+        states = [json.loads(r["state"]) for r in self.spark.read.schema("state string").json(done).collect()] if done else []
+        return sorted((s["version"], s["mark"]) for s in states)
+
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/data/v={version}")
 
-    def commit(self, snapshot: DataFrame, state: dict) -> int:
+    def commit(self, snapshot: DataFrame, state: dict, partition_cols: tuple[str, ...] = ()) -> int:
         """Write ``snapshot`` as the next version, then its state (the pointer switch)."""
         current = self.current_state()
         version = (current["version"] + 1) if current else 1
-        snapshot.write.mode("overwrite").parquet(f"{self.root}/data/v={version}")
+        snapshot.write.mode("overwrite").partitionBy(*partition_cols).parquet(f"{self.root}/data/v={version}")
         payload = dict(state, version=version)
         self.spark.createDataFrame([(json.dumps(payload),)], "state string").coalesce(1).write.mode(
             "overwrite"

@@ -85,3 +85,23 @@ def test_targets_join_on_the_exact_instance(spark):
                                     "instance string, role string, env string")
     got = {r["instance"]: (r["role"], r["env"]) for r in A.with_target(alerts, targets).collect()}
     assert got == {"h1": ("db", None), "H1": (None, None), "": (None, None)}
+
+
+def test_alerts_during_failed_evaluations(spark):
+    rows, df = breaches(spark)
+    failed = [T0 + dt.timedelta(minutes=k) for k in range(90, 115)]
+    kept = [r for r in rows if r[2] not in failed]
+    lost = [(rule, series, t, 0.0, True) for rule, series in {r[:2] for r in rows} for t in failed]
+    wanted = set()
+    for rule, series, pending, start, end, _ in walk(kept + lost):
+        def within(group):
+            return sum(r[:2] == (rule, series) and r[4] and pending <= r[2] and (end is None or r[2] < end) for r in group)
+
+        if within(lost):
+            wanted.add((rule, series, pending, start, end, within(lost), within(kept)))
+    ticks = F.array(*(F.lit(t) for t in failed))
+    evaluated = A.with_failures(df, ticks)
+    found = A.failure_incidents(evaluated, A.incidents(A.alert_states(evaluated, END)))
+    assert {tuple(r) for r in found.collect()} == wanted and any(w[-1] == 0 for w in wanted)
+    none = A.with_failures(df, F.array().cast("array<timestamp>"))
+    assert A.failure_incidents(none, A.incidents(A.alert_states(none, END))).isEmpty()
