@@ -100,11 +100,12 @@ def judge_urls(pages: DataFrame, model: PipelineModel, id_col: str = "page_id",
     """``id_col``, ``host``, ``path``, ``rule``, ``verdict`` and ``unwanted`` (0 to 1) for every row of ``pages``.
 
     The longest fitting rule decides, otherwise the score: ``block`` from ``block_from`` on. Nulls and texts without ``://`` have
-    an empty host and path; no rule fits them and they are allowed, as nothing speaks against them. Other columns are not used.
+    an empty host and path; no rule fits them and they are allowed, as nothing speaks against them. A path without a host is
+    scored by itself. Other columns are not used.
     """
     parts = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path"))
     scored = model.transform(parts.withColumn("grams", character_grams("host", "path")))
-    found = scored.withColumns({"_rule": rule_for("host", "path", rules), "unwanted": F.when(F.col("host") == "", 0.0).otherwise(
+    found = scored.withColumns({"_rule": rule_for("host", "path", rules), "unwanted": F.when((F.col("host") == "") & (F.col("path") == ""), 0.0).otherwise(
         vector_to_array("probability")[1])})
     own = F.when(F.col("unwanted") >= block_from, "block").otherwise("allow")
     return found.select(id_col, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", own).alias("verdict"), "unwanted")

@@ -290,3 +290,9 @@ def test_quality_stage_keeps_own_columns(spark):
     docs = spark.createDataFrame([(i, good, "en", "a", -i, f"k{i}") for i in range(20)], "doc_id long, text string, lang string, source string, n_words long, kept string")
     kept = keep_good_texts(spark, docs, "")
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect())) and kept.columns == docs.columns
+
+
+def test_a_path_without_a_host_is_scored(spark):
+    pages = spark.createDataFrame([(1, "http:///casino/free-casino-bonus/"), (2, "http://"), (3, None)], "page_id long, url string")
+    found = {r["page_id"]: r["unwanted"] for r in judge_urls(pages, train(labelled_urls(spark))).collect()}
+    assert found[1] > 0.5 and found[2] == found[3] == 0.0
