@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.risk import risk_inputs, risk_level, risk_score
@@ -94,11 +94,24 @@ def views_of(records: DataFrame, objects: DataFrame, end: str, lookback_hours: i
 
 def views_from(readings: DataFrame, docs: DataFrame, end: str, lookback_hours: int) -> dict[str, DataFrame]:
     """The same from decoded sensor readings (with their record order) and media documents."""
-    stop = _ts(end)
-    start = add_seconds(stop, -lookback_hours * 3600.0)
-    pts = merge_points(readings.where((F.col("ts") >= start) & (F.col("ts") < stop)))
-    sensor = sensor_features(pts).select("vehicle_id", "event_timestamp", *SENSOR_VIEW.feature_names)
-    in_window = (F.col("event_timestamp") >= start) & (F.col("event_timestamp") <= stop)
+    return views_of_points(merge_points(readings.where(in_sensor_window(end, lookback_hours))), docs, end, lookback_hours)
+
+
+def in_sensor_window(end: str, lookback_hours: int) -> Column:
+    """Whether the time ``ts`` of a sensor point lies in the window of a build."""
+    return (F.col("ts") >= add_seconds(_ts(end), -lookback_hours * 3600.0)) & (F.col("ts") < _ts(end))
+
+
+def in_media_window(time: Column, end: str, lookback_hours: int) -> Column:
+    """Whether the floored time of a media document lies in the window of a build."""
+    return (time >= add_seconds(_ts(end), -lookback_hours * 3600.0)) & (time <= _ts(end))
+
+
+def views_of_points(points: DataFrame, docs: DataFrame, end: str, lookback_hours: int) -> dict[str, DataFrame]:
+    """The same from merged sensor points and media documents."""
+    sensor = sensor_features(points.where(in_sensor_window(end, lookback_hours))).select(
+        "vehicle_id", "event_timestamp", *SENSOR_VIEW.feature_names)
+    in_window = in_media_window(F.col("event_timestamp"), end, lookback_hours)
     image = image_features(docs).where(in_window)
     audio = audio_features(docs).where(in_window)
     return {SENSOR_VIEW.name: sensor, IMAGE_VIEW.name: image, AUDIO_VIEW.name: audio}
@@ -121,7 +134,7 @@ def build_features(spark: SparkSession, views: dict[str, DataFrame], store_root:
     rebuild replaces rows with the same ``(vehicle_id, event_timestamp)``.
     """
     reports = []
-    for spec in VIEWS:
+    for spec in (v for v in VIEWS if v.name in views):
         rows = materialize(views[spec.name].where(F.col("event_timestamp").isNotNull()).withColumn(
             "event_date", F.to_date("event_timestamp")
         ))
@@ -215,32 +228,43 @@ def historical_features(views: dict[str, DataFrame], start: str | None = None, e
 
     Spine: distinct view times within ``[start, end]`` (default start: 24 h before
     end), thinned by :func:`downsample_spine`; each spine row gets the newest row
-    of every view within the view's TTL. ``bucket_seconds`` is the time slice the
-    as-of join partitions each entity by (smaller for entities with many rows).
+    of every view within the view's TTL. ``views`` may hold some views only: then the
+    spine comes from those alone, and the features of the others are null.
+    ``bucket_seconds`` is the time slice the as-of join partitions each entity by
+    (smaller for entities with many rows).
     """
+    chosen = [v for v in VIEWS if v.name in views]
+    if not chosen:
+        raise ValueError("no known feature view was chosen")
     stop = _ts(end)
     begin = _ts(start) if start else add_seconds(stop, -24 * 3600.0)
     if start is not None and utc_instant(start) > utc_instant(end):
         raise ValueError("start must not be after end")
     spine = materialize(
-        downsample_spine(entity_spine([views[v.name] for v in VIEWS], begin, stop), threshold, interval_minutes)
+        downsample_spine(entity_spine([views[v.name] for v in chosen], begin, stop), threshold, interval_minutes)
     )
     joined = point_in_time_join(
         spine,
-        [ViewInput(v.name, views[v.name], tuple(v.feature_names), v.ttl_hours * 3600.0) for v in VIEWS],
+        [ViewInput(v.name, views[v.name], tuple(v.feature_names), v.ttl_hours * 3600.0) for v in chosen],
         bucket_seconds=bucket_seconds,
     )
+    joined = joined.withColumns({f: F.lit(None).cast(FEATURE_TYPES[f]) for f in ALL_FEATURES if f not in joined.columns})
     return drop_unusable_rows(joined, ALL_FEATURES, stop, drop_all_null_rows).select(*HISTORY_COLUMNS)
 
 
 def historical_features_job(spark: SparkSession, source_dir: str, end: str = DEFAULT_END, start: str | None = None,
                             interval_minutes: int = 60, drop_all_null_rows: bool = True,
-                            vehicle_ids: list[str] | None = None) -> DataFrame:
-    """History of all vehicles, or of ``vehicle_ids`` only."""
-    views = feature_views(spark, source_dir, end, DEFAULT_LOOKBACK_HOURS)
+                            vehicle_ids: list[str] | None = None, feature_views: list[str] | None = None) -> DataFrame:
+    """History of all vehicles and views, or of ``vehicle_ids`` and ``feature_views`` only; unknown views are ignored.
+
+    Only the chosen views are built.
+    """
+    views = views_of(vehicle_records(spark, source_dir), read_table(spark, source_dir, "media_objects"), end, DEFAULT_LOOKBACK_HOURS)
+    if feature_views is not None:
+        views = {name: rows for name, rows in views.items() if name in feature_views}
     if vehicle_ids is not None:
         views = {name: rows.where(F.col("vehicle_id").isin(vehicle_ids)) for name, rows in views.items()}
-    return historical_features(views, start, end, interval_minutes, drop_all_null_rows)
+    return historical_features({name: materialize(rows) for name, rows in views.items()}, start, end, interval_minutes, drop_all_null_rows)
 
 
 def entity_spine_job(spark: SparkSession, source_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
