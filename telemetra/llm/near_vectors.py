@@ -3,12 +3,14 @@
 Unit vectors are sorted by the grid cells of their leading principal coordinates, cell by cell. The sequence is cut
 into blocks, neighbouring blocks are joined into wider intervals, and so on up to one interval. The join
 starts with the widest interval against itself and descends: two intervals whose bounding boxes are farther apart
-than the link distance are skipped with all that lies below them. Blocks that remain are compared exactly.
+than the link distance are skipped with all that lies below them. Blocks that remain are compared exactly. The boxes
+have one more side, the length of what the principal axes leave of a vector: these lengths differ by no more than the vectors do.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,10 @@ FAN = 8
 STRIP = 512
 
 
-def usable(vector: str, size: int | None) -> Column:
-    """True for vectors of ``size`` components that are all finite and not all zero."""
+def usable(vector: str) -> Column:
+    """True for vectors whose components are all finite and not all zero."""
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce((F.size(vector) == F.lit(size)) & fine & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def principal_axes(vectors: DataFrame, dims: int, sample: int) -> np.ndarray:
@@ -65,7 +67,9 @@ def _blocks(ranked: DataFrame, axes: np.ndarray, block: int) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("rank")
         raw = _matrix(rows.column("vector"))
-        inner = _unit(raw.astype(np.float64)) @ axes
+        unit = _unit(raw.astype(np.float64))
+        inner = unit @ axes
+        inner = np.column_stack([inner, np.linalg.norm(unit - inner @ axes.T, axis=1)])
         return pa.table({
             "block": [rows.column("block")[0].as_py()], "ids": [rows.column("id").to_numpy().tobytes()],
             "copies": [rows.column("copies").to_numpy().tobytes()], "vectors": [raw.tobytes()],
@@ -147,34 +151,38 @@ def _links(pairs: DataFrame, blocks: DataFrame, size: int, kind: str, least: flo
     return joined.mapInArrow(run, "id long, n long, root long")
 
 
+def _links_of_size(classes: DataFrame, size: int, count: int, kind: str, min_cosine: float, block: int, dims: int, axis_sample: int) -> DataFrame:
+    """The links of :func:`_links` among the ``count`` distinct vectors of one length."""
+    axes = principal_axes(classes, min(dims, size), axis_sample)
+    reach = math.sqrt(2 - 2 * min_cosine) + 1e-9
+    ranked = global_rank(_grid_cells(classes.select("id", "copies", "vector"), axes, reach), ["cells", "id"])
+    blocks = save(_blocks(ranked, axes, block), "vector-blocks")
+    pairs = save(_near_blocks(blocks.select("block", "low", "high"), math.ceil(count / block), reach), "block-pairs")
+    return save(_links(pairs, blocks, size, kind, min_cosine), "vector-links")
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding", min_cosine: float = 0.95,
                  block: int = 2048, dims: int = 16, axis_sample: int = 10_000) -> DataFrame:
     """``id_col``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     Two vectors link if their cosine in double precision is at least ``min_cosine``. ``component_id`` is the smallest
-    id reachable over links, ``kept`` marks the row that has it. Vectors that are null, zero, of another size than most,
-    or hold a null or a number that isn't finite link with nothing, like rows with a null id. The principal axes come from at
-    most ``axis_sample`` vectors; they only decide what can be skipped, never what links. Other input columns are not used.
+    id reachable over links, ``kept`` marks the row that has it. Vectors of different lengths don't link. Vectors that are null,
+    zero, or hold a null or a number that isn't finite link with nothing, like rows with a null id. The principal axes come from
+    at most ``axis_sample`` vectors of each length; they only decide what can be skipped, never what links. Other input columns are not used.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("vector"))
-    size = rows.where(F.size("vector") > 0).agg(F.mode(F.size("vector"))).first()[0]
     prints = [F.xxhash64(F.lit(k), "vector").alias(f"print_{k}") for k in (1, 2)]
-    marked = rows.withColumn("fine", usable("vector", size) & F.col("id").isNotNull())
+    marked = rows.withColumn("fine", usable("vector") & F.col("id").isNotNull())
     same = ["print_1", "print_2"]
     classes = save(marked.where("fine").select("id", "vector", *prints).groupBy(*same).agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("vector").alias("vector")), "vector-classes")
     every = marked.select("id", "fine", *(F.when(F.col("fine"), p).alias(n) for p, n in zip(prints, same, strict=True)))
-    count = classes.count()
-    if not count:
+    sizes = classes.groupBy(F.size("vector").alias("size")).count().collect()
+    if not sizes:
         return every.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-
-    axes = principal_axes(classes, min(dims, size), axis_sample)
-    reach = math.sqrt(2 - 2 * min_cosine) + 1e-9
-    ranked = global_rank(_grid_cells(classes.select("id", "copies", "vector"), axes, reach), ["cells", "id"])
-    blocks = save(_blocks(ranked, axes, block), "vector-blocks")
-    pairs = save(_near_blocks(blocks.select("block", "low", "high"), math.ceil(count / block), reach), "block-pairs")
     kind = {"float": "<f4", "double": "<f8"}[vectors.schema[vector].dataType.elementType.typeName()]
-    found = save(_links(pairs, blocks, size, kind, min_cosine), "vector-links")
+    found = reduce(DataFrame.unionByName, [
+        _links_of_size(classes.where(F.size("vector") == size), size, count, kind, min_cosine, block, dims, axis_sample) for size, count in sizes])
 
     totals = found.groupBy("id").agg(F.sum("n").alias("others"))
     linked = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")).where("a != b"))

@@ -46,8 +46,9 @@ def test_components_of_chains_stars_and_random_links(spark):
 
 
 def check_vectors(rows, found):
-    fine = {i: np.array(v, float) for i, v in rows if i is not None and v is not None and len(v) == 4 and None not in v and np.isfinite(np.array(v, float)).all() and any(v)}
-    near = [(a, b) for a, b in itertools.combinations(fine, 2) if fine[a] @ fine[b] / np.linalg.norm(fine[a]) / np.linalg.norm(fine[b]) >= 0.95]
+    fine = {i: np.array(v, float) for i, v in rows if i is not None and v is not None and None not in v and np.isfinite(np.array(v, float)).all() and any(v)}
+    near = [(a, b) for a, b in itertools.combinations(fine, 2)
+            if len(fine[a]) == len(fine[b]) and fine[a] @ fine[b] / np.linalg.norm(fine[a]) / np.linalg.norm(fine[b]) >= 0.95]
     count, of = Counter(x for p in near for x in p), roots(fine, near)
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found if r["vec_id"] is not None} == {
         i: (count[i], of.get(i, i)) for i, _ in rows if i is not None}
@@ -58,7 +59,8 @@ def test_near_vectors_match_all_pairs(spark, block):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=4)]) for i in range(300)]
     rows += [(400 + i, rows[3][1]) for i in range(20)] + [(500, None), (501, [0.0] * 4), (502, [1.0, None, 0.0, 0.0]), (503, [1.0, float("nan"), 0.0, 0.0]),
-             (504, [1.0, 2.0]), (505, []), (None, [1.0] * 4), (506, [1e300, 1e300, 0.0, 0.0]), (507, [1e-300, 1e-300, 0.0, 0.0])]
+             (504, [1.0, 2.0]), (505, []), (None, [1.0] * 4), (506, [1e300, 1e300, 0.0, 0.0]), (507, [1e-300, 1e-300, 0.0, 0.0]),
+             (508, [1.0, 2.0]), (509, [2.0, 4.1]), (510, [2.0, -1.0]), (511, [3.0]), (512, [1.0]), (513, [-1.0])]
     table = spark.createDataFrame([(*r, "spare") for r in rows], "vec_id long, embedding array<double>, id string")
     found = near_vectors(table, block=block).collect()
     assert len(found) == len(rows)
