@@ -17,7 +17,10 @@ keep-firing time, so it is the most recent of those two events (a running
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -279,81 +282,110 @@ GROUP_INTERVAL_SECONDS = 300
 REPEAT_INTERVAL_SECONDS = 4 * 3600
 
 
-def alert_notifications(states: DataFrame, rules=HOST_RULES, group_by=NOTIFY_GROUP_BY,
-                        group_wait: int = GROUP_WAIT_SECONDS, group_interval: int = GROUP_INTERVAL_SECONDS,
-                        repeat_interval: int = REPEAT_INTERVAL_SECONDS, step_seconds: int = 60) -> DataFrame:
-    """Notifications per alert group.
+class NotifyPolicy(NamedTuple):
+    """When a group's messages go out; all times in seconds."""
 
-    A group starts when one of its series is Alerting; the first message goes out
-    after ``group_wait``. Afterwards the group is flushed every ``group_interval``:
-    a flush sends ``changed`` when the firing set differed from the last message
-    at any evaluation since then, ``repeat`` when ``repeat_interval`` has passed
-    since the last message, and ``resolved`` once nothing in the group fires.
+    group_wait: int = GROUP_WAIT_SECONDS
+    group_interval: int = GROUP_INTERVAL_SECONDS
+    repeat_interval: int = REPEAT_INTERVAL_SECONDS
+    step: int = 60
+
+
+class OpenGroup(NamedTuple):
+    """A group with something to tell: its next flush, its latest firing tick and its last message; times in microseconds."""
+
+    flush_at: int
+    tick: int
+    alerts: int
+    fingerprint: int
+    changed: bool = False
+    sent_at: int | None = None
+    sent: int | None = None
+
+
+SECOND = 1_000_000
+END_OF_TIME = 1 << 62
 
-    Firing series are first reduced to one row per group and tick (count and a
-    fingerprint of the firing set), so the per-group timeline walked by
-    ``applyInPandas`` is bounded by the number of ticks, not by the number of series.
-    """
-    def rule_label(name: str) -> Column:
-        return _per_rule(rules, lambda r: F.lit(dict(r.labels).get(name)))
 
-    firing = states.where(F.col("state") == "Alerting")
-    keycols = []
-    for name in group_by:
+def _see(group: OpenGroup | None, tick: int, alerts: int, fingerprint: int, policy: NotifyPolicy) -> OpenGroup:
+    if group is None:
+        return OpenGroup(tick + policy.group_wait * SECOND, tick, alerts, fingerprint)
+    differs = group.sent_at is not None and (fingerprint != group.sent or tick - group.tick > policy.step * SECOND)
+    return group._replace(tick=tick, alerts=alerts, fingerprint=fingerprint, changed=group.changed or differs)
+
+
+def _flush(group: OpenGroup, policy: NotifyPolicy) -> tuple[OpenGroup | None, str | None]:
+    if group.tick + policy.step * SECOND <= group.flush_at:
+        return None, None if group.sent_at is None else "resolved"
+    later = group._replace(flush_at=group.flush_at + policy.group_interval * SECOND)
+    if group.sent_at is None:
+        reason = "first"
+    elif group.changed:
+        reason = "changed"
+    elif group.flush_at - group.sent_at >= policy.repeat_interval * SECOND:
+        reason = "repeat"
+    else:
+        return later, None
+    return later._replace(changed=False, sent_at=group.flush_at, sent=group.fingerprint), reason
+
+
+def advance_group(group: OpenGroup | None, firing: Iterable[tuple[int, int, int]], until: int,
+                  policy: NotifyPolicy) -> tuple[OpenGroup | None, list[tuple[int, int, str]]]:
+    """Carry a group on to ``until``: what stays open, and its messages as ``(time, alerts, reason)``.
+
+    ``firing`` holds the group's firing ticks before ``until`` in order, each with the number and fingerprint of its alerts.
+    """
+    messages = []
+    for tick, alerts, fingerprint in chain(firing, [(until, 0, 0)]):
+        while group is not None and group.flush_at < tick:
+            at, count = group.flush_at, group.alerts
+            group, reason = _flush(group, policy)
+            if reason:
+                messages.append((at, count if group else 0, reason))
+        if alerts:
+            group = _see(group, tick, alerts, fingerprint, policy)
+    return group, messages
+
+
+def group_labels(rules=HOST_RULES, group_by=NOTIFY_GROUP_BY) -> list[Column]:
+    """The labels that alerts are grouped by, from the columns ``rule`` and ``labels``."""
+    def value(name: str) -> Column:
         if name == "alertname":
-            c = F.col("rule")
-        elif name == "grafana_folder":
-            c = F.lit(RULE_FOLDER)
-        else:
-            c = F.coalesce(rule_label(name), F.col("labels")[name], F.lit(""))
-        keycols.append(c.alias(name))
-    per_tick = firing.select(*keycols, "tick", "series").groupBy(*group_by, "tick").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        F.bit_xor(F.xxhash64("series")).alias("fingerprint"),
-    )
-    schema = ", ".join(f"{g} string" for g in group_by) + ", notified_at timestamp, alerts bigint, reason string"
+            return F.col("rule")
+        if name == "grafana_folder":
+            return F.lit(RULE_FOLDER)
+        return F.coalesce(_per_rule(rules, lambda r: F.lit(dict(r.labels).get(name))), F.col("labels")[name], F.lit(""))
+
+    return [value(n).alias(n) for n in group_by]
+
+
+def message_schema(group_by=NOTIFY_GROUP_BY) -> str:
+    return ", ".join(f"{g} string" for g in group_by) + ", at bigint, alerts bigint, reason string"
+
+
+def as_notifications(messages: DataFrame, group_by=NOTIFY_GROUP_BY) -> DataFrame:
+    """Messages with their time as a timestamp."""
+    return messages.select(*group_by, F.timestamp_micros("at").alias("notified_at"), "alerts", "reason")
 
-    def walk(pdf):
+
+def alert_notifications(states: DataFrame, rules=HOST_RULES, group_by=NOTIFY_GROUP_BY, policy: NotifyPolicy = NotifyPolicy()) -> DataFrame:
+    """Notifications per alert group.
+
+    A group opens when one of its series is Alerting; the first message goes out after the group wait. Afterwards the group
+    is flushed at every group interval: a flush sends ``changed`` when the firing set differed from the last message at any
+    evaluation since then, ``repeat`` when the repeat interval has passed since the last message, and ``resolved`` once
+    nothing in the group fires, which closes it. A group that stops and fires again between two flushes stays open.
+
+    Firing series are first reduced to one row per group and tick, so the timeline that ``applyInPandas`` walks is bounded
+    by the number of ticks, not by the number of series.
+    """
+    def walk(key, pdf):
         import pandas as pd
 
-        pdf = pdf.sort_values("tick").reset_index(drop=True)
-        ticks = list(pdf["tick"])
-        fps = list(pdf["fingerprint"])
-        counts = list(pdf["alerts"])
-        step = pd.Timedelta(seconds=step_seconds)
-        wait, interval, repeat = (pd.Timedelta(seconds=x) for x in (group_wait, group_interval, repeat_interval))
-        out = []
-        i, n = 0, len(ticks)
-        while i < n:
-            j = i
-            while j + 1 < n and ticks[j + 1] - ticks[j] <= step:
-                j += 1
-            ends = ticks[j] + step  # no firing evaluation at or after this instant
-            flush, k = ticks[i] + wait, i
-            last_fp, last_sent, dirty = None, None, False
-            while True:
-                while k <= j and ticks[k] <= flush:
-                    if last_fp is not None and fps[k] != last_fp:
-                        dirty = True
-                    k += 1
-                if flush >= ends:
-                    out.append((flush, 0, "resolved"))
-                    break
-                cur = k - 1
-                if last_sent is None:
-                    out.append((flush, counts[cur], "first"))
-                elif dirty or fps[cur] != last_fp:
-                    out.append((flush, counts[cur], "changed"))
-                elif flush - last_sent >= repeat:
-                    out.append((flush, counts[cur], "repeat"))
-                else:
-                    flush += interval
-                    continue
-                last_sent, last_fp, dirty = flush, fps[cur], False
-                flush += interval
-            i = j + 1
-        keys = {g: pdf[g].iloc[0] for g in group_by}
-        return pd.DataFrame([{**keys, "notified_at": a, "alerts": c, "reason": why} for a, c, why in out],
-                            columns=list(group_by) + ["notified_at", "alerts", "reason"])
-
-    return per_tick.groupBy(*group_by).applyInPandas(walk, schema)
+        rows = pdf.sort_values("at")
+        _, messages = advance_group(None, zip(rows["at"].tolist(), rows["alerts"].tolist(), rows["fingerprint"].tolist()), END_OF_TIME, policy)
+        return pd.DataFrame([(*key, *m) for m in messages], columns=[*group_by, "at", "alerts", "reason"])
+
+    firing = states.where(F.col("state") == "Alerting").select(*group_labels(rules, group_by), F.unix_micros("tick").alias("at"), "series")
+    sets = firing.groupBy(*group_by, "at").agg(F.count(F.lit(1)).alias("alerts"), F.bit_xor(F.xxhash64("series")).alias("fingerprint"))
+    return as_notifications(sets.groupBy(*group_by).applyInPandas(walk, message_schema(group_by)), group_by)

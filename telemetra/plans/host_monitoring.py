@@ -199,3 +199,24 @@ def alert_states_streaming_job(spark: SparkSession, source_dir: str) -> DataFram
     stream = spark.readStream.schema("rule string, series string, tick timestamp, condition boolean").parquet(evals)
     run_alert_state_stream(stream, f"{root}/states", f"{root}/states_checkpoint", GRID.step_seconds)
     return spark.read.parquet(f"{root}/states")
+
+
+def alert_notifications_streaming_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Notifications of the edge host fleet from the streaming form, up to a minute before the newest tick.
+
+    The states of new ticks are added to a table, as an evaluation every minute would do, and streamed through the groups'
+    timelines. A later run goes on from the stored groups and timers; what was sent is not sent again.
+    """
+    from telemetra.session import ensure_checkpoint_dir, source_tag, work_dir
+    from telemetra.sources.store import table_exists
+    from telemetra.streaming.notifications import run_notification_stream
+
+    ensure_checkpoint_dir(spark)
+    root = work_dir(spark, "fleet_notifications", source_tag(source_dir))
+    table = f"{root}/states"
+    new = states(spark, source_dir, A.HOST_RULES, "fleet_samples").drop("value")
+    if table_exists(spark, table):
+        new = new.join(spark.read.parquet(table), ["rule", "series", "tick"], "left_anti").checkpoint(eager=True)
+    new.write.mode("append").parquet(table)
+    run_notification_stream(spark.readStream.schema(new.schema).parquet(table), f"{root}/sent", f"{root}/checkpoint")
+    return spark.read.schema(A.as_notifications(spark.createDataFrame([], A.message_schema())).schema).parquet(f"{root}/sent")
