@@ -1,17 +1,26 @@
 """Packing texts into padded batches with optimal length buckets.
 
 A histogram of all lengths decides the bucket bounds: dynamic programming finds those with the least padding.
-Inside a bucket, texts are put into batches that hold as many of them as a token budget allows.
+Inside a bucket, texts are put into batches that hold as many of them as a token budget allows. The batches can be had as
+places only, or filled with token ids and masks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from telemetra.llm.mixing import word_tokens
 from telemetra.llm.tables import save
+from telemetra.llm.token_files import encoder_for
+
+#: Batches that one task fills at most from one chunk.
+CHUNK_BATCHES = 256
 
 
 def length_bin(length: Column) -> Column:
@@ -44,30 +53,81 @@ def best_bounds(bins: list[int], counts: list[int], buckets: int) -> list[int]:
     return sorted(bounds)
 
 
-def pack_batches(docs: DataFrame, id_col: str = "doc_id", tokens: Column | None = None, budget: int = 65_536,
-                 buckets: int = 16, chunk_rows: int = 65_536, seed: int = 7) -> DataFrame:
-    """``id_col``, ``n_tokens``, ``padded_length``, ``batch_id`` and ``slot`` for every row of ``docs``.
-
-    A batch holds rows of one bucket, ``slot`` 0 upwards, and ``rows * padded_length`` is at most ``budget``; a
-    text longer than the budget is a batch of its own. Large buckets are dealt into chunks of about ``chunk_rows``
-    rows by a seeded hash, so that no task numbers a whole bucket; only the last batch of a chunk is not full.
-    Empty and null texts have length 0 and share the smallest bucket. Repeated ids stay separate rows, dealt apart from each other.
-    """
-    size = word_tokens() if tokens is None else tokens
-    sized = save(docs.select(id_col, size.cast("long").alias("n_tokens"), F.monotonically_increasing_id().alias("_at")), "lengths")
-    counts = {r["bin"]: r["n"] for r in sized.groupBy(length_bin(F.col("n_tokens")).alias("bin")).agg(F.count(F.lit(1)).alias("n")).collect()}
+def place_in_batches(sized: DataFrame, id_col: str, budget: int, buckets: int, chunk_rows: int, seed: int) -> DataFrame:
+    """``sized`` with ``padded_length``, ``_chunk``, ``_batch`` and ``slot``, from its columns ``id_col``, ``n_tokens`` and ``_at``, a row number."""
+    bins = sized.groupBy(length_bin(F.col("n_tokens")).alias("bin")).agg(F.max("n_tokens").alias("longest"), F.count(F.lit(1)).alias("n")).collect()
+    counts = {r["longest"]: r["n"] for r in bins}
     bounds = best_bounds(list(counts), list(counts.values()), buckets) if counts else [0]
-    upper = F.element_at(F.filter(F.array(*map(F.lit, bounds)), lambda x: x >= length_bin(F.col("n_tokens"))), 1).cast("long")
+    upper = F.element_at(F.filter(F.array(*map(F.lit, bounds)), lambda x: x >= F.col("n_tokens")), 1).cast("long")
     low, chunks, room = -1, [], []
     for bound in bounds:
         rows = sum(n for b, n in counts.items() if low < b <= bound)
-        chunks.append(F.when(F.col("padded_length") == bound, max(1, -(-rows // chunk_rows))))
-        room.append(F.when(F.col("padded_length") == bound, max(1, budget // max(bound, 1))))
+        fit = max(1, budget // max(bound, 1))
+        chunks.append(F.when(F.col("padded_length") == bound, max(1, -(-rows // min(chunk_rows, CHUNK_BATCHES * fit)))))
+        room.append(F.when(F.col("padded_length") == bound, fit))
         low = bound
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col("_at"))
     dealt = sized.withColumn("padded_length", upper).withColumns({"_chunk": F.pmod(F.shiftright(key, 16), F.coalesce(*chunks)), "_room": F.coalesce(*room)})
     order = Window.partitionBy("padded_length", "_chunk").orderBy(key, "_at")
     placed = dealt.withColumn("_row", F.row_number().over(order) - 1)
-    return placed.select(id_col, "n_tokens", "padded_length",
-                         F.format_string("%d-%d-%d", "padded_length", "_chunk", F.floor(F.col("_row") / F.col("_room"))).alias("batch_id"),
-                         (F.col("_row") % F.col("_room")).cast("int").alias("slot"))
+    return placed.withColumns({"_batch": F.floor(F.col("_row") / F.col("_room")), "slot": (F.col("_row") % F.col("_room")).cast("int")})
+
+
+def batch_name() -> Column:
+    return F.format_string("%d-%d-%d", "padded_length", "_chunk", "_batch").alias("batch_id")
+
+
+def pack_batches(docs: DataFrame, id_col: str = "doc_id", tokens: Column | None = None, budget: int = 65_536,
+                 buckets: int = 16, chunk_rows: int = 65_536, seed: int = 7) -> DataFrame:
+    """``id_col``, ``n_tokens``, ``padded_length``, ``batch_id`` and ``slot`` for every row of ``docs``.
+
+    A batch holds rows of one bucket, ``slot`` 0 upwards, and ``rows * padded_length`` is at most ``budget``; a
+    text longer than the budget is a batch of its own. ``padded_length`` is the length of the bucket's longest text. Large
+    buckets are dealt into chunks of at most about ``chunk_rows`` rows and ``CHUNK_BATCHES`` batches by a seeded hash, so that
+    no task numbers a whole bucket; only the last batch of a chunk is not full. Empty and null texts have length 0 and share
+    the smallest bucket. Repeated ids stay separate rows, dealt apart from each other.
+    """
+    size = word_tokens() if tokens is None else tokens
+    sized = save(docs.select(id_col, size.cast("long").alias("n_tokens"), F.monotonically_increasing_id().alias("_at")), "lengths")
+    return place_in_batches(sized, id_col, budget, buckets, chunk_rows, seed).select(id_col, "n_tokens", "padded_length", batch_name(), "slot")
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id`` and ``ids``, the token ids of the whole text (null: none), for every row of ``docs``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_for(tokenizer)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 400):
+                some = batch.slice(at, 400)
+                found = encoder.encode([x or "" for x in some.column("text").to_pylist()])
+                ends = np.cumsum([0, *map(len, found)])
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([some.column("id"), ids], names=["id", "ids"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    return rows.mapInArrow(run, rows.select("id").schema.add("ids", ArrayType(IntegerType())))
+
+
+def padded_batches(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text: str = "text", budget: int = 65_536,
+                   buckets: int = 16, pad_id: int = 0, seed: int = 7) -> DataFrame:
+    """The batches of all texts, ready for training: one row for each, with its rows in the order of their slots.
+
+    ``docs`` holds the ids of the rows, ``ids`` their token ids, each filled up to ``padded_length`` with ``pad_id``, and
+    ``mask`` is true for the tokens of the text. The rules of :func:`pack_batches` hold, with lengths in tokens of the byte-level
+    ``tokenizer`` (the JSON text of its file). The token ids are shuffled once. Columns other than ``id_col`` and ``text`` are not used.
+    """
+    encoded = save(encode_texts(docs, tokenizer, id_col, text).select("*", F.size("ids").cast("long").alias("n_tokens"), F.monotonically_increasing_id().alias("_at")), "encoded")
+    placed = place_in_batches(encoded, "id", budget, buckets, 65_536, seed)
+    used, free = F.col("n_tokens").cast("int"), (F.col("padded_length") - F.col("n_tokens")).cast("int")
+    row = F.struct("slot", "id", F.concat("ids", F.array_repeat(F.lit(pad_id), free)).alias("ids"),
+                   F.concat(F.array_repeat(F.lit(True), used), F.array_repeat(F.lit(False), free)).alias("mask"))
+    filled = placed.groupBy("padded_length", "_chunk", "_batch").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    return filled.select(batch_name(), "padded_length", F.col("rows.id").alias("docs"), F.col("rows.ids").alias("ids"), F.col("rows.mask").alias("mask"))
+
+
+def batch_rows(batches: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``id_col``, ``n_tokens``, ``padded_length``, ``batch_id``, ``slot`` and ``ids`` without padding of every row in padded batches."""
+    rows = batches.select("batch_id", "padded_length", F.posexplode(F.arrays_zip("docs", "ids", "mask")).alias("slot", "row"))
+    used = F.size(F.array_remove("row.mask", False))
+    return rows.select(F.col("row.docs").alias(id_col), used.cast("long").alias("n_tokens"), "padded_length", "batch_id", "slot",
+                       F.slice("row.ids", F.lit(1), used).alias("ids"))

@@ -12,7 +12,7 @@ from telemetra.llm.leaks import find_leaks
 from telemetra.llm.mixing import mix_sources
 from telemetra.llm.near_text import NearText, near_duplicates
 from telemetra.llm.near_vectors import near_vectors
-from telemetra.llm.packing import pack_batches
+from telemetra.llm.packing import batch_rows, padded_batches
 from telemetra.llm.quality import fit_cutoffs, judge_quality, text_signals
 from telemetra.llm.secrets import find_secrets
 from telemetra.llm.sharding import shard_of, shard_records
@@ -41,9 +41,16 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
-def packed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Length bucket, batch and slot of every document."""
-    return pack_batches(read(spark, source_dir, "documents"))
+def tokenizer_text(path: str | None) -> str:
+    """The tokenizer file at ``path``; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_batches(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Length in tokens, batch and slot of every document, with a hash of its token ids, read back from the padded batches."""
+    batches = save(padded_batches(read(spark, source_dir, "documents"), tokenizer_text(tokenizer_path)), "batches")
+    return batch_rows(batches).withColumn("ids_hash", F.xxhash64("ids")).drop("ids")
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,9 +102,7 @@ def token_index(spark: SparkSession, source_dir: str, tokenizer_path: str | None
 
     tokenizer_path: a byte-level tokenizer file; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        return read_token_files(write_token_files(read(spark, source_dir, "documents"), file.read()))
+    return read_token_files(write_token_files(read(spark, source_dir, "documents"), tokenizer_text(tokenizer_path)))
 
 
 def rearranged_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from telemetra.llm import queries as Q
 from telemetra.llm.components import components
 from telemetra.llm.mixing import entropy, fit_exponent, mix_sources, repetition, weights_at
 from telemetra.llm.near_vectors import near_vectors
-from telemetra.llm.packing import best_bounds, pack_batches
+from telemetra.llm.packing import batch_rows, best_bounds, pack_batches, padded_batches
 from telemetra.llm.sharding import shard_of, shard_records
 from telemetra.llm.tables import read
 from telemetra.llm.token_files import read_token_files, sequence, write_token_files
@@ -272,6 +272,30 @@ def test_batches_hold_every_text_within_the_budget(spark, small, odd_docs):
     assert pack_batches(odd_docs.limit(0)).count() == 0
 
 
+def test_padded_batches_hold_the_tokens_of_every_text(spark, small, odd_docs):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        text = file.read()
+    tokenizer = Tokenizer.from_file(path)
+    for docs in (read(spark, small, "documents"), odd_docs):
+        made = padded_batches(docs, text, budget=8192, pad_id=7).cache()
+        longest = Counter()
+        for b in made.collect():
+            width, masks = b["padded_length"], b["mask"]
+            assert len(b["docs"]) == len(b["ids"]) == len(masks) and (len(masks) == 1 or len(masks) * width <= 8192)
+            for ids, mask in zip(b["ids"], masks, strict=True):
+                used = sum(mask)
+                assert len(ids) == len(mask) == width and mask == [True] * used + [False] * (width - used) and set(ids[used:]) <= {7}
+                longest[width] = max(longest[width], used)
+        assert all(width == used for width, used in longest.items()) and len(longest) <= 16
+        expected = Counter((r["doc_id"], tuple(tokenizer.encode(r["text"] or "", add_special_tokens=False).ids)) for r in docs.collect())
+        assert Counter((r["doc_id"], tuple(r["ids"])) for r in batch_rows(made).collect()) == expected
+        made.unpersist()
+    assert batch_rows(padded_batches(odd_docs.limit(0), text)).count() == 0
+
+
 def test_mix_takes_any_column_name_and_reports_targets_out_of_reach(spark):
     names = ["total", "passes", "blocks", "of_source", "mix_block"]
     docs = spark.createDataFrame([(i, "abc"[i % 7 // 3], "one two " * (i % 5 + 1), *(f"{n}{i}" for n in names)) for i in range(200)],
