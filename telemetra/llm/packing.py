@@ -115,6 +115,9 @@ def padded_batches(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     ``docs`` holds the ids of the rows, ``ids`` their token ids, each filled up to ``padded_length`` with ``pad_id``, and
     ``mask`` is true for the tokens of the text. The rules of :func:`pack_batches` hold, with lengths in tokens of the byte-level
     ``tokenizer`` (the JSON text of its file). The token ids are shuffled once. Columns other than ``id_col`` and ``text`` are not used.
+
+    A row takes about five bytes for each token of the budget. Spark reads 4096 rows of a Parquet file at a time, so set
+    ``spark.sql.parquet.columnarReaderBatchSize`` to 64 or so before reading written batches.
     """
     encoded = save(encode_texts(docs, tokenizer, id_col, text).select("*", F.size("ids").cast("long").alias("n_tokens"), F.monotonically_increasing_id().alias("_at")), "encoded")
     placed = place_in_batches(encoded, "id", budget, buckets, 65_536, seed)

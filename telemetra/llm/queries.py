@@ -48,8 +48,8 @@ def tokenizer_text(path: str | None) -> str:
 
 
 def packed_batches(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Length in tokens, batch and slot of every document, with a hash of its token ids, read back from the padded batches."""
-    batches = save(padded_batches(read(spark, source_dir, "documents"), tokenizer_text(tokenizer_path)), "batches")
+    """Length in tokens, batch and slot of every document, with a hash of its token ids, taken from the padded batches."""
+    batches = padded_batches(read(spark, source_dir, "documents"), tokenizer_text(tokenizer_path))
     return batch_rows(batches).withColumn("ids_hash", F.xxhash64("ids")).drop("ids")
 
 
