@@ -14,7 +14,7 @@ from telemetra.llm import queries as Q
 from telemetra.llm.components import components
 from telemetra.llm.mixing import entropy, fit_exponent, mix_sources, repetition, weights_at
 from telemetra.llm.near_vectors import near_vectors
-from telemetra.llm.packing import batch_rows, best_bounds, pack_batches, padded_batches
+from telemetra.llm.packing import batch_rows, best_bounds, encode_texts, pack_batches, padded_batches
 from telemetra.llm.sharding import shard_of, shard_records
 from telemetra.llm.tables import read
 from telemetra.llm.token_files import read_token_files, sequence, write_token_files
@@ -296,6 +296,19 @@ def test_padded_batches_hold_the_tokens_of_every_text(spark, small, odd_docs):
     assert batch_rows(padded_batches(odd_docs.limit(0), text)).count() == 0
 
 
+def test_token_ids_travel_as_short_bytes_and_batches_reach_over_parts(spark, odd_docs):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        text = file.read()
+    assert all(len(r["ids"]) == 2 * r["n_tokens"] for r in encode_texts(odd_docs, text).collect())
+    whole = {tuple(map(str, r)) for r in padded_batches(odd_docs.coalesce(1), text, budget=8192).collect()}
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        assert {tuple(map(str, r)) for r in padded_batches(odd_docs.coalesce(1), text, budget=8192).collect()} == whole
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_mix_takes_any_column_name_and_reports_targets_out_of_reach(spark):
     names = ["total", "passes", "blocks", "of_source", "mix_block"]
     docs = spark.createDataFrame([(i, "abc"[i % 7 // 3], "one two " * (i % 5 + 1), *(f"{n}{i}" for n in names)) for i in range(200)],
