@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.labels import render_labels
+from telemetra.operators.metrics import dealt
 
 
 @dataclass(frozen=True)
@@ -146,7 +147,7 @@ def _rule_param(rules, attr: str) -> Column:
     return expr
 
 
-def on_every_tick(breaches: DataFrame, grid_end: str, step_seconds: int = 60) -> DataFrame:
+def on_every_tick(breaches: DataFrame, grid_end: str, step_seconds: int = 60, partitions: int | None = None) -> DataFrame:
     """One row per rule, series and tick from the series' first row to ``grid_end``.
 
     Ticks at which the rule had no value have a null ``value`` and ``condition``.
@@ -157,12 +158,16 @@ def on_every_tick(breaches: DataFrame, grid_end: str, step_seconds: int = 60) ->
         "rule", "series", "labels",
         F.explode(F.sequence(F.col("_first"), F.lit(grid_end).cast("timestamp"), step)).alias("tick"),
     )
-    return grid.join(breaches.select("rule", "series", "tick", "value", "condition"), ["rule", "series", "tick"], "left")
+    keys, found = ["rule", "series", "tick"], breaches.select("rule", "series", "tick", "value", "condition")
+    return dealt(grid, partitions, *keys).join(dealt(found, partitions, *keys), keys, "left")
 
 
-def alert_states(breaches: DataFrame, grid_end: str, step_seconds: int = 60, rules=HOST_RULES) -> DataFrame:
-    """State and rule value per rule, series and tick from the series' first row to ``grid_end``."""
-    rows = on_every_tick(breaches, grid_end, step_seconds)
+def alert_states(breaches: DataFrame, grid_end: str, step_seconds: int = 60, rules=HOST_RULES, partitions: int | None = None) -> DataFrame:
+    """State and rule value per rule, series and tick from the series' first row to ``grid_end``.
+
+    For ``partitions`` see :func:`telemetra.operators.metrics.dealt`.
+    """
+    rows = dealt(on_every_tick(breaches, grid_end, step_seconds, partitions), partitions, "rule", "series")
     pending = _rule_param(rules, "pending_minutes") * F.lit(60_000_000)
     keep = _rule_param(rules, "keep_firing_minutes") * F.lit(60_000_000)
     w = Window.partitionBy("rule", "series").orderBy("tick")

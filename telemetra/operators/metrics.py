@@ -49,6 +49,15 @@ def parse_samples(raw: DataFrame) -> DataFrame:
     ).withColumn("series", series_name(F.col("metric"), F.col("labels")))
 
 
+def dealt(rows: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` into ``partitions``; with None Spark decides.
+
+    Spark merges partitions by their compressed size. Rows that repeat their series and labels compress to a small part of
+    what they take in memory, so the number of partitions has to follow the number of rows to bound a task's memory.
+    """
+    return rows.repartition(partitions, *keys) if partitions else rows
+
+
 def _step(ts: Column, grid: EvalGrid) -> Column:
     """Index ``k`` of the first tick at or after ``ts``: that of the step ``(tick - step, tick]``."""
     return F.ceil((F.unix_micros(ts) - grid.start_us()) / F.lit(grid.step_seconds * 1_000_000)).cast("bigint")
@@ -72,16 +81,16 @@ def _until_next(steps: int, grid: EvalGrid) -> Column:
     return F.sequence(F.col("_k"), F.greatest(last, F.col("_k")))
 
 
-def instant_vector(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, lookback_seconds: int = 300) -> DataFrame:
+def instant_vector(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, lookback_seconds: int = 300, partitions: int | None = None) -> DataFrame:
     """At each tick, the latest sample of every series within the lookback.
 
-    Output keeps ``labels`` for later label arithmetic.
+    Output keeps ``labels`` for later label arithmetic. For ``partitions``, here and below, see :func:`dealt`.
     """
     steps = _steps_of(lookback_seconds, grid)
-    latest = _near_grid(samples, steps, grid).groupBy("series", "_k").agg(
+    latest = dealt(_near_grid(samples, steps, grid), partitions, "series", "_k").groupBy("series", "_k").agg(
         F.max_by(F.struct("ts", "value", "metric", "labels"), F.col("ts")).alias("s")
     )
-    at = latest.withColumn("_ticks", _until_next(steps, grid)).select("series", "s", F.explode("_ticks").alias("_k")).where("_k >= 0")
+    at = dealt(latest, partitions, "series").withColumn("_ticks", _until_next(steps, grid)).select("series", "s", F.explode("_ticks").alias("_k")).where("_k >= 0")
     return at.select(
         grid.tick(F.col("_k")).alias("tick"), "series",
         F.col("s.metric").alias("metric"), F.col("s.ts").alias("sample_ts"), F.col("s.value").alias("value"),
@@ -89,10 +98,11 @@ def instant_vector(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, lookback_s
     )
 
 
-def _step_samples(samples: DataFrame, steps: int, grid: EvalGrid) -> DataFrame:
+def _step_samples(samples: DataFrame, steps: int, grid: EvalGrid, partitions: int | None) -> DataFrame:
     """``series``, ``_k``, ``labels`` and ``s``, the step's samples in order of time; copied samples count once."""
-    return _near_grid(samples, steps, grid).groupBy("series", "_k").agg(
+    found = dealt(_near_grid(samples, steps, grid), partitions, "series", "_k").groupBy("series", "_k").agg(
         F.any_value("labels").alias("labels"), F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("s"))
+    return dealt(found, partitions, "series")
 
 
 def _with_gaps(summaries: DataFrame, steps: int, grid: EvalGrid) -> DataFrame:
@@ -102,7 +112,7 @@ def _with_gaps(summaries: DataFrame, steps: int, grid: EvalGrid) -> DataFrame:
     return wide.select("series", "labels", "_k", *(F.when(F.col("_k") == F.col("_own"), F.col(c)).alias(c) for c in kept))
 
 
-def counter_rate(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_seconds: int = 300) -> DataFrame:
+def counter_rate(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_seconds: int = 300, partitions: int | None = None) -> DataFrame:
     """Per-second counter increase over ``(t - range, t]`` with reset correction and
     edge extrapolation; fewer than two samples give no row."""
     steps = _steps_of(range_seconds, grid)
@@ -110,7 +120,7 @@ def counter_rate(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_second
     drops = F.zip_with(F.slice("s", F.lit(1), size - 1), F.slice("s", F.lit(2), size - 1),
                        lambda a, b: F.when(b["value"] < a["value"], a["value"]).otherwise(F.lit(0.0)))
     first, last = F.element_at("s", 1), F.element_at("s", -1)
-    summary = _step_samples(samples, steps, grid).select(
+    summary = _step_samples(samples, steps, grid, partitions).select(
         "series", "labels", "_k", size.cast("bigint").alias("n"), first.alias("first"), last.alias("last"),
         F.aggregate(drops, F.lit(0.0), lambda a, b: a + b).alias("inside"))
     before = F.lag("last").over(Window.partitionBy("series").orderBy("_k"))
@@ -150,7 +160,7 @@ def counter_rate(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_second
 
 
 def linear_forecast(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_seconds: int = 6 * 3600,
-                    horizon_seconds: int = 86400) -> DataFrame:
+                    horizon_seconds: int = 86400, partitions: int | None = None) -> DataFrame:
     """Least-squares line over ``(t - range, t]`` read ``horizon`` seconds after ``t``.
 
     Samples are summed per series and grid step (``n, Σu, Σy, Σu², Σuy`` with ``u``
@@ -164,7 +174,7 @@ def linear_forecast(samples: DataFrame, grid: EvalGrid = DEFAULT_GRID, range_sec
         return F.aggregate(F.transform("s", lambda x: of((F.unix_micros(x["ts"]) - grid.start_us()).cast("double") / F.lit(1e6), x["value"])),
                            F.lit(0.0), lambda a, b: a + b)
 
-    buckets = _step_samples(samples, steps, grid).select(
+    buckets = _step_samples(samples, steps, grid, partitions).select(
         "series", "labels", "_k", F.size("s").cast("bigint").alias("n"), total(lambda u, y: u).alias("su"), total(lambda u, y: y).alias("sy"),
         total(lambda u, y: u * u).alias("suu"), total(lambda u, y: u * y).alias("suy"))
     w = Window.partitionBy("series").orderBy("_k").rangeBetween(-(steps - 1), 0)
@@ -212,16 +222,15 @@ def match_labels(samples: DataFrame, metric: str = "node_filesystem_avail_bytes"
     )
 
 
-def ratio_percent(vector: DataFrame, numerator: str, denominator: str, name: str) -> DataFrame:
+def ratio_percent(vector: DataFrame, numerator: str, denominator: str, name: str, partitions: int | None = None) -> DataFrame:
     """``100 * (1 - a / b)`` matching two metrics one-to-one on identical label sets.
 
     Both sides meet in one group per ``(tick, labels without the metric name)``; no row when a
     side is missing or the denominator is 0.
     """
-    key = render_labels(F.col("labels"))
     side = {name: F.max(F.when(F.col("metric") == metric, F.col("value"))) for name, metric in (("_a", numerator), ("_b", denominator))}
-    both = vector.where(F.col("metric").isin(numerator, denominator)).groupBy("tick", key.alias("_key"))
-    j = both.agg(F.any_value("labels").alias("labels"), *(v.alias(k) for k, v in side.items())).where("_a is not null and _b != 0")
+    both = vector.where(F.col("metric").isin(numerator, denominator)).withColumn("_key", render_labels(F.col("labels")))
+    j = dealt(both, partitions, "tick", "_key").groupBy("tick", "_key").agg(F.any_value("labels").alias("labels"), *(v.alias(k) for k, v in side.items())).where("_a is not null and _b != 0")
     return j.select("tick", "labels", (F.lit(100.0) * (F.lit(1.0) - F.col("_a") / F.col("_b"))).alias(name))
 
 

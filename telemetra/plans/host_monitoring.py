@@ -11,12 +11,19 @@ from telemetra.operators import metrics as M
 from telemetra.sources.tables import read_table
 
 GRID = M.DEFAULT_GRID
+#: Samples for each partition of the rule evaluations and alert states.
+PARTITION_SAMPLES = 100_000
 
 
 def samples(spark: SparkSession, source_dir: str, table: str = "metric_samples") -> DataFrame:
     return M.parse_samples(read_table(spark, source_dir, table))
 
 
+def partitions_for(spark: SparkSession, source_dir: str, table: str) -> int:
+    """Partitions for the samples of ``table``, whose rows Parquet files count themselves."""
+    return max(spark.sparkContext.defaultParallelism, -(-read_table(spark, source_dir, table).count() // PARTITION_SAMPLES))
+
+
 def instant_vector_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.instant_vector(samples(spark, source_dir), GRID).drop("labels")
 
@@ -32,16 +39,16 @@ def attach_target_labels_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.attach_target_labels(raw, read_table(spark, source_dir, "scrape_targets"))
 
 
-def cpu_rates(s: DataFrame) -> DataFrame:
-    return M.counter_rate(s.where(F.col("metric") == "node_cpu_seconds_total"), GRID)
+def cpu_rates(s: DataFrame, partitions: int | None = None) -> DataFrame:
+    return M.counter_rate(s.where(F.col("metric") == "node_cpu_seconds_total"), GRID, partitions=partitions)
 
 
 def counter_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return cpu_rates(samples(spark, source_dir)).drop("labels")
 
 
-def cpu_percent(s: DataFrame) -> DataFrame:
-    return M.cpu_usage_percent(cpu_rates(s))
+def cpu_percent(s: DataFrame, partitions: int | None = None) -> DataFrame:
+    return M.cpu_usage_percent(cpu_rates(s, partitions))
 
 
 def cpu_usage_percent_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,23 +88,23 @@ def disk_usage_percent_job(spark: SparkSession, source_dir: str) -> DataFrame:
                     "disk_percent")
 
 
-def disk_forecast(s: DataFrame) -> DataFrame:
+def disk_forecast(s: DataFrame, partitions: int | None = None) -> DataFrame:
     watched = s.where((F.col("metric") == "node_filesystem_avail_bytes") & M.disk_matchers(F.col("labels")))
-    return M.linear_forecast(watched, GRID)
+    return M.linear_forecast(watched, GRID, partitions=partitions)
 
 
 def disk_fill_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return disk_forecast(samples(spark, source_dir)).drop("labels")
 
 
-def rule_values(s: DataFrame) -> dict[str, DataFrame]:
+def rule_values(s: DataFrame, partitions: int | None = None) -> dict[str, DataFrame]:
     """The values the host rules read, each as ``(tick, labels, value)``.
 
     The gauges (up, memory, disks) share one instant vector, whose shuffle Spark reuses.
     """
     watched = s.where(F.col("metric").isin("up", *MEMORY_METRICS, *DISK_METRICS))  # reaches the scan
-    gauges = M.instant_vector(watched.where(of_node(("up", *MEMORY_METRICS)) | of_real_disks()), GRID)
-    cpu = cpu_percent(s)
+    gauges = M.instant_vector(watched.where(of_node(("up", *MEMORY_METRICS)) | of_real_disks()), GRID, partitions=partitions)
+    cpu = cpu_percent(s, partitions)
     cpu_labels = F.map_filter(
         F.create_map(F.lit("instance"), F.col("instance"), F.lit("hostname"), F.col("hostname")),
         lambda k, v: v != F.lit(""),
@@ -105,14 +112,14 @@ def rule_values(s: DataFrame) -> dict[str, DataFrame]:
     return {
         "up": gauges.where(F.col("metric") == "up").select("tick", "labels", "value"),
         "cpu_percent": cpu.select("tick", cpu_labels.alias("labels"), F.col("cpu_percent").alias("value")),
-        "memory_percent": M.ratio_percent(gauges, *MEMORY_METRICS, "value"),
-        "disk_percent": M.ratio_percent(gauges, *DISK_METRICS, "value"),
-        "predicted_bytes": disk_forecast(s).select("tick", "labels", F.col("predicted_bytes").alias("value")),
+        "memory_percent": M.ratio_percent(gauges, *MEMORY_METRICS, "value", partitions),
+        "disk_percent": M.ratio_percent(gauges, *DISK_METRICS, "value", partitions),
+        "predicted_bytes": disk_forecast(s, partitions).select("tick", "labels", F.col("predicted_bytes").alias("value")),
     }
 
 
 def breaches(spark: SparkSession, source_dir: str, rules=A.EXPORTED_RULES, table: str = "metric_samples") -> DataFrame:
-    return A.threshold_breaches(rule_values(samples(spark, source_dir, table)), rules)
+    return A.threshold_breaches(rule_values(samples(spark, source_dir, table), partitions_for(spark, source_dir, table)), rules)
 
 
 def threshold_breaches_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +132,7 @@ def states(spark: SparkSession, source_dir: str, rules=A.EXPORTED_RULES, table:
 
     ensure_checkpoint_dir(spark)
     evaluated = breaches(spark, source_dir, rules, table).checkpoint(eager=True)
-    return A.alert_states(evaluated, GRID.end, GRID.step_seconds)
+    return A.alert_states(evaluated, GRID.end, GRID.step_seconds, partitions=partitions_for(spark, source_dir, table))
 
 
 def alert_states_job(spark: SparkSession, source_dir: str) -> DataFrame:
