@@ -153,7 +153,8 @@ def alerts_on_failure(spark: SparkSession, source_dir: str, failed: Column, tabl
 
     ensure_checkpoint_dir(spark)
     evaluated = A.with_failures(breaches(spark, source_dir, table=table).checkpoint(eager=True), failed).checkpoint(eager=True)
-    return A.failure_incidents(evaluated, A.incidents(A.alert_states(evaluated, GRID.end, GRID.step_seconds)))
+    found = A.alert_states(evaluated, GRID.end, GRID.step_seconds, partitions=partitions_for(spark, source_dir, table))
+    return A.failure_incidents(evaluated, A.incidents(found))
 
 
 def render_annotations_job(spark: SparkSession, source_dir: str) -> DataFrame:

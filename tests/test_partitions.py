@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from telemetra.operators import alerts as A
 from telemetra.plans import host_monitoring as HM
@@ -21,6 +22,15 @@ def fleet(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
+def test_partitions_of_alert_states_follow_the_samples(spark, fleet, monkeypatch):
+    found = HM.states(spark, fleet, A.HOST_RULES, "fleet_samples")
+    assert found.rdd.getNumPartitions() == HOSTS * MINUTES // 40
+    columns = ["rule", "series", "tick", "state", "value"]
+    rows = {tuple(r) for r in found.select(columns).collect()}
+    monkeypatch.setattr(HM, "partitions_for", lambda *_: None)
+    assert rows == {tuple(r) for r in HM.states(spark, fleet, A.HOST_RULES, "fleet_samples").select(columns).collect()} and len(rows) > 1000
+
+
 @pytest.fixture
 def partitions_seen(monkeypatch):
     """The number of partitions of all states that incidents are found in."""
@@ -31,3 +41,8 @@ def partitions_seen(monkeypatch):
 
 def test_partitions_of_incidents_follow_the_samples(spark, fleet, partitions_seen):
     assert not HM.host_incidents_job(spark, fleet).isEmpty() and partitions_seen == [HOSTS * MINUTES // 40]
+
+
+def test_partitions_of_failure_alerts_follow_the_samples(spark, fleet, partitions_seen):
+    failed = F.array(*(F.lit(dt.datetime(2026, 4, 1, 0, m)) for m in range(20, 30)))
+    assert not HM.alerts_on_failure(spark, fleet, failed).isEmpty() and partitions_seen == [HOSTS * MINUTES // 40]
