@@ -46,3 +46,15 @@ def test_partitions_of_incidents_follow_the_samples(spark, fleet, partitions_see
 def test_partitions_of_failure_alerts_follow_the_samples(spark, fleet, partitions_seen):
     failed = F.array(*(F.lit(dt.datetime(2026, 4, 1, 0, m)) for m in range(20, 30)))
     assert not HM.alerts_on_failure(spark, fleet, failed).isEmpty() and partitions_seen == [HOSTS * MINUTES // 40]
+
+
+def test_partitions_of_streamed_notifications_follow_the_samples(spark, fleet, monkeypatch):
+    seen, alert_states = [], A.alert_states
+
+    def recorded(*args, **options):
+        found = alert_states(*args, **options)
+        seen.append(found.rdd.getNumPartitions())
+        return found
+
+    monkeypatch.setattr(A, "alert_states", recorded)
+    assert not HM.alert_notifications_streaming_job(spark, fleet).isEmpty() and seen == [HOSTS * MINUTES // 40]
