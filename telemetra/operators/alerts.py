@@ -114,13 +114,13 @@ def threshold_breaches(values: dict[str, DataFrame], rules=EXPORTED_RULES) -> Da
     return out
 
 
-def with_failures(breaches: DataFrame, failed: Column) -> DataFrame:
+def with_failures(breaches: DataFrame, failed: Column, partitions: int | None = None) -> DataFrame:
     """``breaches`` as they are when no rule can be evaluated at the ticks in the array ``failed``, with a flag ``failed``.
 
     A rule that fails has no value, and its condition counts as true for every series that it saw at an earlier tick.
     """
     seen = breaches.where(~F.coalesce(F.array_contains(failed, F.col("tick")), F.lit(False)))
-    firsts = seen.groupBy("rule", "series").agg(F.min("tick").alias("_first"), F.any_value("labels").alias("labels"))
+    firsts = dealt(seen, partitions, "rule", "series").groupBy("rule", "series").agg(F.min("tick").alias("_first"), F.any_value("labels").alias("labels"))
     lost = firsts.select("rule", "series", "labels", F.explode(F.array_distinct(failed)).alias("tick"), "_first").where("tick > _first").select(
         "rule", "tick", "series", F.lit(None).cast("double").alias("value"), F.lit(True).alias("condition"), "labels", F.lit(True).alias("failed"))
     return seen.select("rule", "tick", "series", "value", "condition", "labels", F.lit(False).alias("failed")).unionByName(lost)
@@ -152,7 +152,8 @@ def on_every_tick(breaches: DataFrame, grid_end: str, step_seconds: int = 60, pa
 
     Ticks at which the rule had no value have a null ``value`` and ``condition``.
     """
-    firsts = breaches.groupBy("rule", "series").agg(F.min("tick").alias("_first"), F.first("labels").alias("labels"))
+    seen = dealt(breaches.select("rule", "series", "tick", "labels"), partitions, "rule", "series")
+    firsts = seen.groupBy("rule", "series").agg(F.min("tick").alias("_first"), F.first("labels").alias("labels"))
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds))
     grid = firsts.select(
         "rule", "series", "labels",

@@ -235,15 +235,16 @@ def ratio_percent(vector: DataFrame, numerator: str, denominator: str, name: str
 
 
 def aggregate_by_labels(vector: DataFrame, names: list[str], fn=F.avg, value: str = "value",
-                        alias: str = "value") -> DataFrame:
+                        alias: str = "value", partitions: int | None = None) -> DataFrame:
     """Aggregate series per tick over a subset of their labels (absent labels read as '')."""
-    return vector.groupBy("tick", *[label(F.col("labels"), n).alias(n) for n in names]).agg(fn(F.col(value)).alias(alias))
+    rows = vector.select("tick", *[label(F.col("labels"), n).alias(n) for n in names], F.col(value).alias("_value"))
+    return dealt(rows, partitions, "tick", *names).groupBy("tick", *names).agg(fn(F.col("_value")).alias(alias))
 
 
-def cpu_usage_percent(rates: DataFrame) -> DataFrame:
+def cpu_usage_percent(rates: DataFrame, partitions: int | None = None) -> DataFrame:
     """``100 * (1 - avg by(instance, hostname) idle rate)`` per tick."""
     idle = rates.where((label(F.col("labels"), "job") == NODE_JOB) & (label(F.col("labels"), "mode") == "idle"))
-    avg_idle = aggregate_by_labels(idle, ["instance", "hostname"], F.avg, "rate", "_idle")
+    avg_idle = aggregate_by_labels(idle, ["instance", "hostname"], F.avg, "rate", "_idle", partitions)
     return avg_idle.select("tick", "instance", "hostname", (F.lit(100.0) * (F.lit(1.0) - F.col("_idle"))).alias("cpu_percent"))
 
 

@@ -48,7 +48,7 @@ def counter_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cpu_percent(s: DataFrame, partitions: int | None = None) -> DataFrame:
-    return M.cpu_usage_percent(cpu_rates(s, partitions))
+    return M.cpu_usage_percent(cpu_rates(s, partitions), partitions)
 
 
 def cpu_usage_percent_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,8 +152,9 @@ def alerts_on_failure(spark: SparkSession, source_dir: str, failed: Column, tabl
     from telemetra.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    evaluated = A.with_failures(breaches(spark, source_dir, table=table).checkpoint(eager=True), failed).checkpoint(eager=True)
-    found = A.alert_states(evaluated, GRID.end, GRID.step_seconds, partitions=partitions_for(spark, source_dir, table))
+    partitions = partitions_for(spark, source_dir, table)
+    evaluated = A.with_failures(breaches(spark, source_dir, table=table).checkpoint(eager=True), failed, partitions).checkpoint(eager=True)
+    found = A.alert_states(evaluated, GRID.end, GRID.step_seconds, partitions=partitions)
     return A.failure_incidents(evaluated, A.incidents(found))
 
 

@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from telemetra.operators.alerts import NotifyPolicy, alert_notifications
+from telemetra.streaming import notifications as N
 from telemetra.streaming.notifications import run_notification_stream
 
 T0 = dt.datetime(2026, 4, 1)
@@ -68,3 +69,24 @@ def test_stream_sends_what_the_batch_form_sends_across_restarts(spark, tmp_path)
     expected = sorted(map(tuple, alert_notifications(every, policy=policy).select(*columns).where(F.col("notified_at") < F.lit(until)).collect()))
     assert len({r[-1] for r in expected}) == 4
     assert sorted(map(tuple, spark.read.parquet(sent).select(*columns).collect())) == expected
+
+
+def test_a_large_group_sends_one_row_per_task_and_tick_to_the_timelines(spark, monkeypatch):
+    series, ticks, tasks = 300, 20, 3
+    rows = [("HostDown", f"s{i}", T0 + dt.timedelta(minutes=k), "Alerting" if (i + k) % 3 and k < ticks - 1 else "Normal")
+            for i in range(series) for k in range(ticks)]
+    every = states(spark, rows).repartition(tasks, "series").localCheckpoint()
+    firing = every.where("state = 'Alerting'").groupBy(F.unix_micros("tick").alias("at")).agg(F.count("*"), F.bit_xor(F.xxhash64("series")))
+    expected = sorted(map(tuple, firing.collect()))
+
+    def found():
+        sets = N.firing_sets(every).localCheckpoint()
+        total = sets.where("alerts > 0").groupBy("at").agg(F.sum("alerts"), F.bit_xor("fingerprint"))
+        assert sorted(map(tuple, total.collect())) == expected
+        newest = T0 + dt.timedelta(minutes=ticks - 1)  # nothing fires at it, but the watermark needs it
+        assert sets.agg(F.timestamp_micros(F.max("at"))).first()[0] == newest
+        return sets.count()
+
+    assert found() == tasks * ticks
+    monkeypatch.setattr(N, "MOST_SUMS", 1)  # sums passed on early still add up
+    assert found() >= tasks * ticks

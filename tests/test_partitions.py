@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetra.operators import alerts as A
+from telemetra.operators import metrics as M
 from telemetra.plans import host_monitoring as HM
 
 HOSTS, MINUTES = 12, 50
@@ -58,3 +59,15 @@ def test_partitions_of_streamed_notifications_follow_the_samples(spark, fleet, m
 
     monkeypatch.setattr(A, "alert_states", recorded)
     assert not HM.alert_notifications_streaming_job(spark, fleet).isEmpty() and seen == [HOSTS * MINUTES // 40]
+
+
+def test_no_step_of_cpu_values_or_alert_states_leaves_its_partitions_to_their_compressed_size(spark):
+    """Spark would merge the partitions of exchanges that it adds itself."""
+    labels = F.create_map(F.lit("job"), F.lit("ubuntu-node"), F.lit("mode"), F.lit("idle"), F.lit("instance"), F.lit("h1"))
+    rows = spark.range(9).select(F.timestamp_seconds("id").alias("tick"), F.lit("HostDown").alias("rule"), F.lit("s").alias("series"),
+                                 F.lit(0.5).alias("value"), F.lit(0.5).alias("rate"), F.lit(True).alias("condition"), labels.alias("labels"))
+    breaches = rows.localCheckpoint()
+    failed = F.array(F.timestamp_seconds(F.lit(5)))
+    for found in (M.cpu_usage_percent(breaches, 15), A.alert_states(breaches, "1970-01-01 00:01:00", partitions=15), A.with_failures(breaches, failed, 15)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
